@@ -54,13 +54,17 @@ def money_match(text: Column) -> Column:
 
 
 def parse_money(text: Column) -> Column:
-    """Money text to dollars as DOUBLE; NULL when no known form matches.
+    """Money text to dollars as DOUBLE; NULL when no known form matches."""
+    return money_from_match(money_match(text))
+
+
+def money_from_match(m: Column) -> Column:
+    """Dollars from a money match (see ``money_match``).
 
     Form A keeps its number and scales it by 10^6 or 10^9. Form B drops the
     commas and reads the rest as a decimal, so '$1,234.56' gives 1234 (the
     match stops before '.56') and '$1.234' gives 1.234; two dots give NULL.
     """
-    m = money_match(text)
     is_form_a = m.rlike("(?i)illi?on$")
     number_a = _try_cast(F.regexp_replace(m, r"[$a-zA-Z]|" + WS, ""), "double")
     scale = F.when(F.lower(m).contains("b"), F.lit(1e9)).otherwise(F.lit(1e6))
@@ -104,7 +108,13 @@ def _ymd(year: Column, month: Column, day: Column) -> Column:
 
 
 def parse_release_date(text: Column, two_digit_days_only: bool = True) -> Column:
-    """Date text to DATE by the four forms; missing month or day is 1.
+    """Date text to DATE by the four forms; missing month or day is 1."""
+    return date_from_match(date_match(text, two_digit_days_only))
+
+
+def date_match(text: Column, two_digit_days_only: bool = True) -> Column:
+    """The leftmost date in the text, the lowest-numbered form winning at one
+    position.
 
     With ``two_digit_days_only`` (the film job's rule) a 'Month D, YYYY' day
     must be two digits starting with 1, 2 or 3, so 'July 4, 1996' falls back
@@ -112,7 +122,11 @@ def parse_release_date(text: Column, two_digit_days_only: bool = True) -> Column
     """
     form_1 = DATE_FORM_1 if two_digit_days_only else _MONTH + WS + r"\d{1,2}," + WS + r"\d{4}"
     full = "(?d)(?:" + "|".join([form_1, DATE_FORM_2, DATE_FORM_3, DATE_FORM_4]) + ")"
-    m = F.regexp_substr(text, F.lit(full))
+    return F.regexp_substr(text, F.lit(full))
+
+
+def date_from_match(m: Column) -> Column:
+    """DATE from a date match: month names or digits read as year, month, day."""
     named = m.rlike("^[A-Z]")
     month_name = F.regexp_extract(m, "^([A-Za-z]+)", 1)
     year_named = F.regexp_extract(m, r"(\d{4})$", 1)
@@ -129,7 +143,15 @@ def parse_running_time(text: Column) -> Column:
     """Duration text to minutes (DOUBLE). Hours form gives H * 60 + M; a
     minutes form gives its number unless it is 0; no match gives 0; NULL
     text stays NULL."""
-    m = F.regexp_substr(text, F.lit(DURATION))
+    return minutes_from_match(duration_match(text), text.isNotNull())
+
+
+def duration_match(text: Column) -> Column:
+    return F.regexp_substr(text, F.lit(DURATION))
+
+
+def minutes_from_match(m: Column, has_text: Column) -> Column:
+    """Minutes from a duration match; ``has_text`` false gives NULL."""
     hours_form = m.contains("h")
     lead = _try_cast(F.regexp_extract(m, r"^(\d+)", 1), "double")
     tail = F.coalesce(_try_cast(F.regexp_extract(m, r"(\d+)$", 1), "double"), F.lit(0.0))
@@ -141,7 +163,7 @@ def parse_running_time(text: Column) -> Column:
         .when(minutes_only != 0, minutes_only)
         .otherwise(F.lit(0.0))
     )
-    return F.when(text.isNotNull(), value)
+    return F.when(has_text, value)
 
 
 def extract_imdb_id(link: Column) -> Column:

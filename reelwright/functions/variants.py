@@ -11,19 +11,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# The first three letters of a variant's schema name its kind. JSON null has
+# schema VOID; numbers parse as BIGINT, DECIMAL or DOUBLE.
+_KIND_BY_SCHEMA = {
+    "STR": "string", "ARR": "list", "OBJ": "object", "BOO": "boolean", "VOI": "null",
+    "BIG": "number", "DEC": "number", "DOU": "number", "FLO": "number", "INT": "number",
+    "SMA": "number", "TIN": "number",
+}
+
+
 def kind(value: Column) -> Column:
     """'string', 'list', 'number', 'object', 'boolean' or 'null' for a variant;
-    SQL NULL when the value itself is absent."""
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(F.is_variant_null(value), F.lit("null"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema.startswith("ARRAY"), F.lit("list"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .otherwise(F.lit("number"))
-    )
+    SQL NULL when the value itself is absent. The value is referenced once."""
+    lookup = F.create_map(*[F.lit(x) for kv in _KIND_BY_SCHEMA.items() for x in kv])
+    return F.element_at(lookup, F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def is_present_value(value: Column) -> Column:
@@ -46,15 +47,16 @@ def as_bigint(value: Column) -> Column:
     return F.when(is_present_value(value), F.try_variant_get(value, "$", "bigint"))
 
 
-def as_array(value: Column) -> Column:
+def as_array(value: Column, value_kind: Column | None = None) -> Column:
     """Cell to ``ARRAY<STRING>``: a string becomes one item, a list keeps its
     items in order (non-string items as JSON text), null or absent gives NULL,
-    any other value becomes one item holding its JSON text."""
+    any other value becomes one item holding its JSON text. Pass
+    ``value_kind`` when the kind is already a column, to avoid recomputing it."""
     items = F.transform(
         F.try_variant_get(value, "$", "array<variant>"),
         lambda x: F.coalesce(F.try_variant_get(x, "$", "string"), F.to_json(x)),
     )
-    k = kind(value)
+    k = kind(value) if value_kind is None else value_kind
     return (
         F.when(k == "string", F.array(F.try_variant_get(value, "$", "string")))
         .when(k == "list", items)
@@ -62,12 +64,12 @@ def as_array(value: Column) -> Column:
     )
 
 
-def flatten_text(value: Column) -> Column:
+def flatten_text(value: Column, value_kind: Column | None = None) -> Column:
     """String-or-list cell to one string: list items joined by one space,
     a string as is, a number or other scalar as its JSON text; null -> NULL."""
-    k = kind(value)
+    k = kind(value) if value_kind is None else value_kind
     return (
         F.when(k == "string", F.try_variant_get(value, "$", "string"))
-        .when(k == "list", F.array_join(as_array(value), " "))
+        .when(k == "list", F.array_join(as_array(value, k), " "))
         .when(k.isin("number", "boolean", "object"), F.to_json(value))
     )

@@ -49,35 +49,79 @@ def shape_records(recs: DataFrame) -> DataFrame:
     return records.merge_synonyms(folded, rules.SYNONYMS)
 
 
-def wiki_sparse_report(shaped: DataFrame) -> DataFrame:
-    """Null counts of every merged field plus imdb_id and alt_titles."""
-    entries = clean.null_entries(F.col("rec"), {"imdb_id": F.col("imdb_id"),
-                                                rules.ALT_TITLES: F.col(rules.ALT_TITLES)})
-    return clean.sparse_report(shaped, entries, rules.SPARSE_THRESHOLD)
+FIELD_FLAGS = "_fields"
 
 
-def flattened(field: str):
-    return flatten_text(_field(field))
+def field_flags(rec_col: str = "rec") -> F.Column:
+    """(field, filled) for every merged key plus imdb_id and alt_titles."""
+    return clean.null_entries(F.col(rec_col), {"imdb_id": F.col("imdb_id"),
+                                               rules.ALT_TITLES: F.col(rules.ALT_TITLES)})
+
+
+def wiki_sparse_report(pages: DataFrame) -> DataFrame:
+    """Null counts of every merged field plus imdb_id and alt_titles, over
+    deduplicated pages carrying their field flags."""
+    return clean.sparse_report(pages, F.col(FIELD_FLAGS), rules.SPARSE_THRESHOLD)
 
 
 def clean_wiki_columns(shaped: DataFrame, collapse_box_office_ranges: bool = False) -> DataFrame:
-    """The cleaned wiki table's 22 columns from shaped records."""
-    box_office_text = flattened(rules.BOX_OFFICE)
+    """The cleaned wiki columns, plus the field flags, from shaped records.
+
+    Built in stages, each a projection: raw values, their kinds, flattened
+    text, pattern matches, parsed values. Each stage refers to the previous
+    one's columns, so every value is looked up, typed and matched once
+    instead of being repeated inside nested expressions.
+    """
+    c = F.col
+    arrays = [f for f, _ in rules.ARRAY_FIELDS]
+    fields = ["url", "year", "title"] + arrays + rules.TEXT_FIELDS
+    slot = {f: f"_v{i}" for i, f in enumerate(fields)}
+    kslot = {f: f"_k{i}" for i, f in enumerate(fields)}
+    raw = shaped.select("ord", "imdb_id", "imdb_link", field_flags().alias(FIELD_FLAGS),
+                        *[_field(f).alias(slot[f]) for f in fields])
+    typed = raw.select("*", *[kind(c(slot[f])).alias(kslot[f]) for f in fields])
+    box_office_text = flatten_text(c(slot[rules.BOX_OFFICE]), c(kslot[rules.BOX_OFFICE]))
     if collapse_box_office_ranges:
         box_office_text = text.collapse_money_range(box_office_text)
-    cols = [
-        F.col("ord"), F.col("imdb_id"),
-        as_string(_field("url")).alias("url"),
-        as_bigint(_field("year")).alias("year"),
-        F.col("imdb_link"),
-        as_string(_field("title")).alias("title"),
-        *[as_array(_field(f)).alias(c) for f, c in rules.ARRAY_FIELDS],
-        text.parse_money(box_office_text).alias("box_office"),
-        text.parse_money(text.clean_budget_text(flattened(rules.BUDGET))).alias("budget"),
-        text.parse_release_date(flattened(rules.RELEASE_DATE)).alias("release_date"),
-        text.parse_running_time(flattened(rules.RUNNING_TIME)).alias("running_time"),
-    ]
-    return shaped.select(*cols)
+    flat = typed.select(
+        "ord", "imdb_id", "imdb_link", FIELD_FLAGS,
+        as_string(c(slot["url"])).alias("url"),
+        as_bigint(c(slot["year"])).alias("year"),
+        as_string(c(slot["title"])).alias("title"),
+        *[as_array(c(slot[f]), c(kslot[f])).alias(col) for f, col in rules.ARRAY_FIELDS],
+        box_office_text.alias("_bo"),
+        text.clean_budget_text(flatten_text(c(slot[rules.BUDGET]), c(kslot[rules.BUDGET]))).alias("_bu"),
+        flatten_text(c(slot[rules.RELEASE_DATE]), c(kslot[rules.RELEASE_DATE])).alias("_rd"),
+        flatten_text(c(slot[rules.RUNNING_TIME]), c(kslot[rules.RUNNING_TIME])).alias("_rt"),
+    )
+    array_cols = [col for _, col in rules.ARRAY_FIELDS]
+    keep = ["ord", "imdb_id", "url", "year", "imdb_link", "title", *array_cols]
+    matched = flat.select(
+        *keep, FIELD_FLAGS,
+        text.money_match(c("_bo")).alias("_m_bo"), text.money_match(c("_bu")).alias("_m_bu"),
+        text.date_match(c("_rd")).alias("_m_rd"), text.duration_match(c("_rt")).alias("_m_rt"),
+        c("_rt").isNotNull().alias("_has_rt"))
+    return matched.select(
+        *keep,
+        text.money_from_match(c("_m_bo")).alias("box_office"),
+        text.money_from_match(c("_m_bu")).alias("budget"),
+        text.date_from_match(c("_m_rd")).alias("release_date"),
+        text.minutes_from_match(c("_m_rt"), c("_has_rt")).alias("running_time"),
+        FIELD_FLAGS,
+    )
+
+
+def clean_pages(spark: SparkSession, wiki: DataFrame, collapse_box_office_ranges: bool = False) -> DataFrame:
+    """Feature-film pages parsed into the cleaned columns, then deduplicated.
+
+    Each page is parsed before the dedup shuffle, so the shuffle carries the
+    typed columns and a small array of field flags rather than the raw JSON,
+    and the grouped ``min_by`` keeps the first page per imdb id. Parsing a
+    repeated page is cheaper than moving its raw record across the network.
+    """
+    shaped = shape_records(with_imdb_id(feature_films(scan_records(spark, wiki))))
+    parsed = clean_wiki_columns(shaped, collapse_box_office_ranges)
+    return clean.dedup_first(parsed, "imdb_id", "ord")
 
 
 def clean_wiki_films(spark: SparkSession, wiki: DataFrame, check_sparse: bool = True,
@@ -87,10 +131,10 @@ def clean_wiki_films(spark: SparkSession, wiki: DataFrame, check_sparse: bool =
     Fails, naming the field, when a field the table is built from is null in
     at least nine tenths of the deduplicated pages.
     """
-    shaped = shape_records(deduplicated_records(spark, wiki))
+    pages = clean_pages(spark, wiki, collapse_box_office_ranges)
     if check_sparse:
-        clean.require_kept(wiki_sparse_report(shaped), rules.NEEDED_FIELDS)
-    return clean_wiki_columns(shaped, collapse_box_office_ranges)
+        clean.require_kept(wiki_sparse_report(pages), rules.NEEDED_FIELDS)
+    return pages.drop(FIELD_FLAGS)
 
 
 # ---------------------------------------------------------------- catalogue
