@@ -47,6 +47,16 @@ def write_text_file(spark: SparkSession, path: str, content: str) -> None:
         out.close()
 
 
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """Read a small marker file through the cluster file system."""
+    fs, hpath = _hadoop_fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _hadoop_fs(spark, path)
     if not fs.exists(hpath):
@@ -136,7 +146,7 @@ def resumable_load(spark: SparkSession, source_path: str, target: str,
     pieces = [files[i:i + files_per_piece] for i in range(0, len(files), files_per_piece)]
     plan_path = f"{target}/_pieces.json"
     if path_exists(spark, plan_path):
-        planned = json.loads(spark.read.text(plan_path, wholetext=True).first()[0])
+        planned = json.loads(read_text_file(spark, plan_path))
         if planned != pieces:
             raise ValueError(f"source files changed since the load into {target} began")
     else:
