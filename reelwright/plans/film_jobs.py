@@ -15,7 +15,7 @@ from reelwright.plans import films, rules
 from reelwright.session import fresh_location
 from reelwright.sources import sinks
 from reelwright.sources.records import scan_records
-from reelwright.sources.tables import RATINGS, read_catalog, read_ratings, read_wiki, table_path
+from reelwright.sources.tables import CATALOG_COLUMNS, RATINGS, read_catalog, read_ratings, read_wiki, table_path
 
 log = logging.getLogger(__name__)
 
@@ -323,3 +323,119 @@ def reload_film_tables(spark: SparkSession, sf_dir: str, films_table: str, ratin
     sinks.reload_table(table, films_table)
     sinks.reload_table(ratings, ratings_table)
     return spark.read.parquet(films_table)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL stating what some of the queries above return, over views named
+# after the source tables. Tests run it in DuckDB and compare.
+
+_HALVES = [0.5 * k for k in range(1, 11)]
+_DEC = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT = r"^-?[0-9]+$"
+
+RATING_COUNTS_SQL = """
+SELECT movie_id, rating, CAST(count(user_id) AS BIGINT) AS count
+FROM film_ratings
+WHERE movie_id IS NOT NULL AND rating IS NOT NULL
+GROUP BY movie_id, rating
+"""
+
+RATING_PIVOT_SQL = "SELECT movie_id, " + ", ".join(
+    f"CAST(sum(CASE WHEN rating = {v} THEN CASE WHEN user_id IS NOT NULL THEN 1 ELSE 0 END END) AS BIGINT) "
+    f"AS {reconcile.rating_column_name(v)}" for v in _HALVES) + """
+FROM film_ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY movie_id
+"""
+
+CLEAN_RATINGS_SQL = """
+SELECT user_id, movie_id, rating,
+       TIMESTAMP '1970-01-01 00:00:00' + to_seconds(rated_at) AS rated_at
+FROM film_ratings
+"""
+
+CATALOG_FLAG_VALUES_SQL = """
+SELECT 'adult' AS "column", adult AS value, CAST(count(*) AS BIGINT) AS count FROM catalog_films GROUP BY adult
+UNION ALL
+SELECT 'video', video, CAST(count(*) AS BIGINT) FROM catalog_films GROUP BY video
+"""
+
+ADULT_DOMAIN_VIOLATIONS_SQL = """
+SELECT * FROM catalog_films WHERE adult IS NULL OR adult NOT IN ('True', 'False')
+"""
+
+RATINGS_SUMMARY_SQL = """
+SELECT CAST(count(rating) AS BIGINT) AS count, avg(rating) AS mean, stddev_samp(rating) AS std,
+       min(rating) AS min, quantile_cont(rating, 0.25) AS q25, quantile_cont(rating, 0.5) AS q50,
+       quantile_cont(rating, 0.75) AS q75, max(rating) AS max
+FROM film_ratings WHERE rating IS NOT NULL
+"""
+
+RATING_HISTOGRAM_SQL = """
+WITH v AS (SELECT rating AS x FROM film_ratings WHERE rating IS NOT NULL),
+lim AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+               CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v),
+bins AS (SELECT CAST(b AS INTEGER) AS bin, lo + (b - 1) * ((hi - lo) / 10) AS lower,
+                lo + b * ((hi - lo) / 10) AS upper
+         FROM lim, range(1, 11) t(b))
+SELECT bin, lower, upper,
+       CAST((SELECT count(*) FROM v WHERE x >= lower AND (x < upper OR (bin = 10 AND x <= upper)))
+            AS BIGINT) AS count
+FROM bins
+"""
+
+CATALOG_ROW_VALIDATION_SQL = f"""
+SELECT * FROM (SELECT *, CASE
+    WHEN adult IS NULL OR adult NOT IN ('True', 'False') THEN 'adult'
+    WHEN adult <> 'False' THEN NULL
+    WHEN id IS NOT NULL AND NOT regexp_matches(id, '{_INT}') THEN 'id'
+    WHEN budget IS NULL OR NOT regexp_matches(budget, '{_INT}') THEN 'budget'
+    WHEN popularity IS NOT NULL AND NOT regexp_matches(popularity, '{_DEC}') THEN 'popularity'
+    WHEN release_date IS NOT NULL AND (NOT regexp_matches(release_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+         OR try_strptime(release_date, '%Y-%m-%d') IS NULL) THEN 'release_date'
+  END AS reason
+FROM catalog_films)
+WHERE reason IS NOT NULL
+"""
+
+CLEAN_CATALOG_FILMS_SQL = f"""
+SELECT CAST(id AS BIGINT) AS id, imdb_id, title, original_title, tagline, belongs_to_collection,
+       homepage, CAST(budget AS BIGINT) AS budget,
+       CASE WHEN regexp_matches(trim(revenue), '{_DEC}') THEN CAST(trim(revenue) AS DOUBLE) END AS revenue,
+       CASE WHEN regexp_matches(trim(runtime), '{_DEC}') THEN CAST(trim(runtime) AS DOUBLE) END AS runtime,
+       CAST(release_date AS DATE) AS release_date, CAST(popularity AS DOUBLE) AS popularity,
+       CASE WHEN regexp_matches(trim(vote_average), '{_DEC}') THEN CAST(trim(vote_average) AS DOUBLE) END
+         AS vote_average,
+       CASE WHEN regexp_matches(trim(vote_count), '{_DEC}')
+            THEN CAST(trunc(CAST(trim(vote_count) AS DOUBLE)) AS BIGINT) END AS vote_count,
+       coalesce(video = 'True', false) AS video, genres, original_language, overview, spoken_languages,
+       production_companies, production_countries, poster_path, status
+FROM catalog_films WHERE adult = 'False'
+"""
+
+
+def _null_profile_sql(table: str, columns: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS \"table\", '{c}' AS \"column\", CAST(count(*) - count({c}) AS BIGINT) AS nulls, "
+        f"CAST(count({c}) AS BIGINT) AS non_nulls FROM {table}" for c in columns)
+
+
+SOURCE_NULL_PROFILE_SQL = (
+    _null_profile_sql("catalog_films", CATALOG_COLUMNS) + "\nUNION ALL\n"
+    + _null_profile_sql("film_ratings", ["user_id", "movie_id", "rating", "rated_at"]))
+
+
+def _schema_row_sql(position: int, c: str) -> str:
+    bad = lambda cond: f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT ({cond}))"
+    return f"""SELECT {position} AS position, '{c}' AS "column",
+  CASE WHEN count({c}) = 0 THEN 'STRING'
+       WHEN {bad(f"regexp_matches({c}, '{_INT}')")} = 0 THEN 'BIGINT'
+       WHEN {bad(f"regexp_matches({c}, '{_DEC}')")} = 0 THEN 'DOUBLE'
+       WHEN {bad(f"{c} IN ('True', 'False')")} = 0 THEN 'BOOLEAN'
+       WHEN {bad(f"regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL")} = 0
+         THEN 'DATE'
+       ELSE 'STRING' END AS type,
+  CAST(count({c}) AS BIGINT) AS non_nulls
+FROM catalog_films"""
+
+
+CATALOG_SCHEMA_REPORT_SQL = "\nUNION ALL\n".join(
+    _schema_row_sql(i + 1, c) for i, c in enumerate(CATALOG_COLUMNS))

@@ -206,3 +206,52 @@ def wiki_stage_widths(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parts.groupBy("stage").agg(
         F.max(F.when(F.col("metric") == "records", F.col("value"))).cast("bigint").alias("records"),
         F.max(F.when(F.col("metric") == "keys", F.col("value"))).cast("bigint").alias("keys"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL stating what some of the queries above return, over a view named
+# wiki_films. Tests run it in DuckDB and compare.
+
+FIRST_WIKI_RECORDS_SQL = "SELECT ord, body FROM wiki_films ORDER BY ord LIMIT 5"
+
+LAST_WIKI_RECORDS_SQL = """
+SELECT ord, body FROM (SELECT ord, body FROM wiki_films ORDER BY ord DESC LIMIT 5) ORDER BY ord
+"""
+
+WIKI_RECORDS_SLICE_SQL = "SELECT ord, body FROM wiki_films ORDER BY ord LIMIT 5 OFFSET 3600"
+
+_FEATURE = """(list_contains(json_keys(body), 'Director') OR list_contains(json_keys(body), 'Directed by'))
+  AND list_contains(json_keys(body), 'imdb_link') AND NOT list_contains(json_keys(body), 'No. of episodes')"""
+
+FILTER_FEATURE_FILMS_SQL = f"SELECT ord, body FROM wiki_films WHERE {_FEATURE}"
+
+_LINK = """CASE WHEN json_type(body, '$."imdb_link"') = 'VARCHAR'
+  THEN json_extract_string(body, '$."imdb_link"') END"""
+
+EXTRACT_IMDB_IDS_SQL = f"""
+SELECT ord, {_LINK} AS imdb_link, nullif(regexp_extract({_LINK}, 'tt[0-9]{{7}}'), '') AS imdb_id
+FROM wiki_films
+"""
+
+DEDUP_WIKI_BY_IMDB_SQL = f"""
+SELECT ord, imdb_id, body FROM (
+  SELECT ord, nullif(regexp_extract({_LINK}, 'tt[0-9]{{7}}'), '') AS imdb_id, body
+  FROM wiki_films WHERE {_FEATURE})
+QUALIFY row_number() OVER (PARTITION BY imdb_id ORDER BY ord) = 1
+"""
+
+WIKI_KEY_INVENTORY_SQL = """
+SELECT key, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE type = 'VARCHAR') AS BIGINT) AS strings,
+       CAST(count(*) FILTER (WHERE type = 'ARRAY') AS BIGINT) AS lists,
+       CAST(count(*) FILTER (WHERE type IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS BIGINT) AS numbers,
+       CAST(count(*) FILTER (WHERE type = 'NULL') AS BIGINT) AS nulls
+FROM wiki_films, json_each(body)
+GROUP BY key
+"""
+
+WIKI_RECORDS_WITH_KEY_SQL = """
+SELECT ord, CAST(value AS VARCHAR) AS value, body
+FROM wiki_films, json_each(body)
+WHERE key = 'Arabic' AND type <> 'NULL'
+"""
