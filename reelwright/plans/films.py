@@ -151,7 +151,19 @@ def clean_catalog_films(catalog: DataFrame) -> DataFrame:
     are lenient and give NULL.
     """
     c = F.col
-    return catalog_not_adult(catalog).select(
+    kept = catalog.filter(F.col("adult") == F.lit(rules.ADULT_KEEP))
+    # The checks run as a row filter, so they hold even when a later step
+    # prunes the typed columns; the adult test sits inside the same
+    # expression so no reordering can apply them to dropped rows.
+    failed = strict_check_failure(catalog)
+    checked = kept.filter(F.when((c("adult") == F.lit(rules.ADULT_KEEP)) & failed.isNotNull(),
+                                 F.raise_error(F.concat(F.lit("catalogue row cannot be typed, column "),
+                                                        failed, F.lit(" holds: "),
+                                                        F.coalesce(F.to_json(F.struct("id", "budget", "popularity",
+                                                                                      "release_date")),
+                                                                   F.lit("NULL")))).cast("boolean"))
+                          .otherwise(F.lit(True))).drop("adult")
+    return checked.select(
         casts.strict_bigint(c("id"), "id").alias("id"),
         c("imdb_id"), c("title"), c("original_title"), c("tagline"),
         c("belongs_to_collection"), c("homepage"),
@@ -168,17 +180,27 @@ def clean_catalog_films(catalog: DataFrame) -> DataFrame:
     )
 
 
-def catalog_row_validation(catalog: DataFrame) -> DataFrame:
-    """Rows the catalogue typing would reject, with the first failed check."""
+def strict_check_failure(catalog: DataFrame) -> F.Column:
+    """Name of the first strict column a row's text fails to type as, in the
+    order id, budget, popularity, release_date; NULL when all pass."""
     c = F.col
-    reason = (
-        F.when(~F.coalesce(casts.is_flag_text(c("adult")), F.lit(False)), F.lit("adult"))
-        .when(c("adult") != rules.ADULT_KEEP, F.lit(None))
-        .when(c("id").isNotNull() & ~casts.is_integer_text(c("id")), F.lit("id"))
+    return (
+        F.when(c("id").isNotNull() & ~casts.is_integer_text(c("id")), F.lit("id"))
         .when(~F.coalesce(casts.is_integer_text(c("budget")), F.lit(False)), F.lit("budget"))
         .when(c("popularity").isNotNull() & ~casts.is_decimal_text(c("popularity")), F.lit("popularity"))
         .when(c("release_date").isNotNull() & ~casts.is_iso_date_text(c("release_date")), F.lit("release_date"))
     )
+
+
+def catalog_row_validation(catalog: DataFrame) -> DataFrame:
+    """Rows the catalogue typing would reject, with the first failed check:
+    'adult' for a flag that is neither 'True' nor 'False', otherwise for a
+    row flagged not adult the strict column that does not parse."""
+    c = F.col
+    reason = (
+        F.when(~F.coalesce(casts.is_flag_text(c("adult")), F.lit(False)), F.lit("adult"))
+        .when(c("adult") == rules.ADULT_KEEP, strict_check_failure(catalog))
+    )
     return catalog.withColumn("reason", reason).filter(c("reason").isNotNull())
 
 
