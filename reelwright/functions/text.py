@@ -97,9 +97,11 @@ def clean_budget_text(text: Column) -> Column:
     return strip_citations(collapse_money_range(text))
 
 
+_MONTH_MAP_SQL = "map(" + ", ".join(f"'{m}', {i}" for i, m in enumerate(MONTHS, 1)) + ")"
+
+
 def _month_number(name: Column) -> Column:
-    month_map = F.create_map(*[x for i, m in enumerate(MONTHS, 1) for x in (F.lit(m), F.lit(i))])
-    return F.element_at(month_map, name)
+    return F.element_at(F.expr(_MONTH_MAP_SQL), name)
 
 
 def _ymd(year: Column, month: Column, day: Column) -> Column:

@@ -20,11 +20,13 @@ _KIND_BY_SCHEMA = {
 }
 
 
+_KIND_MAP_SQL = "map(" + ", ".join(f"'{k}', '{v}'" for k, v in _KIND_BY_SCHEMA.items()) + ")"
+
+
 def kind(value: Column) -> Column:
     """'string', 'list', 'number', 'object', 'boolean' or 'null' for a variant;
     SQL NULL when the value itself is absent. The value is referenced once."""
-    lookup = F.create_map(*[F.lit(x) for kv in _KIND_BY_SCHEMA.items() for x in kv])
-    return F.element_at(lookup, F.substring(F.schema_of_variant(value), 1, 3))
+    return F.element_at(F.expr(_KIND_MAP_SQL), F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def is_present_value(value: Column) -> Column:

@@ -25,7 +25,8 @@ def null_profile(df: DataFrame, table: str) -> DataFrame:
     return wide.select(F.inline(entries))
 
 
-def ranked_counts(df: DataFrame, column: str, order_key: Column | None = None) -> DataFrame:
+def ranked_counts(df: DataFrame, column: str, order_key: Column | None = None,
+                  tie_break: bool = False) -> DataFrame:
     """Frequency of each value (NULL a value of its own), ranked by count
     descending, ties by ``order_key`` ascending with NULL last.
 
@@ -34,7 +35,10 @@ def ranked_counts(df: DataFrame, column: str, order_key: Column | None = None) -
     """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
     key = order_key if order_key is not None else F.col(column)
-    w = Window.orderBy(F.desc("count"), key.asc_nulls_last())
+    order = [F.desc("count"), key.asc_nulls_last()]
+    if tie_break:
+        order.append(F.col(column).asc_nulls_last())
+    w = Window.orderBy(*order)
     return counts.withColumn("rank", F.row_number().over(w).cast("int"))
 
 

@@ -89,6 +89,23 @@ def rating_pivot(ratings: DataFrame, values: Sequence[float], item: str = "movie
     return valid.groupBy(item).agg(*aggs)
 
 
+def pivot_counts(counts: DataFrame, values: Sequence[float], item: str = "movie_id",
+                 value: str = "rating", count: str = "count", fill_zero: bool = False) -> DataFrame:
+    """Pivot pre-aggregated (item, value, count) rows to one row per item.
+
+    A cell is the pair's count, NULL where the pair does not occur unless
+    ``fill_zero``. The input holds at most one row per pair, so this second
+    aggregation is over a table the size of items x values.
+    """
+    aggs = []
+    for v in values:
+        cell = F.sum(F.when(F.col(value) == F.lit(v), F.col(count)))
+        if fill_zero:
+            cell = F.coalesce(cell, F.lit(0))
+        aggs.append(cell.cast("bigint").alias(rating_column_name(v)))
+    return counts.groupBy(item).agg(*aggs)
+
+
 def attach_counts(films: DataFrame, counts: DataFrame, film_key: str, count_key: str,
                   count_columns: Sequence[str]) -> DataFrame:
     """Left join per-item counts onto films; films without counts get 0.

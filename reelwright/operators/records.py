@@ -65,22 +65,36 @@ def first_present(rec: Column, keys: Sequence[str]) -> tuple[Column, Column]:
     return key_expr, value_expr
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def merge_synonyms(df: DataFrame, rules: Mapping[str, Sequence[str]], rec: str = "rec") -> DataFrame:
     """Merge synonym keys into canonical fields in place.
 
     ``rules`` maps a canonical field to its source keys, highest priority
     first (the field's own key usually last). The value of the first present
     key wins; nothing is concatenated; the other source keys are removed.
+    The rewrite is one map expression over the record.
     """
-    r = F.col(rec)
+    r = _sql_name(rec)
     consumed = sorted({k for keys in rules.values() for k in keys} | set(rules))
-    rest = F.map_filter(r, lambda k, v: ~F.array_contains(_key_list(consumed), k))
+    listed = "array(" + ", ".join(sql_string(k) for k in consumed) + ")"
     entries = []
     for field, keys in rules.items():
-        src, value = first_present(r, keys)
-        entries.append(F.when(src.isNotNull(), F.struct(F.lit(field).alias("key"), value.alias("value"))))
-    merged = F.map_from_entries(F.filter(F.array(*entries), lambda e: e.isNotNull()))
-    return df.withColumn(rec, F.map_concat(rest, merged))
+        branches = " ".join(
+            f"WHEN map_contains_key({r}, {sql_string(k)}) THEN "
+            f"named_struct('key', {sql_string(field)}, 'value', element_at({r}, {sql_string(k)}))"
+            for k in keys)
+        entries.append(f"CASE {branches} END")
+    expr = (f"map_concat(map_filter({r}, (k, v) -> NOT array_contains({listed}, k)), "
+            f"map_from_entries(filter(array({', '.join(entries)}), e -> e IS NOT NULL)))")
+    return df.withColumn(rec, F.expr(expr))
 
 
 def synonym_sources(df: DataFrame, rules: Mapping[str, Sequence[str]], rec: str = "rec") -> DataFrame:

@@ -73,10 +73,8 @@ def rating_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rating_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per film, one count column per star value (NULL: no such pair)."""
-    ratings = read_ratings(spark, sf_dir)
-    valid = ratings.where(F.col("movie_id").isNotNull())
-    values = reconcile.distinct_values(valid, "rating")
-    return reconcile.rating_pivot(ratings, values)
+    counts, values = films.rating_distribution(read_ratings(spark, sf_dir))
+    return reconcile.pivot_counts(counts, values)
 
 
 def ratings_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -191,7 +189,7 @@ def films_missing_catalog_title(spark: SparkSession, sf_dir: str) -> DataFrame:
 def wiki_language_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Frequency of each wiki language list among joined films."""
     m = wiki_catalog_matches(spark, sf_dir)
-    return profile.ranked_counts(m, "languages", F.array_join(F.col("languages"), ", "))
+    return profile.ranked_counts(m, "languages", F.array_join(F.col("languages"), ", "), tie_break=True)
 
 
 def original_language_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -227,8 +225,8 @@ def stage_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     dedup = films.clean_pages(spark, wiki)
     report = films.wiki_sparse_report(dedup)
     film_table = films.reconcile_film_sources(spark, wiki, cat)
-    values = films.rating_values(ratings)
-    with_ratings = films.films_with_rating_counts(film_table, ratings, values)
+    with_ratings = films.films_with_rating_counts(film_table, ratings)
+    values = [c for c in with_ratings.columns if c.startswith("rating_")]
 
     def count(stage: str, df: DataFrame) -> DataFrame:
         return df.agg(F.lit(stage).alias("stage"), F.count(F.lit(1)).cast("bigint").alias("rows"))
@@ -247,6 +245,26 @@ def stage_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out
 
 
+def catalog_repeated_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Catalogue ids kept more than once by the adult filter, with their row
+    count: each extra row repeats the film in the reconciled table."""
+    kept = read_catalog(spark, sf_dir).filter(F.col("adult") == F.lit(rules.ADULT_KEEP))
+    return (kept.groupBy("id").agg(F.count(F.lit(1)).alias("rows"),
+                                   F.count_distinct("imdb_id").alias("imdb_ids"))
+            .filter(F.col("rows") > 1))
+
+
+def rating_duplicate_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rating rows that occur more than once, exactly, with their copies.
+
+    A grouped count over all four columns with map-side partial aggregation,
+    so a row copied many times is pre-counted per partition.
+    """
+    ratings = read_ratings(spark, sf_dir)
+    return (ratings.groupBy("user_id", "movie_id", "rating", "rated_at")
+            .agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1))
+
+
 # ---------------------------------------------------------------- loads
 
 def load_films_table(spark: SparkSession, sf_dir: str, films_table: str | None = None) -> DataFrame:
@@ -437,5 +455,15 @@ def _schema_row_sql(position: int, c: str) -> str:
 FROM catalog_films"""
 
 
+CATALOG_REPEATED_IDS_SQL = """
+SELECT id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT imdb_id) AS BIGINT) AS imdb_ids
+FROM catalog_films WHERE adult = 'False' GROUP BY id HAVING count(*) > 1
+"""
+
+RATING_DUPLICATE_ROWS_SQL = """
+SELECT user_id, movie_id, rating, rated_at, CAST(count(*) AS BIGINT) AS copies
+FROM film_ratings GROUP BY ALL HAVING count(*) > 1
+"""
+
 CATALOG_SCHEMA_REPORT_SQL = "\nUNION ALL\n".join(
     _schema_row_sql(i + 1, c) for i, c in enumerate(CATALOG_COLUMNS))

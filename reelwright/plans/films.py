@@ -15,6 +15,7 @@ from reelwright.functions import casts, text
 from reelwright.functions.variants import as_array, as_bigint, as_string, flatten_text, kind
 from reelwright.operators import clean, reconcile, records
 from reelwright.plans import rules
+from reelwright.session import materialize
 from reelwright.sources.records import scan_records
 
 
@@ -133,6 +134,9 @@ def clean_wiki_films(spark: SparkSession, wiki: DataFrame, check_sparse: bool =
     """
     pages = clean_pages(spark, wiki, collapse_box_office_ranges)
     if check_sparse:
+        # The check and the table read the same deduplicated pages: compute
+        # them once into the shared checkpoint folder.
+        pages = materialize(pages)
         clean.require_kept(wiki_sparse_report(pages), rules.NEEDED_FIELDS)
     return pages.drop(FIELD_FLAGS)
 
@@ -264,13 +268,26 @@ def rating_values(ratings: DataFrame) -> list[float]:
     return reconcile.distinct_values(ratings.where(F.col("movie_id").isNotNull()), "rating")
 
 
+def rating_distribution(ratings: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Per-(film, star) counts, computed once, and the star values they hold.
+
+    The ratings are read and aggregated once; the small result is kept in
+    the shared checkpoint folder so the star values (which name the output
+    columns) and the pivot both come from it instead of scanning the ratings
+    table twice.
+    """
+    counts = materialize(reconcile.rating_counts(ratings))
+    return counts, reconcile.distinct_values(counts, "rating")
+
+
 def films_with_rating_counts(films: DataFrame, ratings: DataFrame,
                              values: list[float] | None = None) -> DataFrame:
     """Each film with one count column per star value, 0 for films nobody rated.
 
-    Ratings are pre-aggregated to one row per film before the left join.
+    Ratings are aggregated to one row per film before the left join.
     """
-    values = rating_values(ratings) if values is None else values
-    counts = reconcile.rating_pivot(ratings, values, fill_zero=True)
+    counts, found = rating_distribution(ratings)
+    values = found if values is None else values
+    pivot = reconcile.pivot_counts(counts, values, fill_zero=True)
     names = [reconcile.rating_column_name(v) for v in values]
-    return reconcile.attach_counts(films, counts, "kaggle_id", "movie_id", names)
+    return reconcile.attach_counts(films, pivot, "kaggle_id", "movie_id", names)

@@ -61,3 +61,21 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, kind: str) -> str:
     """A new, unused path under the shared folder, for one run's output."""
     return f"{shared_dir(spark)}/{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where one intermediate result feeds both a driver-side decision and
+    the final job: it is computed once, survives the loss of the executors
+    that made it, and the lineage behind it is cut.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    # Without a cached copy, writing the checkpoint would compute the last
+    # stage a second time; the cache only lives until the files are written.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
