@@ -8,6 +8,8 @@ lists, numbers and JSON null remain distinguishable.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +43,25 @@ def scan_records(spark: SparkSession, pages: DataFrame, ord_col: str = "ord",
 def fields_as_text(rec: Column) -> Column:
     """Every value of a record map as compact JSON text."""
     return F.transform_values(rec, lambda k, v: json_text(v))
+
+
+def read_json_array_records(spark: SparkSession, path: str) -> DataFrame:
+    """Scraped pages from JSON files that each hold one array of objects.
+
+    Returns ``(ord, body)``: ``body`` is each object's JSON text and ``ord``
+    its position, file number (files in path order) times 2^32 plus the
+    position in its file, so ordering by ``ord`` is file order. A truncated
+    or malformed file fails the read rather than silently giving no rows.
+    Each file is parsed whole by one task, so large inputs should be split
+    into many files.
+    """
+    raw = spark.read.text(path, wholetext=True)
+    files = sorted({urlparse(p).path for p in raw.inputFiles()})
+    # One row per input file: its size is the file count the driver already
+    # listed, so it is broadcast to the parsed records.
+    index = spark.createDataFrame([(i, p) for i, p in enumerate(files)], "file_no bigint, file_key string")
+    items = raw.select(F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")).alias("file_key"),
+                       F.posexplode(F.from_json("value", "array<string>", {"mode": "FAILFAST"}))
+                       .alias("pos", "body"))
+    return (items.join(F.broadcast(index), "file_key")
+            .select((F.col("file_no") * F.lit(1 << 32) + F.col("pos")).alias("ord"), "body"))

@@ -126,3 +126,21 @@ def test_flatten_and_irregular_cells(spark, scratch):
     assert flat == {"Budget": "$3 million (US)", "Box office": "5", "Running time": "90 min"}
     odd = {r.field: (r.kind, r.value) for r in wiki_reports.irregular_cells(spark, d).collect()}
     assert odd == {"Budget": ("list", '["$3 million","(US)"]'), "Box office": ("number", "5")}
+
+
+def test_read_json_array_files_in_file_order(spark, scratch):
+    import json
+    import os
+
+    from reelwright.sources.records import read_json_array_records
+
+    folder = os.path.join(scratch, "pages")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        json.dump([{"title": "A1"}, {"title": "A2", "x": None}, {"title": "é"}], f)
+    with open(os.path.join(folder, "b.json"), "w") as f:
+        json.dump([{"title": "B1"}], f)
+    rows = read_json_array_records(spark, folder).orderBy("ord").collect()
+    assert [json.loads(r.body)["title"] for r in rows] == ["A1", "A2", "é", "B1"]
+    recs = scan_records(spark, read_json_array_records(spark, folder))
+    assert recs.count() == 4
