@@ -75,3 +75,29 @@ def flatten_text(value: Column, value_kind: Column | None = None) -> Column:
         .when(k == "list", F.array_join(as_array(value, k), " "))
         .when(k.isin("number", "boolean", "object"), F.to_json(value))
     )
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _as_array_sql(value: str, value_kind: str) -> str:
+    v, k = _q(value), _q(value_kind)
+    return (f"CASE WHEN {k} = 'string' THEN array(try_variant_get({v}, '$', 'string')) "
+            f"WHEN {k} = 'list' THEN transform(try_variant_get({v}, '$', 'array<variant>'), "
+            f"x -> coalesce(try_variant_get(x, '$', 'string'), to_json(x))) "
+            f"WHEN {k} IN ('number', 'boolean', 'object') THEN array(to_json({v})) END")
+
+
+def as_array_of(value: str, value_kind: str) -> Column:
+    """``as_array`` for a variant column and its kind column, given by name,
+    as one SQL expression (cheaper to build inside wide projections)."""
+    return F.expr(_as_array_sql(value, value_kind))
+
+
+def flatten_text_of(value: str, value_kind: str) -> Column:
+    """``flatten_text`` for a variant column and its kind column, given by name."""
+    v, k = _q(value), _q(value_kind)
+    return F.expr(f"CASE WHEN {k} = 'string' THEN try_variant_get({v}, '$', 'string') "
+                  f"WHEN {k} = 'list' THEN array_join({_as_array_sql(value, value_kind)}, ' ') "
+                  f"WHEN {k} IN ('number', 'boolean', 'object') THEN to_json({v}) END")

@@ -222,9 +222,10 @@ def stage_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row counts at each step of the film job."""
     wiki, cat, ratings = read_wiki(spark, sf_dir), read_catalog(spark, sf_dir), read_ratings(spark, sf_dir)
     feature = films.feature_films(scan_records(spark, wiki))
-    dedup = films.clean_pages(spark, wiki)
+    dedup = films.checked_pages(spark, wiki)
     report = films.wiki_sparse_report(dedup)
-    film_table = films.reconcile_film_sources(spark, wiki, cat)
+    matches = films.wiki_catalog_matches(dedup.drop(films.FIELD_FLAGS), films.clean_catalog_films(cat))
+    film_table = films.resolve_films(matches)
     with_ratings = films.films_with_rating_counts(film_table, ratings)
     values = [c for c in with_ratings.columns if c.startswith("rating_")]
 

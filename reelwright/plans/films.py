@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions import casts, text
-from reelwright.functions.variants import as_array, as_bigint, as_string, flatten_text, kind
+from reelwright.functions.variants import as_bigint, as_string, as_array_of, flatten_text_of, kind
 from reelwright.operators import clean, reconcile, records
 from reelwright.plans import rules
 from reelwright.session import materialize
@@ -81,7 +81,7 @@ def clean_wiki_columns(shaped: DataFrame, collapse_box_office_ranges: bool = Fal
     raw = shaped.select("ord", "imdb_id", "imdb_link", field_flags().alias(FIELD_FLAGS),
                         *[_field(f).alias(slot[f]) for f in fields])
     typed = raw.select("*", *[kind(c(slot[f])).alias(kslot[f]) for f in fields])
-    box_office_text = flatten_text(c(slot[rules.BOX_OFFICE]), c(kslot[rules.BOX_OFFICE]))
+    box_office_text = flatten_text_of(slot[rules.BOX_OFFICE], kslot[rules.BOX_OFFICE])
     if collapse_box_office_ranges:
         box_office_text = text.collapse_money_range(box_office_text)
     flat = typed.select(
@@ -89,11 +89,11 @@ def clean_wiki_columns(shaped: DataFrame, collapse_box_office_ranges: bool = Fal
         as_string(c(slot["url"])).alias("url"),
         as_bigint(c(slot["year"])).alias("year"),
         as_string(c(slot["title"])).alias("title"),
-        *[as_array(c(slot[f]), c(kslot[f])).alias(col) for f, col in rules.ARRAY_FIELDS],
+        *[as_array_of(slot[f], kslot[f]).alias(col) for f, col in rules.ARRAY_FIELDS],
         box_office_text.alias("_bo"),
-        text.clean_budget_text(flatten_text(c(slot[rules.BUDGET]), c(kslot[rules.BUDGET]))).alias("_bu"),
-        flatten_text(c(slot[rules.RELEASE_DATE]), c(kslot[rules.RELEASE_DATE])).alias("_rd"),
-        flatten_text(c(slot[rules.RUNNING_TIME]), c(kslot[rules.RUNNING_TIME])).alias("_rt"),
+        text.clean_budget_text(flatten_text_of(slot[rules.BUDGET], kslot[rules.BUDGET])).alias("_bu"),
+        flatten_text_of(slot[rules.RELEASE_DATE], kslot[rules.RELEASE_DATE]).alias("_rd"),
+        flatten_text_of(slot[rules.RUNNING_TIME], kslot[rules.RUNNING_TIME]).alias("_rt"),
     )
     array_cols = [col for _, col in rules.ARRAY_FIELDS]
     keep = ["ord", "imdb_id", "url", "year", "imdb_link", "title", *array_cols]
@@ -132,13 +132,18 @@ def clean_wiki_films(spark: SparkSession, wiki: DataFrame, check_sparse: bool =
     Fails, naming the field, when a field the table is built from is null in
     at least nine tenths of the deduplicated pages.
     """
-    pages = clean_pages(spark, wiki, collapse_box_office_ranges)
-    if check_sparse:
-        # The check and the table read the same deduplicated pages: compute
-        # them once into the shared checkpoint folder.
-        pages = materialize(pages)
-        clean.require_kept(wiki_sparse_report(pages), rules.NEEDED_FIELDS)
-    return pages.drop(FIELD_FLAGS)
+    if not check_sparse:
+        return clean_pages(spark, wiki, collapse_box_office_ranges).drop(FIELD_FLAGS)
+    return checked_pages(spark, wiki, collapse_box_office_ranges).drop(FIELD_FLAGS)
+
+
+def checked_pages(spark: SparkSession, wiki: DataFrame, collapse_box_office_ranges: bool = False) -> DataFrame:
+    """Deduplicated, parsed pages with their field flags, after the sparse
+    check. The check and the table read the same pages, so they are
+    computed once into the shared checkpoint folder."""
+    pages = materialize(clean_pages(spark, wiki, collapse_box_office_ranges))
+    clean.require_kept(wiki_sparse_report(pages), rules.NEEDED_FIELDS)
+    return pages
 
 
 # ---------------------------------------------------------------- catalogue

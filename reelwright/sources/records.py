@@ -37,7 +37,11 @@ def scan_records(spark: SparkSession, pages: DataFrame, ord_col: str = "ord",
     cols = [F.col(ord_col).alias("ord"), parse_record(F.col(body_col), F.col(ord_col)).alias(REC)]
     if keep_body:
         cols.append(F.col(body_col).alias("body"))
-    return pages.select(*cols)
+    # The parsed record comes out of a generator: Catalyst pushes filters on
+    # a projected column down into the projection by repeating its
+    # expression, which would parse each page once per key test; it cannot
+    # push them through a generator's output, so each page is parsed once.
+    return pages.select(F.inline(F.array(F.struct(*cols))))
 
 
 def fields_as_text(rec: Column) -> Column:
