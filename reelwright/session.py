@@ -49,13 +49,13 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster this names shared storage. Only when the session leaves it
     unset (a local test session) is a fresh local folder created and set.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="reelwright-")
         spark.conf.set("spark.checkpoint.dir", current)
-        spark.sparkContext.setCheckpointDir(current)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
     return current.rstrip("/")
 
 

@@ -30,10 +30,23 @@ def parse_record(body: Column, ord_col: Column) -> Column:
                                F.lit(" is not a JSON object"))).cast("map<string,variant>"))
 
 
+def spread(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """Spread pages over all cores before the CPU-heavy parse when they come
+    from fewer files than the cluster has cores. Large inputs arrive as many
+    files, already read in parallel, and are left as they are, so no shuffle
+    is added there."""
+    cores = spark.sparkContext.defaultParallelism
+    files = pages.inputFiles()
+    if files and len(files) < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def scan_records(spark: SparkSession, pages: DataFrame, ord_col: str = "ord",
                  body_col: str = "body", keep_body: bool = False) -> DataFrame:
     """Pages ``(ord, body)`` to records ``(ord, rec)``; ``body`` kept on request."""
     apply_job_conf(spark)
+    pages = spread(spark, pages)
     cols = [F.col(ord_col).alias("ord"), parse_record(F.col(body_col), F.col(ord_col)).alias(REC)]
     if keep_body:
         cols.append(F.col(body_col).alias("body"))
