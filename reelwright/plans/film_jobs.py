@@ -286,10 +286,11 @@ def load_ratings_table(spark: SparkSession, sf_dir: str, ratings_table: str | No
 
 
 def resume_ratings_load(spark: SparkSession, sf_dir: str, ratings_table: str | None = None,
-                        max_pieces: int | None = None) -> DataFrame:
+                        pieces: int = 32, max_pieces: int | None = None) -> DataFrame:
     """Load the ratings in restartable pieces; return the finished table."""
     target = ratings_table or fresh_location(spark, "ratings-resumable")
-    state = sinks.resumable_load(spark, table_path(sf_dir, RATINGS), target, max_pieces=max_pieces)
+    state = sinks.resumable_load(spark, table_path(sf_dir, RATINGS), target, pieces=pieces,
+                                 max_pieces=max_pieces)
     log.info("resumable ratings load into %s: %s", target, state)
     return sinks.read_resumable(spark, target)
 

@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 # Settings every job here assumes. Time zone UTC keeps date and timestamp
 # rendering stable; duplicate JSON keys resolve last-wins like a JSON parser
 # building a dict; AQE re-plans joins and coalesces small shuffle partitions
-# and splits skewed join partitions at run time.
+# and splits skewed join partitions at run time; row counts of Parquet tables
+# come from file footers instead of a scan.
 JOB_CONF = {
+    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",

@@ -132,18 +132,20 @@ def reload_table(df: DataFrame, target) -> int:
 
 
 def resumable_load(spark: SparkSession, source_path: str, target: str,
-                   files_per_piece: int = 1, max_pieces: int | None = None) -> dict:
+                   pieces: int = 32, max_pieces: int | None = None) -> dict:
     """Load a file-based source into ``target`` in pieces that survive stops.
 
-    The source's files are split into pieces in a fixed order. Each piece is
-    written to its own folder under the target with an overwrite, then a
-    marker records it as done. A restart skips pieces with a marker and
-    rewrites any piece that was cut short, so the finished table holds every
-    source row exactly as often as the source does. ``max_pieces`` bounds the
-    work done by one run (the rest is left for the next run).
+    The source's files, in path order, are cut into at most ``pieces``
+    contiguous groups; each group is one parallel Spark job writing its own
+    folder under the target with an overwrite, after which a marker records
+    it as done. A restart skips pieces with a marker and rewrites any piece
+    that was cut short, so the finished table holds every source row exactly
+    as often as the source does. ``max_pieces`` bounds the work done by one
+    run (the rest is left for the next run).
     """
     files = sorted(spark.read.parquet(source_path).inputFiles())
-    pieces = [files[i:i + files_per_piece] for i in range(0, len(files), files_per_piece)]
+    per_piece = max(1, -(-len(files) // max(1, pieces)))
+    pieces = [files[i:i + per_piece] for i in range(0, len(files), per_piece)]
     plan_path = f"{target}/_pieces.json"
     if path_exists(spark, plan_path):
         planned = json.loads(read_text_file(spark, plan_path))

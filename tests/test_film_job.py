@@ -130,11 +130,14 @@ def test_resume_after_partial_load(spark, scratch):
     rows = [(i % 7, i % 5, 0.5 * (1 + i % 10), i) for i in range(200)] + [(1, 1, 4.0, 5)] * 3
     write_ratings(spark, scratch, rows, files=4)
     target = f"{scratch}/out/resumable"
-    first = film_jobs.resume_ratings_load(spark, scratch, target, max_pieces=2)
+    first = film_jobs.resume_ratings_load(spark, scratch, target, pieces=4, max_pieces=2)
     assert first.count() < len(rows)
-    # A piece cut short before its marker is rewritten, not doubled.
-    done = film_jobs.resume_ratings_load(spark, scratch, target)
-    again = film_jobs.resume_ratings_load(spark, scratch, target)
+    # A stop in the middle of the third piece: some of its rows are on disk,
+    # its marker is not. The restart must rewrite it, not add to it.
+    spark.createDataFrame(rows[:5], "user_id bigint, movie_id bigint, rating double, rated_at bigint") \
+        .write.parquet(f"{target}/data/piece=000002")
+    done = film_jobs.resume_ratings_load(spark, scratch, target, pieces=4)
+    again = film_jobs.resume_ratings_load(spark, scratch, target, pieces=4)
     want = sorted(rows)
     assert sorted(tuple(r) for r in done.collect()) == want
     assert sorted(tuple(r) for r in again.collect()) == want
