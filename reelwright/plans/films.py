@@ -53,10 +53,37 @@ def shape_records(recs: DataFrame) -> DataFrame:
 FIELD_FLAGS = "_fields"
 
 
-def field_flags(rec_col: str = "rec") -> F.Column:
-    """(field, filled) for every merged key plus imdb_id and alt_titles."""
-    return clean.null_entries(F.col(rec_col), {"imdb_id": F.col("imdb_id"),
-                                               rules.ALT_TITLES: F.col(rules.ALT_TITLES)})
+def _sql_list(keys) -> str:
+    return "array(" + ", ".join(records.sql_string(k) for k in keys) + ")"
+
+
+def merged_value(field: str, rec: str = "rec") -> F.Column:
+    """The value a field has after synonyms are merged, read straight from
+    the raw record: the first present source key wins, JSON null included."""
+    keys = rules.SYNONYMS.get(field, [field])
+    branches = " ".join(f"WHEN map_contains_key({rec}, {records.sql_string(k)}) "
+                        f"THEN element_at({rec}, {records.sql_string(k)})" for k in keys)
+    return F.expr(f"CASE {branches} END")
+
+
+def merged_field_flags(rec: str = "rec") -> F.Column:
+    """(field, filled) for every key the record has once alternate titles are
+    folded and synonyms merged, plus imdb_id and alt_titles, computed from
+    the raw record in one pass without building the merged map."""
+    consumed = sorted({k for keys in rules.SYNONYMS.values() for k in keys} | set(rules.SYNONYMS)
+                      | set(rules.ALT_TITLE_KEYS))
+    plain = (f"transform(filter(map_entries({rec}), e -> NOT array_contains({_sql_list(consumed)}, e.key)), "
+             f"e -> named_struct('field', e.key, 'filled', NOT is_variant_null(e.value)))")
+    canonical = []
+    for field, keys in rules.SYNONYMS.items():
+        branches = " ".join(f"WHEN map_contains_key({rec}, {records.sql_string(k)}) THEN named_struct("
+                            f"'field', {records.sql_string(field)}, 'filled', "
+                            f"NOT is_variant_null(element_at({rec}, {records.sql_string(k)})))" for k in keys)
+        canonical.append(f"CASE {branches} END")
+    alt = f"exists(map_keys({rec}), k -> array_contains({_sql_list(rules.ALT_TITLE_KEYS)}, k))"
+    extra = (f"array(named_struct('field', 'imdb_id', 'filled', imdb_id IS NOT NULL), "
+             f"named_struct('field', {records.sql_string(rules.ALT_TITLES)}, 'filled', {alt}))")
+    return F.expr(f"concat({plain}, filter(array({', '.join(canonical)}), x -> x IS NOT NULL), {extra})")
 
 
 def wiki_sparse_report(pages: DataFrame) -> DataFrame:
@@ -65,8 +92,9 @@ def wiki_sparse_report(pages: DataFrame) -> DataFrame:
     return clean.sparse_report(pages, F.col(FIELD_FLAGS), rules.SPARSE_THRESHOLD)
 
 
-def clean_wiki_columns(shaped: DataFrame, collapse_box_office_ranges: bool = False) -> DataFrame:
-    """The cleaned wiki columns, plus the field flags, from shaped records.
+def clean_wiki_columns(recs: DataFrame, collapse_box_office_ranges: bool = False) -> DataFrame:
+    """The cleaned wiki columns, plus the field flags, from feature-film
+    records with their imdb id (synonyms are resolved while reading).
 
     Built in stages, each a projection: raw values, their kinds, flattened
     text, pattern matches, parsed values. Each stage refers to the previous
@@ -78,8 +106,8 @@ def clean_wiki_columns(shaped: DataFrame, collapse_box_office_ranges: bool = Fal
     fields = ["url", "year", "title"] + arrays + rules.TEXT_FIELDS
     slot = {f: f"_v{i}" for i, f in enumerate(fields)}
     kslot = {f: f"_k{i}" for i, f in enumerate(fields)}
-    raw = shaped.select("ord", "imdb_id", "imdb_link", field_flags().alias(FIELD_FLAGS),
-                        *[_field(f).alias(slot[f]) for f in fields])
+    raw = recs.select("ord", "imdb_id", "imdb_link", merged_field_flags().alias(FIELD_FLAGS),
+                      *[merged_value(f).alias(slot[f]) for f in fields])
     typed = raw.select("*", *[kind(c(slot[f])).alias(kslot[f]) for f in fields])
     box_office_text = flatten_text_of(slot[rules.BOX_OFFICE], kslot[rules.BOX_OFFICE])
     if collapse_box_office_ranges:
@@ -120,8 +148,8 @@ def clean_pages(spark: SparkSession, wiki: DataFrame, collapse_box_office_ranges
     and the grouped ``min_by`` keeps the first page per imdb id. Parsing a
     repeated page is cheaper than moving its raw record across the network.
     """
-    shaped = shape_records(with_imdb_id(feature_films(scan_records(spark, wiki))))
-    parsed = clean_wiki_columns(shaped, collapse_box_office_ranges)
+    recs = with_imdb_id(feature_films(scan_records(spark, wiki)))
+    parsed = clean_wiki_columns(recs, collapse_box_office_ranges)
     return clean.dedup_first(parsed, "imdb_id", "ord")
 
 
