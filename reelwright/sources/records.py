@@ -18,6 +18,9 @@ from reelwright.session import apply_job_conf
 
 REC = "rec"
 
+# Largest file index broadcast to the parsed pages (about 100 bytes a file).
+MAX_BROADCAST_FILES = 200_000
+
 
 def parse_record(body: Column, ord_col: Column) -> Column:
     """JSON object text to ``MAP<STRING, VARIANT>``; fails naming the record's
@@ -74,11 +77,13 @@ def read_json_array_records(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = spark.read.text(path, wholetext=True)
     files = sorted({urlparse(p).path for p in raw.inputFiles()})
-    # One row per input file: its size is the file count the driver already
-    # listed, so it is broadcast to the parsed records.
     index = spark.createDataFrame([(i, p) for i, p in enumerate(files)], "file_no bigint, file_key string")
     items = raw.select(F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")).alias("file_key"),
                        F.posexplode(F.from_json("value", "array<string>", {"mode": "FAILFAST"}))
                        .alias("pos", "body"))
-    return (items.join(F.broadcast(index), "file_key")
+    # One index row per input file, a list the driver already holds: it is
+    # broadcast while it stays small, joined by a shuffle beyond that.
+    if len(files) <= MAX_BROADCAST_FILES:
+        index = F.broadcast(index)
+    return (items.join(index, "file_key")
             .select((F.col("file_no") * F.lit(1 << 32) + F.col("pos")).alias("ord"), "body"))

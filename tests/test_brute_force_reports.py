@@ -155,3 +155,32 @@ def test_language_counts_ranked(spark, data_root):
            for r in film_jobs.wiki_language_counts(spark, path).orderBy("rank").collect()]
     assert [(k, n) for k, n, _ in got] == order
     assert [x[2] for x in got] == list(range(1, len(got) + 1))
+
+
+def test_stage_row_counts(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    recs = [rec for _, rec in _records(path)]
+    feature = [r for r in recs if ("Director" in r or "Directed by" in r) and "imdb_link" in r
+               and "No. of episodes" not in r]
+    catalog = pq.read_table(os.path.join(path, "catalog_films.parquet")).to_pylist()
+    ratings = pq.read_table(os.path.join(path, "film_ratings.parquet")).to_pylist()
+    kept = sum(1 for r in wiki_reports.sparse_column_report(spark, path).collect() if r.kept)
+    values = {r["rating"] for r in ratings if r["rating"] is not None and r["movie_id"] is not None}
+    joined = len(_matches(path))
+    want = {"wiki_raw": len(recs), "wiki_feature_films": len(feature),
+            "wiki_deduplicated": len(clean_pages(path)), "wiki_fields_kept": kept,
+            "catalog_raw": len(catalog), "catalog_not_adult": sum(c["adult"] == "False" for c in catalog),
+            "ratings_raw": len(ratings), "films_joined": joined, "films_with_ratings": joined,
+            "rating_columns": len(values)}
+    assert {r.stage: r.rows for r in film_jobs.stage_row_counts(spark, path).collect()} == want
+
+
+def test_widen_wiki_records(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    recs = _records(path)
+    keys = sorted({k for _, rec in recs for k in rec})
+    df = wiki_reports.widen_wiki_records(spark, path)
+    assert df.columns == ["ord"] + keys
+    got = {r[0]: tuple(r[1:]) for r in df.collect()}
+    want = {o: tuple(_compact(rec[k]) if k in rec else None for k in keys) for o, rec in recs}
+    assert got == want
