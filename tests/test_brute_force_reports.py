@@ -184,3 +184,29 @@ def test_widen_wiki_records(spark, data_root):
     got = {r[0]: tuple(r[1:]) for r in df.collect()}
     want = {o: tuple(_compact(rec[k]) if k in rec else None for k in keys) for o, rec in recs}
     assert got == want
+
+
+def test_joined_pair_reports(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    pairs = _matches(path)
+    title = lambda w: w[5]
+    box, bud, rel, run = (lambda w: w[-4]), (lambda w: w[-3]), (lambda w: w[-2]), (lambda w: w[-1])
+    want_titles = {(w[1], c["id"], title(w), c["title"]) for w, c in pairs
+                   if title(w) is None or c["title"] is None or title(w) != c["title"]}
+    got_titles = {tuple(r) for r in film_jobs.title_mismatches(spark, path).collect()}
+    assert got_titles == want_titles
+    want_box = sorted((w[1], c["id"], round(box(w), 2), round(c["revenue"] or 0.0, 2)) for w, c in pairs
+                      if box(w) is not None and box(w) < 1e9)
+    got_box = sorted((r.imdb_id, r.kaggle_id, round(r.box_office, 2), round(r.revenue, 2))
+                     for r in film_jobs.box_office_below_billion(spark, path).collect())
+    assert got_box == want_box
+    import datetime as dt
+    want_conf = {(w[1], c["id"]) for w, c in pairs if rel(w) and c["release_date"]
+                 and rel(w) > dt.date(1996, 1, 1) and c["release_date"] < dt.date(1965, 1, 1)}
+    assert {(r.imdb_id, r.kaggle_id) for r in film_jobs.date_conflict_matches(spark, path).collect()} == want_conf
+    fb = lambda cat, wiki: wiki if cat == 0 else cat
+    want_fb = sorted((w[1], c["id"], fb(c["runtime"], run(w)), fb(float(c["budget"]), bud(w)),
+                      fb(c["revenue"], box(w))) for w, c in pairs)
+    got_fb = sorted(tuple(r) for r in film_jobs.zero_fallback_values(spark, path).collect())
+    assert [tuple(round(x, 2) if isinstance(x, float) else x for x in r) for r in got_fb] == \
+        [tuple(round(x, 2) if isinstance(x, float) else x for x in r) for r in want_fb]
