@@ -44,4 +44,4 @@ def stream_films_rating_refresh(spark: SparkSession, sf_dir: str, table: str | N
     st.init_films_table(film_table, table, values)
     st.stream_films_rating_refresh(spark, sf_dir, table, checkpoint, values, file_pattern=RATINGS_FILES,
                                    available_now=available_now)
-    return st.read_versioned(spark, table)
+    return st.read_films_table(spark, table)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.operators.reconcile import rating_column_name, rating_pivot
-from reelwright.sources.sinks import list_names, path_exists, write_text_file
+from reelwright.sources.sinks import list_names, path_exists
 from reelwright.sources.tables import RATINGS_SCHEMA
 
 
@@ -101,8 +101,44 @@ def current_version(spark: SparkSession, table: str) -> int:
     return max(complete)
 
 
-def read_versioned(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(_version_path(table, current_version(spark, table)))
+def _deltas(spark: SparkSession, table: str, start: int, stop: int | None = None) -> DataFrame | None:
+    """Summed per-film increments of batches ``start <= batch_id < stop``."""
+    names = [n for n in list_names(spark, f"{table}/deltas") if n.startswith("batch_id=")]
+    ids = [int(n.split("=", 1)[1]) for n in names]
+    wanted = [n for n, i in zip(names, ids) if i >= start and (stop is None or i < stop)]
+    if not wanted:
+        return None
+    parts = spark.read.option("basePath", f"{table}/deltas").parquet(*[f"{table}/deltas/{n}" for n in wanted])
+    counts = [c for c in parts.columns if c not in ("__item", "batch_id")]
+    return parts.groupBy("__item").agg(*[F.sum(F.col(f"`{c}`")).alias(c) for c in counts])
+
+
+def _apply(films: DataFrame, deltas: DataFrame | None) -> DataFrame:
+    if deltas is None:
+        return films
+    names = [c for c in deltas.columns if c != "__item"]
+    added = deltas.select("__item", *[F.col(f"`{n}`").alias(f"__add_{n}") for n in names])
+    joined = films.join(added, films["kaggle_id"] == added["__item"], "left")
+    return joined.select(*[
+        (F.col(f"`{c}`") + F.coalesce(F.col(f"`__add_{c}`"), F.lit(0))).cast("bigint").alias(c)
+        if c in names else F.col(f"`{c}`") for c in films.columns])
+
+
+def read_films_table(spark: SparkSession, table: str) -> DataFrame:
+    """The films table as of the last committed batch: the newest complete
+    base version plus the increments of the batches after it."""
+    version = current_version(spark, table)
+    return _apply(spark.read.parquet(_version_path(table, version)), _deltas(spark, table, version))
+
+
+def compact(spark: SparkSession, table: str, upto: int) -> None:
+    """Fold the increments of batches before ``upto`` into base version ``upto``."""
+    if path_exists(spark, f"{_version_path(table, upto)}/_SUCCESS"):
+        return
+    versions = [int(n.split("=", 1)[1]) for n in list_names(spark, table) if n.startswith("v=")]
+    base = max(v for v in versions if v < upto and path_exists(spark, f"{_version_path(table, v)}/_SUCCESS"))
+    films = spark.read.parquet(_version_path(table, base))
+    _apply(films, _deltas(spark, table, base, upto)).write.mode("overwrite").parquet(_version_path(table, upto))
 
 
 def init_films_table(films: DataFrame, table: str, rating_values: Sequence[float]) -> None:
@@ -113,32 +149,30 @@ def init_films_table(films: DataFrame, table: str, rating_values: Sequence[float
     base = films.select(*films.columns, *[F.lit(0).cast("bigint").alias(rating_column_name(v))
                                           for v in rating_values])
     base.write.mode("overwrite").parquet(_version_path(table, 0))
-    write_text_file(spark, f"{table}/_rating_values", ",".join(repr(float(v)) for v in rating_values))
 
 
 def stream_films_rating_refresh(spark: SparkSession, source: str, table: str, checkpoint: str,
                                 rating_values: Sequence[float], files_per_batch: int = 1,
-                                file_pattern: str | None = None, available_now: bool = True, processing_time: str | None = None):
+                                file_pattern: str | None = None, available_now: bool = True,
+                                processing_time: str | None = None, compact_every: int = 16):
     """Add arriving ratings to the films table's rating columns.
 
-    The table is copy-on-write: batch N reads version N, adds the batch's
-    per-film counts (aggregated first, one row per film) to the matching
-    films and writes version N + 1. Rows are never added or removed and
-    other columns are unchanged. A replayed batch rewrites the same version
-    from the same input, so the result stays exact across restarts.
+    Merge on read: each batch writes only its per-film count increments
+    (aggregated first, one row per film it touches) to
+    ``deltas/batch_id=N``, overwriting that folder, so a replayed batch
+    changes nothing. Every ``compact_every`` batches the increments are
+    folded into a new base version of the films table. ``read_films_table``
+    adds the outstanding increments to the newest base, so rows are never
+    added or removed and only the rating columns change. The work per batch
+    follows the batch, not the size of the films table.
     """
-    names = [rating_column_name(v) for v in rating_values]
+    values = list(rating_values)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        films = batch.sparkSession.read.parquet(_version_path(table, batch_id))
-        counts = rating_pivot(batch, list(rating_values), fill_zero=True) \
-            .withColumnRenamed("movie_id", "__item")
-        counts = counts.select("__item", *[F.col(f"`{n}`").alias(f"__add_{n}") for n in names])
-        joined = films.join(counts, films["kaggle_id"] == counts["__item"], "left")
-        updated = joined.select(*[
-            (F.col(f"`{c}`") + F.coalesce(F.col(f"`__add_{c}`"), F.lit(0))).cast("bigint").alias(c)
-            if c in names else F.col(f"`{c}`") for c in films.columns])
-        updated.write.mode("overwrite").parquet(_version_path(table, batch_id + 1))
+        counts = rating_pivot(batch, values, fill_zero=True).withColumnRenamed("movie_id", "__item")
+        counts.write.mode("overwrite").parquet(f"{table}/deltas/batch_id={batch_id:09d}")
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, table, batch_id + 1)
 
     writer = (ratings_stream(spark, source, files_per_batch, file_pattern).where(F.col("user_id").isNotNull())
               .writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint))
