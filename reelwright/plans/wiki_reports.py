@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions import text
 from reelwright.functions.variants import flatten_text, is_present_value, json_text, kind
-from reelwright.operators import clean, profile, records
+from reelwright.operators import profile, records
 from reelwright.plans import films, rules
 from reelwright.sources.records import fields_as_text, scan_records
 from reelwright.sources.tables import read_wiki

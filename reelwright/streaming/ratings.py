@@ -19,7 +19,7 @@ from reelwright.sources.sinks import list_names, path_exists
 from reelwright.sources.tables import RATINGS_SCHEMA
 
 
-def ratings_stream(spark: SparkSession, source: str, files_per_batch: int = 1,
+def ratings_stream(spark: SparkSession, source: str, files_per_batch: int = 16,
                    file_pattern: str | None = None) -> DataFrame:
     """Ratings files arriving in the folder ``source`` read as a stream,
     oldest file first; ``file_pattern`` (a glob on file names) selects the
@@ -41,7 +41,7 @@ def _run(writer, available_now: bool, processing_time: str | None):
 
 
 def stream_ratings_load(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        files_per_batch: int = 1, file_pattern: str | None = None,
+                        files_per_batch: int = 16, file_pattern: str | None = None,
                         available_now: bool = True,
                         processing_time: str | None = None):
     """Append arriving ratings to the Parquet table ``target``, exactly once.
@@ -58,7 +58,7 @@ def stream_ratings_load(spark: SparkSession, source: str, target: str, checkpoin
 
 
 def stream_rating_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
-                         files_per_batch: int = 1, file_pattern: str | None = None,
+                         files_per_batch: int = 16, file_pattern: str | None = None,
                         available_now: bool = True,
                          processing_time: str | None = None):
     """Keep exact per-(film, star) counts as ratings arrive.
@@ -152,7 +152,7 @@ def init_films_table(films: DataFrame, table: str, rating_values: Sequence[float
 
 
 def stream_films_rating_refresh(spark: SparkSession, source: str, table: str, checkpoint: str,
-                                rating_values: Sequence[float], files_per_batch: int = 1,
+                                rating_values: Sequence[float], files_per_batch: int = 16,
                                 file_pattern: str | None = None, available_now: bool = True,
                                 processing_time: str | None = None, compact_every: int = 16):
     """Add arriving ratings to the films table's rating columns.

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelwright.plans import film_jobs, rules
 from tests.helpers import write_catalog, write_ratings, write_wiki
