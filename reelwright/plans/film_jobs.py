@@ -10,6 +10,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.functions import casts
 from reelwright.operators import clean, profile, reconcile
 from reelwright.plans import films, rules
 from reelwright.session import fresh_location
@@ -266,6 +267,27 @@ def rating_duplicate_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1))
 
 
+def rating_activity_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ratings per calendar year (UTC) and star value: shows when half stars
+    began and how activity grew."""
+    ratings = read_ratings(spark, sf_dir).where(F.col("rating").isNotNull())
+    year = F.year(casts.epoch_to_timestamp_ntz(F.col("rated_at"))).alias("year")
+    return ratings.groupBy(year, "rating").agg(F.count(F.lit(1)).alias("ratings"))
+
+
+def film_rating_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per film id: ratings, distinct raters, mean rating and the first and
+    last rating time. One grouped aggregation; the distinct count is planned
+    by Spark as a pre-aggregation on (film, user), so the hot film's users
+    are de-duplicated per partition before the final count."""
+    ratings = read_ratings(spark, sf_dir).where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+    when = casts.epoch_to_timestamp_ntz(F.col("rated_at"))
+    return ratings.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("ratings"), F.count_distinct("user_id").alias("raters"),
+        F.avg("rating").alias("mean_rating"), F.min(when).alias("first_rated_at"),
+        F.max(when).alias("last_rated_at"))
+
+
 # ---------------------------------------------------------------- loads
 
 def load_films_table(spark: SparkSession, sf_dir: str, films_table: str | None = None) -> DataFrame:
@@ -324,11 +346,10 @@ def film_catalog_etl(spark: SparkSession, sf_dir: str, films_table: str | None =
     return spark.read.parquet(films_target)
 
 
-def reconcile_film_sources_notebook(spark: SparkSession, sf_dir: str,
-                                    films_table: str | None = None) -> DataFrame:
+def analysis_film_table(spark: SparkSession, sf_dir: str, films_table: str | None = None) -> DataFrame:
     """The analysis variant: box-office ranges collapsed, wrong matches by
     date dropped, no rating columns; written as a new films table."""
-    target = films_table or fresh_location(spark, "films-notebook")
+    target = films_table or fresh_location(spark, "films-analysis")
     table = films.reconcile_film_sources(spark, read_wiki(spark, sf_dir), read_catalog(spark, sf_dir),
                                          drop_date_conflicts=True, collapse_box_office_ranges=True)
     sinks.create_table(table, target)
@@ -345,7 +366,7 @@ def reload_film_tables(spark: SparkSession, sf_dir: str, films_table: str, ratin
     return spark.read.parquet(films_table)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # Plain SQL stating what some of the queries above return, over views named
 # after the source tables. Tests run it in DuckDB and compare.
 
@@ -457,6 +478,20 @@ def _schema_row_sql(position: int, c: str) -> str:
 FROM catalog_films"""
 
 
+RATING_ACTIVITY_BY_YEAR_SQL = """
+SELECT CAST(year(TIMESTAMP '1970-01-01 00:00:00' + to_seconds(rated_at)) AS INTEGER) AS year, rating,
+       CAST(count(*) AS BIGINT) AS ratings
+FROM film_ratings WHERE rating IS NOT NULL GROUP BY ALL
+"""
+
+FILM_RATING_STATS_SQL = """
+SELECT movie_id, CAST(count(*) AS BIGINT) AS ratings, CAST(count(DISTINCT user_id) AS BIGINT) AS raters,
+       avg(rating) AS mean_rating,
+       min(TIMESTAMP '1970-01-01 00:00:00' + to_seconds(rated_at)) AS first_rated_at,
+       max(TIMESTAMP '1970-01-01 00:00:00' + to_seconds(rated_at)) AS last_rated_at
+FROM film_ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY movie_id
+"""
+
 CATALOG_REPEATED_IDS_SQL = """
 SELECT id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT imdb_id) AS BIGINT) AS imdb_ids
 FROM catalog_films WHERE adult = 'False' GROUP BY id HAVING count(*) > 1

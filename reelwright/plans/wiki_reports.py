@@ -208,7 +208,7 @@ def wiki_stage_widths(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.max(F.when(F.col("metric") == "keys", F.col("value"))).cast("bigint").alias("keys"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # Plain SQL stating what some of the queries above return, over a view named
 # wiki_films. Tests run it in DuckDB and compare.
 

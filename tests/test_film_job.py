@@ -142,11 +142,11 @@ def test_resume_after_partial_load(spark, scratch):
     assert sorted(tuple(r) for r in again.collect()) == want
 
 
-def test_notebook_variant_collapses_box_office_ranges(spark, scratch):
+def test_analysis_variant_collapses_box_office_ranges(spark, scratch):
     pages = _wiki()
     pages[0] = {**pages[0], "Box office": "$10–12 million"}
     write_wiki(spark, scratch, pages)
     write_catalog(spark, scratch, _catalog())
-    out = film_jobs.reconcile_film_sources_notebook(spark, scratch, f"{scratch}/out/nb")
+    out = film_jobs.analysis_film_table(spark, scratch, f"{scratch}/out/nb")
     rows = {r.kaggle_id: r for r in out.collect()}
     assert set(rows) == {11} and rows[11].revenue == 12000000.0
