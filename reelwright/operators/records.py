@@ -128,10 +128,13 @@ def key_inventory(df: DataFrame, rec: str = "rec") -> DataFrame:
     )
 
 
-def distinct_keys(df: DataFrame, rec: str = "rec") -> list[str]:
-    """The distinct keys of all records (a schema-sized result), sorted."""
-    rows = df.select(F.explode(F.map_keys(F.col(rec))).alias("k")).distinct().collect()
-    return sorted(r["k"] for r in rows)
+def distinct_keys(df: DataFrame, rec: str = "rec", limit: int | None = None) -> list[str]:
+    """The distinct keys of all records (a schema-sized result), sorted; at
+    most ``limit`` + 1 are brought to the driver when a limit is given."""
+    keys = df.select(F.explode(F.map_keys(F.col(rec))).alias("k")).distinct()
+    if limit is not None:
+        keys = keys.limit(limit + 1)
+    return sorted(r["k"] for r in keys.collect())
 
 
 def widen(df: DataFrame, rec: str = "rec", keys: Sequence[str] | None = None,
@@ -139,7 +142,7 @@ def widen(df: DataFrame, rec: str = "rec", keys: Sequence[str] | None = None,
     """One column per key seen, named exactly as the key, holding the value's
     JSON text; NULL where a record lacks the key. The key list is discovered
     with one distributed distinct unless given."""
-    names = list(keys) if keys is not None else distinct_keys(df, rec)
+    names = list(keys) if keys is not None else distinct_keys(df, rec, max_columns)
     if len(names) > max_columns:
         raise ValueError(f"{len(names)} distinct keys exceed the limit of {max_columns} columns")
     r = F.col(rec)
