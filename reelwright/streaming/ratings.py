@@ -59,33 +59,67 @@ def stream_ratings_load(spark: SparkSession, source: str, target: str, checkpoin
 
 def stream_rating_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
                          files_per_batch: int = 16, file_pattern: str | None = None,
-                        available_now: bool = True,
-                         processing_time: str | None = None):
+                         available_now: bool = True, processing_time: str | None = None,
+                         compact_every: int = 16):
     """Keep exact per-(film, star) counts as ratings arrive.
 
     A stateful streaming aggregation holds the running counts in the
     checkpointed state store; no watermark is set, so late rows are counted
     like any other. Each batch's changed counts are written to
-    ``target/batch_id=N`` with an overwrite, which makes a replayed batch
-    idempotent. ``read_rating_counts`` returns the latest count per key.
+    ``target/updates/batch_id=N`` with an overwrite, which makes a replayed
+    batch idempotent. A key's count never decreases, so its current value is
+    the largest written; every ``compact_every`` batches the updates so far
+    are folded into ``target/snapshots/upto=N`` so readers scan one snapshot
+    and the updates after it.
     """
     counts = (ratings_stream(spark, source, files_per_batch, file_pattern)
               .where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
               .groupBy("movie_id", "rating").agg(F.count("user_id").alias("count")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id:09d}")
+        batch.write.mode("overwrite").parquet(f"{target}/updates/batch_id={batch_id:09d}")
+        if (batch_id + 1) % compact_every == 0:
+            compact_counts(batch.sparkSession, target, batch_id + 1)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now, processing_time)
 
 
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[tuple[int, str]]:
+    return sorted((int(n.split("=", 1)[1]), f"{folder}/{n}") for n in list_names(spark, folder)
+                  if n.startswith(prefix) and path_exists(spark, f"{folder}/{n}/_SUCCESS"))
+
+
+def _counts_since(spark: SparkSession, target: str, stop: int | None = None) -> DataFrame | None:
+    """Latest counts from the newest snapshot before ``stop`` and the updates after it."""
+    snaps = [(n, p) for n, p in _numbered(spark, f"{target}/snapshots", "upto=") if stop is None or n <= stop]
+    start = snaps[-1][0] if snaps else 0
+    paths = [p for n, p in _numbered(spark, f"{target}/updates", "batch_id=")
+             if n >= start and (stop is None or n < stop)]
+    if snaps:
+        paths.append(snaps[-1][1])
+    if not paths:
+        return None
+    parts = spark.read.schema("movie_id bigint, rating double, count bigint").parquet(*paths)
+    return parts.groupBy("movie_id", "rating").agg(F.max("count").cast("bigint").alias("count"))
+
+
+def compact_counts(spark: SparkSession, target: str, upto: int) -> None:
+    """Fold the updates of batches before ``upto`` into snapshot ``upto``."""
+    if path_exists(spark, f"{target}/snapshots/upto={upto:09d}/_SUCCESS"):
+        return
+    current = _counts_since(spark, target, upto)
+    if current is not None:
+        current.write.mode("overwrite").parquet(f"{target}/snapshots/upto={upto:09d}")
+
+
 def read_rating_counts(spark: SparkSession, target: str) -> DataFrame:
-    """Current counts: per key, the count written by the latest batch."""
-    updates = spark.read.parquet(target)
-    return (updates.groupBy("movie_id", "rating")
-            .agg(F.max_by("count", "batch_id").cast("bigint").alias("count")))
+    """Current counts: the newest snapshot plus the updates written after it."""
+    current = _counts_since(spark, target)
+    if current is None:
+        raise FileNotFoundError(f"no counts under {target}")
+    return current
 
 
 def _version_path(table: str, version: int) -> str:
