@@ -44,12 +44,6 @@ def deduplicated_records(spark: SparkSession, wiki: DataFrame, keep_body: bool =
     return clean.dedup_first(with_imdb_id(recs), "imdb_id", "ord")
 
 
-def shape_records(recs: DataFrame) -> DataFrame:
-    """Fold alternate titles into ``alt_titles`` and merge synonym keys."""
-    folded = records.fold_keys(recs, rules.ALT_TITLE_KEYS, rules.ALT_TITLES)
-    return records.merge_synonyms(folded, rules.SYNONYMS)
-
-
 FIELD_FLAGS = "_fields"
 
 
