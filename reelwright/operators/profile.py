@@ -13,15 +13,15 @@ from reelwright.functions import casts
 
 
 def null_profile(df: DataFrame, table: str) -> DataFrame:
-    """``(table, column, nulls, non_nulls)`` per column, from one aggregation."""
-    aggs = []
-    for c in df.columns:
-        aggs += [F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{len(aggs)}"),
-                 F.count(F.col(f"`{c}`")).alias(f"n{len(aggs) + 1}")]
-    wide = df.agg(*aggs)
+    """``(table, column, nulls, non_nulls)`` per column, from one aggregation
+    of ``count(*)`` and ``count(column)`` with partial aggregation per task."""
+    cols = df.columns
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"),
+                  *[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(cols)])
     entries = F.array(*[F.struct(F.lit(table).alias("table"), F.lit(c).alias("column"),
-                                 F.col(f"n{2 * i}").alias("nulls"), F.col(f"n{2 * i + 1}").alias("non_nulls"))
-                        for i, c in enumerate(df.columns)])
+                                 (F.col("_rows") - F.col(f"n{i}")).alias("nulls"),
+                                 F.col(f"n{i}").alias("non_nulls"))
+                        for i, c in enumerate(cols)])
     return wide.select(F.inline(entries))
 
 
