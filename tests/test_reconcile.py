@@ -43,3 +43,12 @@ def test_attaching_counts_keeps_every_film(spark, sf_dir):
     assert with_counts.count() == films.count()
     cols = [c for c in with_counts.columns if c.startswith("rating_")]
     assert with_counts.where(" OR ".join(f"`{c}` IS NULL" for c in cols)).count() == 0
+
+
+def test_dropping_conflicts_removes_exactly_the_listed_pairs(spark, sf_dir, scratch):
+    films = film_jobs.reconcile_film_sources(spark, sf_dir).count()
+    conflicts = film_jobs.date_conflict_matches(spark, sf_dir).count()
+    assert film_jobs.drop_date_conflicts(spark, sf_dir).count() == films - conflicts
+    analysis = film_jobs.analysis_film_table(spark, sf_dir, f"{scratch}/analysis")
+    assert analysis.count() == films - conflicts
+    assert "rating_0_5" not in analysis.columns
