@@ -25,7 +25,10 @@ def build_session(master: str | None = None, app_name: str = "reelwright",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
     builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               # Checkpoint files of intermediates no longer referenced are
+               # removed by Spark, so long-lived sessions do not accumulate them.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
