@@ -47,8 +47,9 @@ def deduplicated_records(spark: SparkSession, wiki: DataFrame, keep_body: bool =
 FIELD_FLAGS = "_fields"
 
 
-def _sql_list(keys) -> str:
-    return "array(" + ", ".join(records.sql_string(k) for k in keys) + ")"
+def _sql_in(keys) -> str:
+    """An IN list of string literals; Catalyst turns long ones into a hash set."""
+    return "(" + ", ".join(records.sql_string(k) for k in keys) + ")"
 
 
 def merged_value(field: str, rec: str = "rec") -> F.Column:
@@ -66,7 +67,7 @@ def merged_field_flags(rec: str = "rec") -> F.Column:
     the raw record in one pass without building the merged map."""
     consumed = sorted({k for keys in rules.SYNONYMS.values() for k in keys} | set(rules.SYNONYMS)
                       | set(rules.ALT_TITLE_KEYS))
-    plain = (f"transform(filter(map_entries({rec}), e -> NOT array_contains({_sql_list(consumed)}, e.key)), "
+    plain = (f"transform(filter(map_entries({rec}), e -> NOT e.key IN {_sql_in(consumed)}), "
              f"e -> named_struct('field', e.key, 'filled', NOT is_variant_null(e.value)))")
     canonical = []
     for field, keys in rules.SYNONYMS.items():
@@ -74,7 +75,7 @@ def merged_field_flags(rec: str = "rec") -> F.Column:
                             f"'field', {records.sql_string(field)}, 'filled', "
                             f"NOT is_variant_null(element_at({rec}, {records.sql_string(k)})))" for k in keys)
         canonical.append(f"CASE {branches} END")
-    alt = f"exists(map_keys({rec}), k -> array_contains({_sql_list(rules.ALT_TITLE_KEYS)}, k))"
+    alt = f"exists(map_keys({rec}), k -> k IN {_sql_in(rules.ALT_TITLE_KEYS)})"
     extra = (f"array(named_struct('field', 'imdb_id', 'filled', imdb_id IS NOT NULL), "
              f"named_struct('field', {records.sql_string(rules.ALT_TITLES)}, 'filled', {alt}))")
     return F.expr(f"concat({plain}, filter(array({', '.join(canonical)}), x -> x IS NOT NULL), {extra})")
