@@ -144,3 +144,11 @@ def test_read_json_array_files_in_file_order(spark, scratch):
     assert [json.loads(r.body)["title"] for r in rows] == ["A1", "A2", "é", "B1"]
     recs = scan_records(spark, read_json_array_records(spark, folder))
     assert recs.count() == 4
+
+
+def test_sparse_report_over_record_maps(spark, scratch):
+    pages = [{"a": 1, "b": None}, {"a": None}, {"a": 2, "c": "x"}]
+    recs = _recs(spark, scratch, pages)
+    entries = clean.null_entries(F.col("rec"), {"ord": F.col("ord")})
+    rep = {r.field: (r.rows, r.nulls, r.kept) for r in clean.sparse_report(recs, entries, 0.5).collect()}
+    assert rep == {"a": (3, 1, True), "b": (3, 3, False), "c": (3, 2, False), "ord": (3, 0, True)}
