@@ -152,3 +152,16 @@ def test_sparse_report_over_record_maps(spark, scratch):
     entries = clean.null_entries(F.col("rec"), {"ord": F.col("ord")})
     rep = {r.field: (r.rows, r.nulls, r.kept) for r in clean.sparse_report(recs, entries, 0.5).collect()}
     assert rep == {"a": (3, 1, True), "b": (3, 3, False), "c": (3, 2, False), "ord": (3, 0, True)}
+
+
+def test_truncated_json_array_file_fails(spark, scratch):
+    import os
+
+    from reelwright.sources.records import read_json_array_records
+
+    folder = os.path.join(scratch, "cut")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        f.write('[{"title": "A1"}, {"title": "A')   # made up, cut off mid-record
+    with pytest.raises(Exception):
+        read_json_array_records(spark, folder).collect()
