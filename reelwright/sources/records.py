@@ -87,3 +87,30 @@ def read_json_array_records(spark: SparkSession, path: str) -> DataFrame:
         index = F.broadcast(index)
     return (items.join(index, "file_key")
             .select((F.col("file_no") * F.lit(1 << 32) + F.col("pos")).alias("ord"), "body"))
+
+
+def read_json_lines_records(spark: SparkSession, path: str) -> DataFrame:
+    """Scraped pages from JSON Lines files (one object per line), splittable
+    so large files are read in parallel.
+
+    Returns ``(ord, body)`` with ``ord`` a DECIMAL(38,0) that orders pages as
+    they appear across the files in path order, built without a shuffle:
+    file rank x 10^25 + start offset of the split x 10^10 + the row's position
+    in its task (a task reads each split's lines in order). Blank lines are
+    skipped.
+    """
+    raw = spark.read.text(path)
+    files = sorted({urlparse(p).path for p in raw.inputFiles()})
+    index = spark.createDataFrame([(i, p) for i, p in enumerate(files)], "file_no bigint, file_key string")
+    if len(files) <= MAX_BROADCAST_FILES:
+        index = F.broadcast(index)
+    rows = raw.select(F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")).alias("file_key"),
+                      F.col("_metadata.file_block_start").alias("block"),
+                      F.monotonically_increasing_id().alias("row_id"), F.col("value").alias("body"))
+    # The low 33 bits of the generated id count rows within the task.
+    position = F.col("row_id").bitwiseAND(F.lit((1 << 33) - 1))
+    dec = "decimal(38,0)"
+    ord_key = (F.col("file_no").cast(dec) * F.expr("CAST('1e25' AS DECIMAL(38,0))")
+               + F.col("block").cast(dec) * F.lit(10 ** 10).cast(dec) + position.cast(dec))
+    return (rows.where(F.trim(F.col("body")) != "").join(index, "file_key")
+            .select(ord_key.cast(dec).alias("ord"), "body"))

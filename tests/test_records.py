@@ -165,3 +165,28 @@ def test_truncated_json_array_file_fails(spark, scratch):
         f.write('[{"title": "A1"}, {"title": "A')   # made up, cut off mid-record
     with pytest.raises(Exception):
         read_json_array_records(spark, folder).collect()
+
+
+def test_read_json_lines_in_file_order_across_splits(spark, scratch):
+    import json
+    import os
+
+    from reelwright.sources.records import read_json_lines_records
+
+    folder = os.path.join(scratch, "lines")
+    os.makedirs(folder)
+    titles = {"a.jsonl": [f"A{i:03d}" for i in range(300)], "b.jsonl": [f"B{i:03d}" for i in range(50)]}
+    for name, ts in titles.items():
+        with open(os.path.join(folder, name), "w") as f:
+            for t in ts:
+                f.write(json.dumps({"title": t}) + "\n")
+            f.write("\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")   # several splits per file
+    try:
+        df = read_json_lines_records(spark, folder)
+        rows = df.orderBy("ord").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [json.loads(r.body)["title"] for r in rows] == titles["a.jsonl"] + titles["b.jsonl"]
+    assert len({r.ord for r in rows}) == len(rows)
