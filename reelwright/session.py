@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here assumes. Time zone UTC keeps date and timestamp
 # rendering stable; duplicate JSON keys resolve last-wins like a JSON parser
@@ -25,10 +24,7 @@ def build_session(master: str | None = None, app_name: str = "reelwright",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
     builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               # Checkpoint files of intermediates no longer referenced are
-               # removed by Spark, so long-lived sessions do not accumulate them.
-               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
@@ -49,17 +45,14 @@ def apply_job_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors can reach, taken from ``spark.checkpoint.dir``.
 
-    On a cluster this names shared storage. Only when the session leaves it
-    unset (a local test session) is a fresh local folder created and set.
+    Intermediates written there survive the loss of executors, so it must be
+    shared storage; there is no fallback to a folder of one machine.
     """
-    sc = spark.sparkContext
-    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not current:
-        current = tempfile.mkdtemp(prefix="reelwright-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(current)
-    return current.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors "
+                         "share before starting the session; intermediates are written there")
+    return folder.rstrip("/")
 
 
 def fresh_location(spark: SparkSession, kind: str) -> str:
@@ -67,19 +60,13 @@ def fresh_location(spark: SparkSession, kind: str) -> str:
     return f"{shared_dir(spark)}/{kind}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from there.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder as Parquet and read it back.
 
-    Used where one intermediate result feeds both a driver-side decision and
-    the final job: it is computed once, survives the loss of the executors
-    that made it, and the lineage behind it is cut.
+    Used where one intermediate feeds several jobs: it is computed once,
+    survives the loss of the executors that made it, cuts the lineage behind
+    it, and later reads take only the columns they need.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    # Without a cached copy, writing the checkpoint would compute the last
-    # stage a second time; the cache only lives until the files are written.
-    df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    path = fresh_location(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
