@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwright.llm.rows import with_row_key
+from reelwright.llm.rows import let, with_row_key
 from reelwright.session import materialize
 
 WINDOW = 10
@@ -30,11 +30,6 @@ def words_of(lowered: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(lowered, F.lit("")), SEPARATORS), "")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def runs(array: Column, length: int, join: Callable[[Column, Column], Column]) -> Column:
     """``join`` over each run of ``length`` neighbouring elements; none if there are fewer.
 

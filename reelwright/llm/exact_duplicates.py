@@ -44,9 +44,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.substring(F.encode(text, "UTF-8"), 1, FIRST_BYTES).alias("part")))
 
     def split(groups: DataFrame, size: int, *by: str) -> tuple[DataFrame, DataFrame]:
-        """Groups that have ended, as their members, and members of groups to split further."""
+        """Groups that have ended, as their members, and members of groups to split further.
+
+        The groups are stored before the join: Spark can then split a join
+        partition that one very large group fills.
+        """
         found = groups.groupBy(*by, "part").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n"))
-        members = groups.join(found.where("n > 1"), [*by, "part"])
+        members = groups.join(materialize(found.where("n > 1")), [*by, "part"])
         ended = F.length("part") < size
         return members.where(ended).select("key", "first", "n"), members.where(~ended)
 

@@ -15,8 +15,9 @@ def components(edges: DataFrame) -> DataFrame:
     different nodes touches are left out. Every round links each node's larger
     neighbours, then its smaller ones, to the smallest node beside it, until
     only stars are left; the number of rounds grows with the logarithm of the
-    longest path. Minima are formed before the shuffle, so a node with very
-    many neighbours is no burden to one task.
+    longest path. Minima are formed before the shuffle and stored before they
+    are joined, so that Spark can split the rows of a node with very many
+    neighbours among tasks.
     """
     edges = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .distinct())
@@ -24,9 +25,10 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("low"))
+        lowest = materialize(lowest)
         larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        larger = larger.distinct()
-        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
+        larger = materialize(larger.distinct())
+        lowest = materialize(larger.groupBy("a").agg(F.min("b").alias("low")))
         smaller = larger.join(lowest, "a").select(F.explode(F.array(
             F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         edges = materialize(smaller.select("e.*").where("a <> b").distinct())

@@ -16,6 +16,10 @@ from reelwright.llm.exact_duplicates import exact_duplicates
 from reelwright.llm.language import identify_language, language_samples
 from reelwright.llm.near_duplicates import near_duplicates
 from reelwright.llm.packing import pack_documents
+from reelwright.llm.personal_data import KINDS, personal_data
+from reelwright.llm.quality import score_quality
+from reelwright.llm.rows import with_row_key
+from reelwright.llm.url_filter import Rule, judge_urls
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -55,3 +59,44 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of equal documents of every document."""
     return exact_duplicates(read(spark, sf_dir, "documents")).drop("row_key")
+
+
+# Addresses that are always or never taken: verdict, host with its subdomains, beginning of the path.
+URL_RULES = [
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the address of every page may be taken."""
+    return judge_urls(read(spark, sf_dir, "pages"), URL_RULES)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from three quarters of the labels."""
+    held_out = lot("doc_id", 4) == 2
+    scored = score_quality(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and places of personal data in every document.
+
+    The counts and ``base_sha256`` cover the strict patterns, ``spans`` also
+    what the model adds.
+    """
+    docs, key = with_row_key(read(spark, sf_dir, "documents"))
+    found = personal_data(docs, key).withColumn("name", F.concat_ws(":", "kind", "start", "end")) \
+        .withColumn("place", F.struct("start", F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")), "name"))
+    counts = [F.count_if(F.col("strict") & (F.col("kind") == k)).alias(f"n_{k}") for k in KINDS]
+    by_doc = found.groupBy(F.col("key").alias(key)).agg(
+        *counts, F.sort_array(F.collect_list(F.when(F.col("strict"), F.col("place")))).alias("base"),
+        F.sort_array(F.collect_list("place")).alias("all"))
+    return docs.select(key, "doc_id").join(by_doc, key, "left").select(
+        "doc_id", *(F.coalesce(f"n_{k}", F.lit(0).cast("long")).alias(f"n_{k}") for k in KINDS),
+        F.sha2(F.coalesce(F.array_join("base.name", ","), F.lit("")), 256).alias("base_sha256"),
+        F.coalesce(F.array_join("all.name", ","), F.lit("")).alias("spans"))

@@ -1,8 +1,10 @@
-"""Row identity shared by the operators that join decisions back to documents."""
+"""What several operators share: row identity for joining decisions back to documents, and a binding for expressions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.session import materialize
@@ -40,3 +42,8 @@ def keep_rows(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     the documents only if the keys are too many to send to every task.
     """
     return docs.join(materialize(dropped.select(key)), key, "left_anti").drop(key)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
