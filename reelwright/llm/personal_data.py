@@ -50,7 +50,7 @@ def passes(kind: Column, match: Column) -> Column:
     count = F.length(digits)
     return (F.when(kind == "email", match.rlike(r"^[^@\s(\[]+@[^@\s(\[]+$"))
             .when(kind == "ip", match.rlike(rf"^{PART}(?:\.{PART}){{3}}$"))
-            .when(kind == "card", match.rlike(r"^[0-9\x20-]+$") & count.between(14, 19) & F.luhn_check(digits))
+            .when(kind == "card", match.rlike(r"^[0-9\x20-]+$") & count.between(14, 19) & F.call_function("luhn_check", digits))
             .when(kind == "phone", match.startswith("+") & count.between(10, 15)).otherwise(False))
 
 
@@ -66,13 +66,11 @@ def spans(rows: DataFrame, patterns: dict[str, str]) -> DataFrame:
         found = F.when(F.col("text").rlike(NEEDED[kind]), F.regexp_extract_all("text", F.lit(patterns[kind]), 0))
         between = F.transform(F.split("text", patterns[kind], -1), lambda p: F.struct(
             F.length(p).alias("gap"), F.right(p, F.lit(12)).alias("before"), F.left(p, F.lit(2)).alias("after")))
-        rows = let(found, lambda m: F.when(F.size(m) > 0, F.arrays_zip(between.alias("b"), m.alias("match"))))
-        return F.transform(rows, lambda r, i: F.struct(
-            F.lit(kind).alias("kind"), i.alias("i"), r[between_name].alias("b"), r[match_name].alias("match")))
+        return let(found, lambda m: F.when(F.size(m) > 0, F.zip_with(between, m, lambda b, match: F.struct(
+            F.lit(kind).alias("kind"), b.alias("b"), match.alias("match")))))
 
-    between_name, match_name = "0", "1"
     every = F.flatten(F.array_compact(F.array(*map(of, patterns))))
-    parts = rows.select("key", F.explode(every).alias("s")).select("key", "s.kind", "s.i", "s.b.*", "s.match")
+    parts = rows.select("key", F.posexplode(every).alias("i", "s")).select("key", "i", "s.kind", "s.b.*", "s.match")
     order = Window.partitionBy("key", "kind").orderBy("i")
     length = F.coalesce(F.length("match"), F.lit(0))
     passed = F.sum(F.col("gap") + length).over(order.rowsBetween(Window.unboundedPreceding, 0))
