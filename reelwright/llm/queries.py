@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelwright.llm.contamination import contamination
 from reelwright.llm.exact_duplicates import exact_duplicates
 from reelwright.llm.language import identify_language, language_samples
+from reelwright.llm.language_model import score_texts
 from reelwright.llm.near_duplicates import near_duplicates
 from reelwright.llm.packing import pack_documents
 from reelwright.llm.personal_data import KINDS, personal_data
@@ -100,3 +101,11 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", *(F.coalesce(f"n_{k}", F.lit(0).cast("long")).alias(f"n_{k}") for k in KINDS),
         F.sha2(F.coalesce(F.array_join("base.name", ","), F.lit("")), 256).alias("base_sha256"),
         F.coalesce(F.array_join("all.name", ","), F.lit("")).alias("spans"))
+
+
+def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability of every document under a model of four fifths of them."""
+    docs, key = with_row_key(read(spark, sf_dir, "documents"))
+    held_out = lot("doc_id", 5) == 1
+    scored = score_texts(docs, key, ~held_out).withColumnRenamed("key", key)
+    return docs.select(key, "doc_id", held_out.alias("held_out")).join(scored, key).drop(key)

@@ -41,11 +41,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where the words of each text start (one more entry than texts)."""
+def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, where each word starts and ends, and each text's first word (one more entry than texts)."""
     data, offsets = text_bytes(texts)
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return data, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64)
     inside = ~SPACE[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
@@ -53,7 +53,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     filled = np.flatnonzero(np.diff(offsets))
     first[offsets[filled]] = inside[offsets[filled]]
     last[offsets[filled + 1] - 1] = inside[offsets[filled + 1] - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    starts = np.flatnonzero(first)
+    return data, starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
+
+
+def hashes_at(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words at these places, in pieces whose sums stay in the processor's cache."""
     hashes = np.empty(len(starts), np.uint64)
     up = down = np.zeros(0, np.uint64)
     a = 0
@@ -67,4 +72,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         s, e = starts[a:b] - starts[a], ends[a:b] - starts[a]
         hashes[a:b] = (sums[e] - sums[s]) * down[s]
         a = b
-    return mix(hashes), np.searchsorted(starts, offsets)
+    return mix(hashes)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where the words of each text start (one more entry than texts)."""
+    data, starts, ends, texts_at = word_places(texts)
+    return hashes_at(data, starts, ends), texts_at
