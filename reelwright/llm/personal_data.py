@@ -108,7 +108,8 @@ def likely(proposals: DataFrame) -> DataFrame | None:
     threshold, good, n = None, 0, 0
     for r in seen:
         good, n = good + r["good"], n + r["n"]
-        if good >= PRECISION * n:
+        # Two more failures than were seen must be bearable, so a few proposals prove nothing.
+        if good >= PRECISION * (n + 2):
             threshold = r["chance"]
     if threshold is None:
         return None
