@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 def _try_cast(c: Column, type_name: str) -> Column:
     return c.try_cast(type_name)
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
+DECIMAL_TEXT = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+ISO_DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def is_integer_text(c: Column) -> Column:
-    return c.rlike(INTEGER_TEXT)
+    """Digits with an optional minus, within the range of a BIGINT."""
+    return c.rlike(INTEGER_TEXT) & _try_cast(c, "bigint").isNotNull()
 
 
 def is_decimal_text(c: Column) -> Column:

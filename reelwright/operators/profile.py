@@ -173,8 +173,3 @@ def narrowest_types(df: DataFrame) -> DataFrame:
         entries.append(F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column"),
                                 t.alias("type"), F.col(f"nn{i}").alias("non_nulls")))
     return wide.select(F.inline(F.array(*entries)))
-
-
-def pattern_counts(df: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
-    """One aggregation counting rows where each named predicate holds."""
-    return df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(n) for n, p in flags.items()])

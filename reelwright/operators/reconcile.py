@@ -46,15 +46,9 @@ def rating_column_name(value: float, prefix: str = "rating_") -> str:
     return prefix + text.replace(".", "_").replace("-", "m")
 
 
-def distinct_values(df: DataFrame, column: str, max_values: int = 1000) -> list:
-    """Sorted distinct non-NULL values of a column (one distributed distinct).
-
-    The result names output columns, so it is bounded by ``max_values``; more
-    distinct values mean the column is not a categorical and the job fails.
-    """
-    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values")
+def distinct_values(df: DataFrame, column: str) -> list:
+    """Sorted distinct non-NULL values of a column whose values name output columns."""
+    rows = df.select(column).where(F.col(column).isNotNull()).distinct().collect()
     return sorted(r[0] for r in rows)
 
 

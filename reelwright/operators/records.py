@@ -128,25 +128,35 @@ def key_inventory(df: DataFrame, rec: str = "rec") -> DataFrame:
     )
 
 
-def distinct_keys(df: DataFrame, rec: str = "rec", limit: int | None = None) -> list[str]:
-    """The distinct keys of all records (a schema-sized result), sorted; at
-    most ``limit`` + 1 are brought to the driver when a limit is given."""
+def distinct_keys(df: DataFrame, rec: str = "rec") -> list[str]:
+    """The distinct keys of all records (a schema-sized result), sorted."""
     keys = df.select(F.explode(F.map_keys(F.col(rec))).alias("k")).distinct()
-    if limit is not None:
-        keys = keys.limit(limit + 1)
     return sorted(r["k"] for r in keys.collect())
 
 
+def column_names(keys: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """A column name per key: the key itself, or with a number from 2 on where
+    an earlier name differs from it only by case, as in ``title (2)``."""
+    seen, names = {t.lower() for t in taken}, []
+    for key in keys:
+        name, n = key, 2
+        while name.lower() in seen:
+            name, n = f"{key} ({n})", n + 1
+        seen.add(name.lower())
+        names.append(name)
+    return names
+
+
 def widen(df: DataFrame, rec: str = "rec", keys: Sequence[str] | None = None,
-          keep: Sequence[str] = ("ord",), max_columns: int = 10_000) -> DataFrame:
-    """One column per key seen, named exactly as the key, holding the value's
-    JSON text; NULL where a record lacks the key. The key list is discovered
-    with one distributed distinct unless given."""
-    names = list(keys) if keys is not None else distinct_keys(df, rec, max_columns)
-    if len(names) > max_columns:
-        raise ValueError(f"{len(names)} distinct keys exceed the limit of {max_columns} columns")
+          keep: Sequence[str] = ("ord",)) -> DataFrame:
+    """One column per key seen, holding the value's JSON text; NULL where a
+    record lacks the key. Columns are named by ``column_names``, in the sorted
+    order of the keys. The key list is discovered with one distributed
+    distinct unless given."""
+    found = list(keys) if keys is not None else distinct_keys(df, rec)
     r = F.col(rec)
-    return df.select(*keep, *[json_text(F.element_at(r, F.lit(k))).alias(k) for k in names])
+    return df.select(*keep, *[json_text(F.element_at(r, F.lit(k))).alias(name)
+                              for k, name in zip(found, column_names(found, keep))])
 
 
 def key_value_records(df: DataFrame, key: str, rec: str = "rec") -> DataFrame:

@@ -324,6 +324,8 @@ def run_film_catalog_etl(spark: SparkSession, sf_dir: str, films_table: str, rat
     Fails, naming the field, if a needed wiki field is pruned as sparse; fails
     at the films table if it exists. The two writes are separate commits.
     """
+    if isinstance(films_table, str) and sinks.path_exists(spark, films_table):
+        raise FileExistsError(f"films table {films_table} exists")
     start = time.time()
     wiki, cat, ratings = read_wiki(spark, sf_dir), read_catalog(spark, sf_dir), read_ratings(spark, sf_dir)
     film_table = films.films_with_rating_counts(films.reconcile_film_sources(spark, wiki, cat), ratings)

@@ -149,23 +149,25 @@ def clean_pages(spark: SparkSession, wiki: DataFrame, collapse_box_office_ranges
 
 
 def clean_wiki_films(spark: SparkSession, wiki: DataFrame, check_sparse: bool = True,
-                     collapse_box_office_ranges: bool = False) -> DataFrame:
+                     collapse_box_office_ranges: bool = False, links_needed: bool = False) -> DataFrame:
     """Scraped pages to the cleaned wiki table, one row per kept imdb id.
 
     Fails, naming the field, when a field the table is built from is null in
-    at least nine tenths of the deduplicated pages.
+    at least nine tenths of the deduplicated pages. With ``links_needed`` the
+    page and film links, which the film table also takes, are checked too.
     """
     if not check_sparse:
         return clean_pages(spark, wiki, collapse_box_office_ranges).drop(FIELD_FLAGS)
-    return checked_pages(spark, wiki, collapse_box_office_ranges).drop(FIELD_FLAGS)
+    return checked_pages(spark, wiki, collapse_box_office_ranges, links_needed).drop(FIELD_FLAGS)
 
 
-def checked_pages(spark: SparkSession, wiki: DataFrame, collapse_box_office_ranges: bool = False) -> DataFrame:
+def checked_pages(spark: SparkSession, wiki: DataFrame, collapse_box_office_ranges: bool = False,
+                  links_needed: bool = False) -> DataFrame:
     """Deduplicated, parsed pages with their field flags, after the sparse
     check. The check and the table read the same pages, so they are
-    computed once into the shared checkpoint folder."""
+    computed once and stored."""
     pages = materialize(clean_pages(spark, wiki, collapse_box_office_ranges))
-    clean.require_kept(wiki_sparse_report(pages), rules.NEEDED_FIELDS)
+    clean.require_kept(wiki_sparse_report(pages), rules.NEEDED_FIELDS + (rules.NEEDED_LINKS if links_needed else []))
     return pages
 
 
@@ -286,7 +288,7 @@ def resolve_films(matches: DataFrame, drop_date_conflicts: bool = False) -> Data
 def reconcile_film_sources(spark: SparkSession, wiki: DataFrame, catalog: DataFrame,
                            drop_date_conflicts: bool = False,
                            collapse_box_office_ranges: bool = False) -> DataFrame:
-    wiki_clean = clean_wiki_films(spark, wiki, collapse_box_office_ranges=collapse_box_office_ranges)
+    wiki_clean = clean_wiki_films(spark, wiki, collapse_box_office_ranges=collapse_box_office_ranges, links_needed=True)
     matches = wiki_catalog_matches(wiki_clean, clean_catalog_films(catalog))
     return resolve_films(matches, drop_date_conflicts)
 

@@ -49,8 +49,13 @@ ARRAY_FIELDS = [
 BOX_OFFICE, BUDGET, RELEASE_DATE, RUNNING_TIME = "Box office", "Budget", "Release date", "Running time"
 TEXT_FIELDS = [BOX_OFFICE, BUDGET, RELEASE_DATE, RUNNING_TIME]
 
-# Fields the cleaned table is built from; pruning one of them as sparse is an error.
-NEEDED_FIELDS = ["url", "imdb_link", "title"] + [f for f, _ in ARRAY_FIELDS] + TEXT_FIELDS
+# Merged fields the cleaned table is built from, and what the film table takes
+# beside them; pruning one of them as sparse is an error.
+NEEDED_FIELDS = [f for f, _ in ARRAY_FIELDS] + TEXT_FIELDS
+NEEDED_LINKS = ["url", "imdb_link"]
+
+# Star values that films have rating columns for.
+STAR_VALUES = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
 
 # Share of null values at or above which a wiki field is dropped as sparse.
 SPARSE_THRESHOLD = 0.9

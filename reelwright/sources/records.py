@@ -18,9 +18,6 @@ from reelwright.session import apply_job_conf
 
 REC = "rec"
 
-# Largest file index broadcast to the parsed pages (about 100 bytes a file).
-MAX_BROADCAST_FILES = 200_000
-
 
 def parse_record(body: Column, ord_col: Column) -> Column:
     """JSON object text to ``MAP<STRING, VARIANT>``; fails naming the record's
@@ -33,23 +30,10 @@ def parse_record(body: Column, ord_col: Column) -> Column:
                                F.lit(" is not a JSON object"))).cast("map<string,variant>"))
 
 
-def spread(spark: SparkSession, pages: DataFrame) -> DataFrame:
-    """Spread pages over all cores before the CPU-heavy parse when they come
-    from fewer files than the cluster has cores. Large inputs arrive as many
-    files, already read in parallel, and are left as they are, so no shuffle
-    is added there."""
-    cores = spark.sparkContext.defaultParallelism
-    files = pages.inputFiles()
-    if files and len(files) < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def scan_records(spark: SparkSession, pages: DataFrame, ord_col: str = "ord",
                  body_col: str = "body", keep_body: bool = False) -> DataFrame:
     """Pages ``(ord, body)`` to records ``(ord, rec)``; ``body`` kept on request."""
     apply_job_conf(spark)
-    pages = spread(spark, pages)
     cols = [F.col(ord_col).alias("ord"), parse_record(F.col(body_col), F.col(ord_col)).alias(REC)]
     if keep_body:
         cols.append(F.col(body_col).alias("body"))
@@ -81,10 +65,6 @@ def read_json_array_records(spark: SparkSession, path: str) -> DataFrame:
     items = raw.select(F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")).alias("file_key"),
                        F.posexplode(F.from_json("value", "array<string>", {"mode": "FAILFAST"}))
                        .alias("pos", "body"))
-    # One index row per input file, a list the driver already holds: it is
-    # broadcast while it stays small, joined by a shuffle beyond that.
-    if len(files) <= MAX_BROADCAST_FILES:
-        index = F.broadcast(index)
     return (items.join(index, "file_key")
             .select((F.col("file_no") * F.lit(1 << 32) + F.col("pos")).alias("ord"), "body"))
 
@@ -102,8 +82,6 @@ def read_json_lines_records(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.text(path)
     files = sorted({urlparse(p).path for p in raw.inputFiles()})
     index = spark.createDataFrame([(i, p) for i, p in enumerate(files)], "file_no bigint, file_key string")
-    if len(files) <= MAX_BROADCAST_FILES:
-        index = F.broadcast(index)
     rows = raw.select(F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")).alias("file_key"),
                       F.col("_metadata.file_block_start").alias("block"),
                       F.monotonically_increasing_id().alias("row_id"), F.col("value").alias("body"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import time
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +38,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_text_file(spark: SparkSession, path: str, content: str) -> None:
-    """Write a small marker file through the cluster file system."""
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_fs(spark, path)
-    out = fs.create(hpath, True)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def write_text_file(spark: SparkSession, path: str, content: str) -> None:
+    """Write a small marker file through the cluster file system.
+
+    It appears under its name only when complete: a stop while writing leaves
+    no half file behind.
+    """
+    folder, name = path.rsplit("/", 1)
+    fs, part = _hadoop_fs(spark, f"{folder}/.{name}.part")
+    out = fs.create(part, True)
     try:
         out.write(bytearray(content.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(part, _hadoop_fs(spark, path)[1]):
+        raise OSError(f"cannot write {path}")
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
@@ -117,7 +130,7 @@ def reload_table(df: DataFrame, target) -> int:
 
     The new rows are conformed to the existing definition (same names, order
     and types) and written with an overwrite; a table that does not exist,
-    or rows lacking one of its columns, is an error.
+    or rows lacking one of its columns or bringing others, is an error.
     """
     spark = df.sparkSession
     if isinstance(target, JdbcTarget):
@@ -134,6 +147,9 @@ def reload_table(df: DataFrame, target) -> int:
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError("rows lack table columns: " + ", ".join(missing))
+    extra = [c for c in df.columns if c not in schema.names]
+    if extra:
+        raise ValueError("the table lacks columns of the rows: " + ", ".join(extra))
     conformed = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
     # Overwriting a folder that the plan also reads would delete its input
     # first, so the rows must come from elsewhere.
@@ -152,7 +168,8 @@ def resumable_load(spark: SparkSession, source_path: str, target: str,
     as often as the source does. ``max_pieces`` bounds the work done by one
     run (the rest is left for the next run).
     """
-    files = sorted(spark.read.parquet(source_path).inputFiles())
+    # Spark lists files as URIs, in which spaces and other characters are encoded.
+    files = sorted(unquote(f) for f in spark.read.parquet(source_path).inputFiles())
     per_piece = max(1, -(-len(files) // max(1, pieces)))
     pieces = [files[i:i + per_piece] for i in range(0, len(files), per_piece)]
     plan_path = f"{target}/_pieces.json"
@@ -162,7 +179,7 @@ def resumable_load(spark: SparkSession, source_path: str, target: str,
             raise ValueError(f"source files changed since the load into {target} began")
     else:
         write_text_file(spark, plan_path, json.dumps(pieces))
-    done = set(list_names(spark, f"{target}/_done"))
+    done = set(finished_pieces(spark, target))
     loaded = 0
     for i, piece in enumerate(pieces):
         name = f"piece={i:06d}"
@@ -173,13 +190,17 @@ def resumable_load(spark: SparkSession, source_path: str, target: str,
         spark.read.parquet(*piece).write.mode("overwrite").parquet(f"{target}/data/{name}")
         write_text_file(spark, f"{target}/_done/{name}", "done")
         loaded += 1
-    remaining = len(pieces) - len(set(list_names(spark, f"{target}/_done")))
+    remaining = len(pieces) - len(finished_pieces(spark, target))
     return {"pieces": len(pieces), "loaded_now": loaded, "remaining": remaining}
 
 
+def finished_pieces(spark: SparkSession, target: str) -> list[str]:
+    return [n for n in list_names(spark, f"{target}/_done") if n.startswith("piece=")]
+
+
 def read_resumable(spark: SparkSession, target: str) -> DataFrame:
     """The finished pieces of a resumable load (pieces without a marker are ignored)."""
-    done = list_names(spark, f"{target}/_done")
+    done = finished_pieces(spark, target)
     if not done:
         raise FileNotFoundError(f"no finished pieces under {target}")
     return spark.read.parquet(*[f"{target}/data/{name}" for name in done]).drop("piece")

@@ -6,12 +6,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwright.plans import films
+from reelwright.plans import films, rules
 from reelwright.session import fresh_location
-from reelwright.sources.tables import RATINGS, read_catalog, read_ratings, read_wiki
+from reelwright.sources.sinks import is_folder
+from reelwright.sources.tables import RATINGS, read_catalog, read_wiki
 from reelwright.streaming import ratings as st
 
-RATINGS_FILES = f"{RATINGS}.parquet"
+
+def ratings_files(spark: SparkSession, sf_dir: str) -> tuple[str, str | None]:
+    """The folder to watch for ratings, and the file name to look for in it.
+
+    A table of several files is a folder of its own, in which every file
+    counts. A single file cannot be watched, so its parent is.
+    """
+    name = f"{RATINGS}.parquet"
+    return (f"{sf_dir}/{name}", None) if is_folder(spark, f"{sf_dir}/{name}") else (sf_dir, name)
 
 
 def stream_ratings_load(spark: SparkSession, sf_dir: str, table: str | None = None,
@@ -19,7 +28,8 @@ def stream_ratings_load(spark: SparkSession, sf_dir: str, table: str | None = No
     """Load arriving ratings into a table exactly once; return the table."""
     table = table or fresh_location(spark, "ratings-stream")
     checkpoint = checkpoint or f"{table}-checkpoint"
-    st.stream_ratings_load(spark, sf_dir, table, checkpoint, file_pattern=RATINGS_FILES,
+    source, pattern = ratings_files(spark, sf_dir)
+    st.stream_ratings_load(spark, source, table, checkpoint, file_pattern=pattern,
                            available_now=available_now)
     return spark.read.parquet(table)
 
@@ -29,7 +39,8 @@ def stream_rating_counts(spark: SparkSession, sf_dir: str, table: str | None = N
     """Per-film, per-star counts kept current as ratings arrive."""
     table = table or fresh_location(spark, "rating-counts-stream")
     checkpoint = checkpoint or f"{table}-checkpoint"
-    st.stream_rating_counts(spark, sf_dir, table, checkpoint, file_pattern=RATINGS_FILES,
+    source, pattern = ratings_files(spark, sf_dir)
+    st.stream_rating_counts(spark, source, table, checkpoint, file_pattern=pattern,
                             available_now=available_now)
     return st.read_rating_counts(spark, table)
 
@@ -39,9 +50,10 @@ def stream_films_rating_refresh(spark: SparkSession, sf_dir: str, table: str | N
     """The films table with its rating columns updated as ratings arrive."""
     table = table or fresh_location(spark, "films-stream")
     checkpoint = checkpoint or f"{table}-checkpoint"
-    values = films.rating_values(read_ratings(spark, sf_dir))
-    film_table = films.reconcile_film_sources(spark, read_wiki(spark, sf_dir), read_catalog(spark, sf_dir))
-    st.init_films_table(film_table, table, values)
-    st.stream_films_rating_refresh(spark, sf_dir, table, checkpoint, values, file_pattern=RATINGS_FILES,
+    source, pattern = ratings_files(spark, sf_dir)
+    if not st.films_table_exists(spark, table):
+        film_table = films.reconcile_film_sources(spark, read_wiki(spark, sf_dir), read_catalog(spark, sf_dir))
+        st.init_films_table(film_table, table, rules.STAR_VALUES)
+    st.stream_films_rating_refresh(spark, source, table, checkpoint, rules.STAR_VALUES, file_pattern=pattern,
                                    available_now=available_now)
     return st.read_films_table(spark, table)

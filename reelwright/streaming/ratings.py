@@ -137,12 +137,11 @@ def current_version(spark: SparkSession, table: str) -> int:
 
 def _deltas(spark: SparkSession, table: str, start: int, stop: int | None = None) -> DataFrame | None:
     """Summed per-film increments of batches ``start <= batch_id < stop``."""
-    names = [n for n in list_names(spark, f"{table}/deltas") if n.startswith("batch_id=")]
-    ids = [int(n.split("=", 1)[1]) for n in names]
-    wanted = [n for n, i in zip(names, ids) if i >= start and (stop is None or i < stop)]
+    wanted = [path for i, path in _numbered(spark, f"{table}/deltas", "batch_id=")
+              if i >= start and (stop is None or i < stop)]
     if not wanted:
         return None
-    parts = spark.read.option("basePath", f"{table}/deltas").parquet(*[f"{table}/deltas/{n}" for n in wanted])
+    parts = spark.read.option("basePath", f"{table}/deltas").parquet(*wanted)
     counts = [c for c in parts.columns if c not in ("__item", "batch_id")]
     return parts.groupBy("__item").agg(*[F.sum(F.col(f"`{c}`")).alias(c) for c in counts])
 
@@ -175,10 +174,14 @@ def compact(spark: SparkSession, table: str, upto: int) -> None:
     _apply(films, _deltas(spark, table, base, upto)).write.mode("overwrite").parquet(_version_path(table, upto))
 
 
+def films_table_exists(spark: SparkSession, table: str) -> bool:
+    return path_exists(spark, f"{_version_path(table, 0)}/_SUCCESS")
+
+
 def init_films_table(films: DataFrame, table: str, rating_values: Sequence[float]) -> None:
     """Version 0 of the films table: every film with all rating counts 0."""
     spark = films.sparkSession
-    if path_exists(spark, f"{_version_path(table, 0)}/_SUCCESS"):
+    if films_table_exists(spark, table):
         return
     base = films.select(*films.columns, *[F.lit(0).cast("bigint").alias(rating_column_name(v))
                                           for v in rating_values])
@@ -198,12 +201,16 @@ def stream_films_rating_refresh(spark: SparkSession, source: str, table: str, ch
     folded into a new base version of the films table. ``read_films_table``
     adds the outstanding increments to the newest base, so rows are never
     added or removed and only the rating columns change. The work per batch
-    follows the batch, not the size of the films table.
+    follows the batch, not the size of the films table. A rating other than
+    ``rating_values`` fails the batch instead of being dropped.
     """
     values = list(rating_values)
+    star = F.col("rating")
+    checked = F.when(star.isNull() | star.isin(values), star).otherwise(
+        F.raise_error(F.concat(F.lit("no rating column for "), star.cast("string"))).cast("double"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = rating_pivot(batch, values, fill_zero=True).withColumnRenamed("movie_id", "__item")
+        counts = rating_pivot(batch.withColumn("rating", checked), values, fill_zero=True).withColumnRenamed("movie_id", "__item")
         counts.write.mode("overwrite").parquet(f"{table}/deltas/batch_id={batch_id:09d}")
         if (batch_id + 1) % compact_every == 0:
             compact(batch.sparkSession, table, batch_id + 1)

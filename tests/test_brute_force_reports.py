@@ -4,6 +4,7 @@ restatements of what they count."""
 import json
 import math
 import os
+from collections import Counter
 import re
 
 import pyarrow.parquet as pq
@@ -175,13 +176,19 @@ def test_stage_row_counts(spark, data_root):
     assert {r.stage: r.rows for r in film_jobs.stage_row_counts(spark, path).collect()} == want
 
 
-def test_widen_wiki_records(spark, data_root):
+def test_widen_wiki_records(spark, data_root, scratch):
     path = os.path.join(data_root, "sf0.01")
     recs = _records(path)
     keys = sorted({k for _, rec in recs for k in rec})
     df = wiki_reports.widen_wiki_records(spark, path)
-    assert df.columns == ["ord"] + keys
-    got = {r[0]: tuple(r[1:]) for r in df.collect()}
+    # Keys that differ only by case get a number, in sorted order.
+    seen, names = Counter(), []
+    for k in keys:
+        seen[k.lower()] += 1
+        names.append(k if seen[k.lower()] == 1 else f"{k} ({seen[k.lower()]})")
+    assert df.columns == ["ord"] + names and max(seen.values()) > 1
+    df.write.parquet(f"{scratch}/wide")
+    got = {r[0]: tuple(r[1:]) for r in spark.read.parquet(f"{scratch}/wide").collect()}
     want = {o: tuple(_compact(rec[k]) if k in rec else None for k in keys) for o, rec in recs}
     assert got == want
 

@@ -1,10 +1,13 @@
 """The film job end to end on a hand-built set of sources (all made up)."""
 
 import datetime as dt
+import os
 
 import pytest
 
+from reelwright.functions import casts
 from reelwright.plans import film_jobs, rules
+from reelwright.sources import sinks
 from tests.helpers import write_catalog, write_ratings, write_wiki
 
 EVERY_FIELD = {"Country": "X", "Distributor": "D", "Producer(s)": "P", "Starring": ["S1", "S2"],
@@ -150,3 +153,32 @@ def test_analysis_variant_collapses_box_office_ranges(spark, scratch):
     out = film_jobs.analysis_film_table(spark, scratch, f"{scratch}/out/nb")
     rows = {r.kaggle_id: r for r in out.collect()}
     assert set(rows) == {11} and rows[11].revenue == 12000000.0
+
+
+def test_resume_survives_a_half_written_plan_and_spaces_in_the_path(spark, scratch):
+    rows = [(i, i % 5, 4.0, i) for i in range(40)]
+    folder = f"{scratch}/with space"
+    write_ratings(spark, folder, rows, files=3)
+    target = f"{scratch}/out/resumable"
+    # What a stop while writing the plan leaves: a part file under another name.
+    os.makedirs(target)
+    with open(f"{target}/._pieces.json.part", "w") as file:
+        file.write("[[")
+    film_jobs.resume_ratings_load(spark, folder, target, pieces=3, max_pieces=1)
+    done = film_jobs.resume_ratings_load(spark, folder, target, pieces=3)
+    assert sorted(tuple(r) for r in done.collect()) == rows
+
+
+def test_reload_refuses_columns_that_the_table_lacks(spark, scratch):
+    old = spark.createDataFrame([(1, 2)], "a int, b int")
+    old.write.parquet(f"{scratch}/t")
+    assert sinks.reload_table(spark.createDataFrame([(3, 4), (5, 6)], "a int, b int"), f"{scratch}/t") == 2
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/t").collect())) == [(3, 4), (5, 6)]
+    with pytest.raises(ValueError, match="c"):
+        sinks.reload_table(spark.createDataFrame([(1, 2, 3)], "a int, b int, c int"), f"{scratch}/t")
+
+
+def test_integer_text_is_strict(spark):
+    rows = spark.createDataFrame([("12",), ("-3",), ("12\n",), ("9" * 20,), ("1.0",)], "t string")
+    got = [r[0] for r in rows.select(casts.is_integer_text(rows["t"])).collect()]
+    assert got == [True, True, False, False, False]
