@@ -1,8 +1,8 @@
 """Conversations in reply trees, formatted as training text.
 
 Messages answer one another and so form trees. Joining the messages with
-their answers again and again enumerates the paths from the first message to
-each last one; the best paths of a tree become one conversation each.
+those they answer again and again follows every path from a last message to
+the first; the best paths of a tree become one conversation each.
 """
 
 from __future__ import annotations
@@ -34,28 +34,40 @@ def many_lines(role: Column) -> Column:
     return F.array_join(F.transform(parts, lambda p: F.replace(p, F.lit("\\n"), F.lit("\n"))), "\\")
 
 
-def reply_paths(messages: DataFrame) -> DataFrame:
-    """Every path from a first message to one that nobody answers.
+def reply_paths(messages: DataFrame, branches: int) -> DataFrame:
+    """The best ``branches`` paths of each tree from a first message to one that nobody answers.
 
-    ``messages`` has ``tree``, ``message``, ``parent`` and ``score``. Returns
-    ``tree``, ``path`` (the messages in order) and ``score``, their mean.
+    ``messages`` has ``tree``, ``message``, ``parent`` and ``score``. Returns a row
+    for each message of a path: ``tree``, ``branch``, ``at`` (from 1) and
+    ``message``. Every join of the messages with themselves doubles how far up
+    each one sees, so long conversations take few rounds.
     """
     nodes = materialize(messages.select("tree", "message", "parent", F.coalesce("score", F.lit(0.0)).alias("score")))
     known = nodes.select(F.col("tree").alias("t"), F.col("message").alias("m")).distinct()
+    # Per message: the one so many steps above (``up``), and number and score of those before it.
+    last = materialize(nodes.join(known, F.expr("tree <=> t and parent = m"), "left").select(
+        "tree", "message", F.col("m").alias("up"), F.lit(1).alias("depth"), F.col("score").alias("total")))
+    steps, most = [last], nodes.count()
+    while 2 ** len(steps) <= 2 * most and not last.where("up is not null").isEmpty():
+        above = last.select(F.col("tree").alias("t"), F.col("message").alias("m"), F.col("up").alias("next"),
+                            F.col("depth").alias("more"), F.col("total").alias("rest"))
+        last = materialize(last.join(above, F.expr("tree <=> t and up = m"), "left").select(
+            "tree", "message", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total")))
+        steps.append(last)
+    whole = last.where("up is null")
     answered = nodes.select(F.col("tree").alias("t"), F.col("parent").alias("m")).where("m is not null").distinct()
-    roots = nodes.join(known, F.expr("tree <=> t and parent = m"), "left_anti")
-    front = materialize(roots.select("tree", F.array("message").alias("path"), F.col("message").alias("last"), "score"))
-    found = []
-    answers = nodes.select(F.col("tree").alias("t"), F.col("message").alias("next"), "parent", F.col("score").alias("own"))
-    while not front.isEmpty():
-        found.append(front.join(answered, F.expr("tree <=> t and last = m"), "left_anti"))
-        front = materialize(front.join(answers, F.expr("tree <=> t and last = parent")).select(
-            "tree", F.concat("path", F.array("next")).alias("path"), F.col("next").alias("last"),
-            (F.col("score") + F.col("own")).alias("score")))
-    paths = found[0] if found else front
-    for more in found[1:]:
-        paths = paths.unionByName(more)
-    return paths.select("tree", "path", "last", (F.col("score") / F.size("path")).alias("score"))
+    best = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("depth")), "message")
+    reached = whole.join(answered, F.expr("tree <=> t and message = m"), "left_anti") \
+        .withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches) \
+        .select("tree", "branch", "message")
+    # Back from the longest steps to the shortest, each message above is reached once.
+    for step in reversed(steps):
+        above = step.where("up is not null").select(F.col("tree").alias("t"), F.col("message").alias("m"), "up")
+        reached = materialize(reached.join(above, F.expr("tree <=> t and message = m"), "left").select(
+            "tree", "branch", F.explode(F.array_compact(F.array("message", "up"))).alias("message")))
+    depths = whole.select(F.col("tree").alias("t"), F.col("message").alias("m"), F.col("depth").alias("at"))
+    return reached.join(depths, F.expr("tree <=> t and message = m")).select("tree", "branch", "at", "message")
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -71,9 +83,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     missing begins a tree of its own kind; messages that answer each other in
     a circle have no beginning and are left out. Null trees are one tree.
     """
-    best = Window.partitionBy("tree").orderBy(F.desc("score"), "last")
-    chosen = (reply_paths(messages).withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches)
-              .select(F.col("tree").alias("t"), "branch", F.posexplode("path").alias("at", "m")))
+    chosen = reply_paths(messages, branches).select(F.col("tree").alias("t"), "branch", "at", F.col("message").alias("m"))
     turns = chosen.join(messages, F.expr("tree <=> t and message = m")).select(
         "tree", "branch", "at", F.coalesce("role", F.lit("")).alias("role"),
         escaped(F.coalesce("text", F.lit(""))).alias("text"))
