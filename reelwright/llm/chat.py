@@ -51,9 +51,11 @@ def reply_paths(messages: DataFrame, branches: int) -> DataFrame:
     while 2 ** len(steps) <= 2 * most and not last.where("up is not null").isEmpty():
         above = last.select(F.col("tree").alias("t"), F.col("message").alias("m"), F.col("up").alias("next"),
                             F.col("depth").alias("more"), F.col("total").alias("rest"))
-        last = materialize(last.join(above, F.expr("tree <=> t and up = m"), "left").select(
-            "tree", "message", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total")))
+        # Messages that already see the first one are left as they are.
+        further = last.where("up is not null").join(above, F.expr("tree <=> t and up = m")).select(
+            "tree", "message", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("rest")).alias("total"))
+        last = materialize(last.where("up is null").unionByName(further))
         steps.append(last)
     whole = last.where("up is null")
     answered = nodes.select(F.col("tree").alias("t"), F.col("parent").alias("m")).where("m is not null").distinct()
@@ -61,11 +63,12 @@ def reply_paths(messages: DataFrame, branches: int) -> DataFrame:
     reached = whole.join(answered, F.expr("tree <=> t and message = m"), "left_anti") \
         .withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches) \
         .select("tree", "branch", "message")
+    reached = materialize(reached)
     # Back from the longest steps to the shortest, each message above is reached once.
     for step in reversed(steps):
         above = step.where("up is not null").select(F.col("tree").alias("t"), F.col("message").alias("m"), "up")
-        reached = materialize(reached.join(above, F.expr("tree <=> t and message = m"), "left").select(
-            "tree", "branch", F.explode(F.array_compact(F.array("message", "up"))).alias("message")))
+        more = reached.join(above, F.expr("tree <=> t and message = m")).select("tree", "branch", F.col("up").alias("message"))
+        reached = materialize(reached.unionByName(more))
     depths = whole.select(F.col("tree").alias("t"), F.col("message").alias("m"), F.col("depth").alias("at"))
     return reached.join(depths, F.expr("tree <=> t and message = m")).select("tree", "branch", "at", "message")
 
