@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from reelwright.functions import casts
+from reelwright.operators.ordered import with_rank
 
 
 def null_profile(df: DataFrame, table: str) -> DataFrame:
@@ -30,16 +30,15 @@ def ranked_counts(df: DataFrame, column: str, order_key: Column | None = None,
     """Frequency of each value (NULL a value of its own), ranked by count
     descending, ties by ``order_key`` ascending with NULL last.
 
-    The grouping is distributed; the ranking window runs on the grouped
-    result, which holds one row per distinct value.
+    Both the grouping and the ranking are spread over all tasks, so a column
+    may have any number of distinct values.
     """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
     key = order_key if order_key is not None else F.col(column)
     order = [F.desc("count"), key.asc_nulls_last()]
     if tie_break:
         order.append(F.col(column).asc_nulls_last())
-    w = Window.orderBy(*order)
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    return with_rank(counts, *order)
 
 
 def flag_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

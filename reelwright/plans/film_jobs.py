@@ -7,16 +7,18 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions import casts
 from reelwright.operators import clean, profile, reconcile
+from reelwright.operators.ordered import with_highest_before
 from reelwright.plans import films, rules
-from reelwright.session import fresh_location
+from reelwright.session import fresh_location, materialize
 from reelwright.sources import sinks
-from reelwright.sources.records import scan_records
-from reelwright.sources.tables import CATALOG_COLUMNS, RATINGS, read_catalog, read_ratings, read_wiki, table_path
+from reelwright.sources.records import read_json_array_records, scan_records
+from reelwright.sources.tables import (CATALOG_COLUMNS, RATINGS, read_catalog, read_catalog_csv, read_ratings,
+                                       read_ratings_csv, read_table, read_wiki, table_path)
 
 log = logging.getLogger(__name__)
 
@@ -288,6 +290,52 @@ def film_rating_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.max(when).alias("last_rated_at"))
 
 
+# One entry of a genre list; a name with an apostrophe stands in double quotes.
+GENRE = r"""\{'id': [0-9]+, 'name': ('[^']*'|"[^"]*")\}"""
+
+
+def genre_ratings_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per genre and calendar year (UTC): films rated, ratings and their mean.
+
+    A film has the genres of all its catalogue rows flagged not adult. Ratings
+    are summed per film and year before they meet the genres, so a film with
+    very many ratings is one row by then.
+    """
+    catalog = films.catalog_not_adult(read_catalog(spark, sf_dir))
+    listed = F.when(F.col("genres").rlike(rf"\A\[{GENRE}(, {GENRE})*\]\z"), F.regexp_extract_all("genres", F.lit(GENRE), 1))
+    genres = catalog.where(casts.is_integer_text(F.col("id"))).select(
+        F.col("id").try_cast("bigint").alias("movie_id"), F.explode(listed).alias("name")) \
+        .select("movie_id", F.expr("substring(name, 2, length(name) - 2)").alias("genre")).distinct()
+    ratings = read_ratings(spark, sf_dir).where("user_id is not null and rating is not null")
+    year = F.year(casts.epoch_to_timestamp_ntz(F.col("rated_at"))).alias("year")
+    by_film = ratings.groupBy("movie_id", year).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    return by_film.join(genres, "movie_id").groupBy("genre", "year").agg(
+        F.count(F.lit(1)).alias("films"), F.sum("n").alias("ratings"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
+
+
+def late_rating_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day of arrival (UTC): how many ratings arrive late, and how late.
+
+    A rating is late when an earlier arrival was given after it. A stream that
+    waits ``max_late_seconds`` loses none of the day's ratings, one that waits
+    ``p99_late_seconds`` at most one in a hundred.
+    """
+    arrivals = read_table(spark, sf_dir, "rating_arrivals").select("arrived_at", "arrival_seq", "rated_at")
+    rows = with_highest_before(arrivals, "rated_at", "newest", F.col("arrived_at"), F.col("arrival_seq"))
+    by_delay = rows.select(
+        casts.epoch_to_timestamp_ntz(F.col("arrived_at")).cast("date").alias("arrival_day"),
+        F.greatest(F.coalesce(F.col("newest") - F.col("rated_at"), F.lit(0)), F.lit(0)).alias("delay")) \
+        .groupBy("arrival_day", "delay").agg(F.count(F.lit(1)).alias("n"))
+    day = Window.partitionBy("arrival_day")
+    up_to = F.sum("n").over(day.orderBy("delay").rowsBetween(Window.unboundedPreceding, 0))
+    enough = 100 * up_to >= 99 * F.sum("n").over(day)
+    return by_delay.withColumn("enough", enough).groupBy("arrival_day").agg(
+        F.sum("n").alias("arrivals"), F.sum(F.when(F.col("delay") > 0, F.col("n")).otherwise(0)).alias("late"),
+        F.max("delay").alias("max_late_seconds"), F.min(F.when(F.col("enough"), F.col("delay"))).alias("p99_late_seconds")) \
+        .select("arrival_day", "arrivals", "late", (F.col("late") / F.col("arrivals")).alias("late_share"),
+                "max_late_seconds", "p99_late_seconds")
+
+
 # ---------------------------------------------------------------- loads
 
 def load_films_table(spark: SparkSession, sf_dir: str, films_table: str | None = None) -> DataFrame:
@@ -317,7 +365,8 @@ def resume_ratings_load(spark: SparkSession, sf_dir: str, ratings_table: str | N
     return sinks.read_resumable(spark, target)
 
 
-def run_film_catalog_etl(spark: SparkSession, sf_dir: str, films_table: str, ratings_table: str) -> dict:
+def load_film_tables(spark: SparkSession, wiki: DataFrame, catalog: DataFrame, ratings: DataFrame,
+                     films_table: str, ratings_table: str) -> dict:
     """The whole job: build films with rating counts, create the films table,
     append the raw ratings, and report rows written and seconds taken.
 
@@ -327,8 +376,7 @@ def run_film_catalog_etl(spark: SparkSession, sf_dir: str, films_table: str, rat
     if isinstance(films_table, str) and sinks.path_exists(spark, films_table):
         raise FileExistsError(f"films table {films_table} exists")
     start = time.time()
-    wiki, cat, ratings = read_wiki(spark, sf_dir), read_catalog(spark, sf_dir), read_ratings(spark, sf_dir)
-    film_table = films.films_with_rating_counts(films.reconcile_film_sources(spark, wiki, cat), ratings)
+    film_table = films.films_with_rating_counts(films.reconcile_film_sources(spark, wiki, catalog), ratings)
     film_rows = sinks.create_table(film_table, films_table)
     film_seconds = time.time() - start
     audit = sinks.append_with_audit(ratings, ratings_table)
@@ -339,6 +387,24 @@ def run_film_catalog_etl(spark: SparkSession, sf_dir: str, films_table: str, rat
     return report
 
 
+def run_film_catalog_etl(spark: SparkSession, sf_dir: str, films_table: str, ratings_table: str) -> dict:
+    """``load_film_tables`` over a folder of Parquet tables."""
+    return load_film_tables(spark, read_wiki(spark, sf_dir), read_catalog(spark, sf_dir), read_ratings(spark, sf_dir),
+                            films_table, ratings_table)
+
+
+def load_film_files(spark: SparkSession, pages_json: str, catalog_csv: str, ratings_csv: str,
+                    films_table: str, ratings_table: str) -> dict:
+    """``load_film_tables`` over the original files: the scraped pages as a
+    JSON array, and the catalogue and the ratings as CSV with a header.
+
+    The pages and the ratings feed several steps, so each file is parsed once.
+    """
+    return load_film_tables(spark, materialize(read_json_array_records(spark, pages_json)),
+                            read_catalog_csv(spark, catalog_csv), materialize(read_ratings_csv(spark, ratings_csv)),
+                            films_table, ratings_table)
+
+
 def film_catalog_etl(spark: SparkSession, sf_dir: str, films_table: str | None = None,
                      ratings_table: str | None = None) -> DataFrame:
     """Run the whole job and return the films table as loaded."""

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from reelwright.functions import text
 from reelwright.functions.variants import flatten_text, is_present_value, json_text, kind
-from reelwright.operators import profile, records
+from reelwright.operators import clean, profile, records
 from reelwright.plans import films, rules
+from reelwright.session import materialize
 from reelwright.sources.records import fields_as_text, scan_records
-from reelwright.sources.tables import read_wiki
+from reelwright.sources.tables import read_catalog, read_wiki
 
 
 def _records(spark: SparkSession, sf_dir: str, keep_body: bool = False) -> DataFrame:
@@ -70,13 +71,16 @@ def sparse_column_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def text_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """``(ord, field, value)`` for the money, date and duration fields of the
-    deduplicated, merged pages, where the value is present and not null."""
-    merged = records.merge_synonyms(films.deduplicated_records(spark, read_wiki(spark, sf_dir)),
-                                    rules.SYNONYMS)
-    cells = F.array(*[F.struct(F.lit(f).alias("field"), F.element_at(F.col("rec"), F.lit(f)).alias("value"))
+    deduplicated, merged pages, where the value is present and not null.
+
+    The merged values are taken before repeated pages are dropped, so the
+    shuffle carries four values of each page instead of its whole record.
+    """
+    cells = F.array(*[F.struct(F.lit(f).alias("field"), films.merged_value(f).alias("value"))
                       for f in rules.TEXT_FIELDS])
-    return (merged.select("ord", F.inline(cells)).filter(is_present_value(F.col("value")))
-            .withColumn("kind", kind(F.col("value"))))
+    pages = films.with_imdb_id(films.feature_films(_records(spark, sf_dir))).select("ord", "imdb_id", cells.alias("cells"))
+    return (clean.dedup_first(pages, "imdb_id", "ord").select("ord", F.inline("cells"))
+            .filter(is_present_value(F.col("value"))).withColumn("kind", kind(F.col("value"))))
 
 
 def flatten_list_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -175,37 +179,57 @@ def wiki_records_slice(spark: SparkSession, sf_dir: str, start: int = 3600, stop
     return profile.positional_slice(read_wiki(spark, sf_dir).select("ord", "body"), "ord", start, stop)
 
 
-def _width(recs: DataFrame, stage: str, keys: F.Column) -> DataFrame:
-    n = recs.agg(F.lit(stage).alias("stage"), F.lit("records").alias("metric"),
-                 F.count(F.lit(1)).alias("value"))
-    k = recs.select(F.explode(keys).alias("k")).agg(
-        F.lit(stage).alias("stage"), F.lit("keys").alias("metric"), F.count_distinct("k").alias("value"))
-    return n.unionByName(k)
-
-
 def wiki_stage_widths(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Records and distinct keys at each cleaning stage of the pages."""
-    recs = _records(spark, sf_dir)
-    with_dl = records.filter_by_keys(recs, any_of=rules.DIRECTOR_KEYS, all_of=rules.REQUIRED_KEYS)
-    feature = films.feature_films(recs)
-    pages = films.clean_pages(spark, read_wiki(spark, sf_dir))
-    # Keys of the merged pages: every merged key and imdb_id, and alt_titles
-    # where a page has alternate titles.
-    page_keys = F.transform(F.filter(F.col(films.FIELD_FLAGS), lambda e: (e["field"] != rules.ALT_TITLES)
-                                     | e["filled"]), lambda e: e["field"])
-    report = films.wiki_sparse_report(pages)
-    pruned = pages.agg(F.lit("pruned").alias("stage"), F.lit("records").alias("metric"),
-                        F.count(F.lit(1)).alias("value")).unionByName(
-        report.agg(F.lit("pruned").alias("stage"), F.lit("keys").alias("metric"),
-                   F.count_if("kept").alias("value")))
-    parts = (_width(recs, "raw", F.map_keys("rec"))
-             .unionByName(_width(with_dl, "with_director_and_link", F.map_keys("rec")))
-             .unionByName(_width(feature, "feature_films", F.map_keys("rec")))
-             .unionByName(_width(pages, "deduplicated", page_keys))
-             .unionByName(pruned))
-    return parts.groupBy("stage").agg(
-        F.max(F.when(F.col("metric") == "records", F.col("value"))).cast("bigint").alias("records"),
-        F.max(F.when(F.col("metric") == "keys", F.col("value"))).cast("bigint").alias("keys"))
+    """Records and distinct keys at each cleaning stage of the pages.
+
+    Each page is parsed once, into its keys and the stages it reaches.
+    """
+    rec = F.col("rec")
+    linked = records.key_presence_filter(rec, any_of=rules.DIRECTOR_KEYS, all_of=rules.REQUIRED_KEYS)
+    feature = records.key_presence_filter(rec, any_of=rules.DIRECTOR_KEYS, all_of=rules.REQUIRED_KEYS,
+                                          none_of=rules.EXCLUDED_KEYS)
+    parsed = materialize(films.with_imdb_id(_records(spark, sf_dir)).select(
+        "ord", "imdb_id", F.map_keys(rec).alias("keys"), films.merged_field_flags().alias("fields"),
+        F.lit(True).alias("raw"), linked.alias("with_director_and_link"), feature.alias("feature_films")))
+    stages = ["raw", "with_director_and_link", "feature_films"]
+    by_key = parsed.select(F.explode("keys").alias("key"), *stages).groupBy("key").agg(
+        *[F.max(s).alias(s) for s in stages])
+
+    def by_stage(counted: DataFrame, name: str) -> DataFrame:
+        return counted.agg(*[F.count_if(s).alias(s) for s in stages]).select(
+            F.inline(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias(name)) for s in stages])))
+
+    pages = clean.dedup_first(parsed.where("feature_films").select("ord", "imdb_id", "fields"), "imdb_id", "ord")
+    # Alternate titles are a key only where a page has some.
+    held = F.filter("fields", lambda e: (e["field"] != rules.ALT_TITLES) | e["filled"])
+    merged = pages.agg(F.count(F.lit(1)).alias("records")).crossJoin(
+        pages.select(F.explode(held).alias("e")).agg(F.count_distinct("e.field").alias("keys"))).crossJoin(
+        clean.sparse_report(pages, F.col("fields"), rules.SPARSE_THRESHOLD).agg(F.count_if("kept").alias("kept")))
+    last = merged.select(F.inline(F.array(
+        F.struct(F.lit("deduplicated").alias("stage"), "records", "keys"),
+        F.struct(F.lit("pruned").alias("stage"), "records", F.col("kept").alias("keys")))))
+    return by_stage(parsed, "records").join(by_stage(by_key, "keys"), "stage").unionByName(last)
+
+
+def scraped_page_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every page, whether it reached the film table or which rule dropped it.
+
+    ``outcome`` is the first rule that applies; ``film_rows`` is how many rows
+    of the film table the page gives, one per catalogue row with its id.
+    """
+    rec = F.col("rec")
+    dropped = (F.when(~records.key_presence_filter(rec, any_of=rules.DIRECTOR_KEYS), "no director")
+               .when(~records.key_presence_filter(rec, all_of=rules.REQUIRED_KEYS), "no link")
+               .when(~records.key_presence_filter(rec, none_of=rules.EXCLUDED_KEYS), "episodes")
+               .when(F.col("imdb_id").isNull(), "no id"))
+    pages = materialize(films.with_imdb_id(_records(spark, sf_dir)).select("ord", "imdb_id", dropped.alias("dropped")))
+    firsts = pages.where("dropped is null").groupBy("imdb_id").agg(F.min("ord").alias("first"))
+    listed = films.catalog_not_adult(read_catalog(spark, sf_dir)).groupBy("imdb_id").agg(F.count(F.lit(1)).alias("rows"))
+    outcome = F.coalesce("dropped", F.when(F.col("ord") > F.col("first"), "repeated page"),
+                         F.when(F.col("rows").isNull(), "not in catalogue"), F.lit("in film table"))
+    return pages.join(firsts.join(listed, "imdb_id", "left"), "imdb_id", "left").select(
+        "ord", "imdb_id", outcome.alias("outcome"),
+        F.when(outcome == "in film table", F.col("rows")).otherwise(0).alias("film_rows"))
 
 
 # ---------------------------------------------------------------- expected-result SQL

@@ -10,6 +10,7 @@ in its original form.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WIKI = "wiki_films"
@@ -54,26 +55,29 @@ def read_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, RATINGS)
 
 
-def read_catalog_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+# Cells that mean a missing value in the CSV files.
+NULL_TEXTS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+              "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null"]
+
+
+def read_csv_texts(spark: SparkSession, path: str, columns: list[str], multi_line: bool) -> DataFrame:
+    """A CSV file with a header as text columns; ``NULL_TEXTS``, quoted or not, are NULL."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    rows = (spark.read.schema(schema).option("header", True).option("multiLine", multi_line)
+            .option("escape", '"').option("mode", "FAILFAST").csv(path))
+    return rows.select(*[F.when(~F.col(c).isin(NULL_TEXTS), F.col(c)).alias(c) for c in columns])
+
+
+def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """The catalogue CSV with a header, every column as text.
 
     Quoted fields may span lines and use doubled quotes, so the reader runs in
-    multi-line mode; an empty cell is NULL.
+    multi-line mode, where one task reads each file.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in CATALOG_COLUMNS])
-    reader = (spark.read.schema(schema).option("header", True).option("multiLine", True)
-              .option("escape", '"').option("mode", "FAILFAST"))
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    return reader.csv(path)
+    return read_csv_texts(spark, path, CATALOG_COLUMNS, multi_line=True)
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The ratings CSV (userId, movieId, rating, timestamp), splittable."""
-    schema = T.StructType([
-        T.StructField("user_id", T.LongType()),
-        T.StructField("movie_id", T.LongType()),
-        T.StructField("rating", T.DoubleType()),
-        T.StructField("rated_at", T.LongType()),
-    ])
-    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    """The ratings CSV (userId, movieId, rating, timestamp), splittable; fails on text that is no number."""
+    rows = read_csv_texts(spark, path, RATINGS_SCHEMA.names, multi_line=False)
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RATINGS_SCHEMA])
