@@ -1,15 +1,17 @@
-"""Probability of texts under a Katz backoff model of words and their spelling.
-
-The model knows sequences of letters of growing length: single letters, pairs
-and so on up to ``ORDER``, and whole words as the longest. Each level gives
-its counts, discounted by Good-Turing, to what it has seen, and leaves the rest
-to the next shorter one, with weights that make all chances add up to one. A
-word that was never seen is thus judged by how it is spelled.
-
-Words live in a table partitioned by their hash. Every text asks for its own
-words in one join, and nothing of that table is sent to all tasks. Only the
-letter table is; it has ``SYMBOLS`` to the power of ``ORDER`` entries, however
-large the corpus.
+"""Probability of texts under a Katz backoff model of word pairs, words and spelling.
+
+A word is judged by the word before it, if the two were seen together, or else
+by itself, or else by its letters, from sequences of ``ORDER`` down to single
+ones. Each level gives its counts, discounted by Good-Turing, to what it has
+seen, and leaves the rest to the next shorter one, with weights that make all
+chances add up to one.
+
+The ``HISTORIES`` most frequent words, and the beginning of a text, count as a
+word before; after rarer words the model backs off at once. Words live in a
+table partitioned by their hash, each with its pairs. Every text asks for its
+own words in one join, and nothing of that table is sent to all tasks. Only
+what has a fixed size is: the weight of each history, and the letter table with
+``SYMBOLS`` to the power of ``ORDER`` entries.
 """
 
 from __future__ import annotations
@@ -22,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.words import hashes_at, word_hashes, word_places
+from reelwright.llm.words import BASE, hashes_at, word_hashes, word_places
 from reelwright.session import materialize
 
 # Letters are bytes. The most frequent get a symbol of their own, the others
 # share the last one; symbol 0 stands before and after each word.
 ORDER, SYMBOLS = 4, 48
+# Words that the next word is judged by.
+HISTORIES = 1024
 # Counts up to this are discounted.
 RARE = 5
 # The end of a text is a word of its own that no text can hold.
@@ -102,21 +106,54 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return found.groupBy("hash", "word").agg(F.sum("count").alias("count"))
 
 
-def document_words(docs: DataFrame) -> DataFrame:
-    """The different words of every row: ``key``, ``hash`` and ``n``, how often the row has the word."""
+def tokens_of(texts: pa.Array, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all tokens in order, for each the number of the history before it, and where the tokens of each text start.
+
+    ``histories`` is sorted; its words are numbered from 1, and 0 stands for
+    all others. The end of a text is also what comes before the next one's
+    first word.
+    """
+    words, at = word_hashes(texts)
+    end = np.array([END_HASH]).view(np.uint64)
+    tokens = np.insert(words, at[1:], end).view(np.int64)
+    before = np.r_[END_HASH, tokens[:-1]]
+    place = np.minimum(np.searchsorted(histories, before), len(histories) - 1)
+    return tokens, np.where(histories[place] == before, place + 1, 0), at + np.arange(len(at))
+
+
+def distinct(tokens: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each different pair of token and history once, and how often it occurs."""
+    _, first, n = np.unique(tokens.view(np.uint64) + after.astype(np.uint64) * BASE, return_index=True, return_counts=True)
+    return tokens[first], after[first], n
+
+
+def pair_counts(docs: DataFrame, histories: np.ndarray) -> DataFrame:
+    """How often each word (``hash``) follows each history (``after``) in the rows that are learnt from."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            tokens, after, _ = tokens_of(batch["text"], histories)
+            columns = distinct(tokens[after > 0], after[after > 0])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64()))],
+                                             ["hash", "after", "count"])
+
+    found = docs.where("learn").select("text").mapInArrow(count, "hash long, after int, count long")
+    return found.groupBy("hash", "after").agg(F.sum("count").alias("count"))
+
+
+def document_tokens(docs: DataFrame, histories: np.ndarray) -> DataFrame:
+    """The different tokens of every row: ``key``, ``hash``, the history before (``after``) and ``n``, how often they occur."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            hashes, at = word_hashes(batch["text"])
-            found = [np.unique(hashes[a:b], return_counts=True) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-            sizes = [len(h) + 1 for h, _ in found]
-            end = np.array([END_HASH])
+            tokens, after, at = tokens_of(batch["text"], histories)
+            found = [distinct(tokens[a:b], after[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+            hashes, before, n = (np.concatenate(c) for c in zip(*found))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch["key"].to_numpy(), sizes)),
-                 pa.array(np.concatenate([x for h, _ in found for x in (h.view(np.int64), end)])),
-                 pa.array(np.concatenate([x for _, n in found for x in (n, [1])]).astype(np.int32))], ["key", "hash", "n"])
+                [pa.array(np.repeat(batch["key"].to_numpy(), [len(f[0]) for f in found])), pa.array(hashes),
+                 pa.array(before, pa.int32()), pa.array(n, pa.int32())], ["key", "hash", "after", "n"])
 
-    return docs.select("key", "text").mapInArrow(count, "key long, hash long, n int")
+    return docs.select("key", "text").mapInArrow(count, "key long, hash long, after int, n int")
 
 
 def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,6 +212,37 @@ def spelled(words: DataFrame, symbol: np.ndarray, table: np.ndarray) -> DataFram
     return words.select("hash", "word", "count").mapInArrow(spell, "hash long, count long, spelling double")
 
 
+def discounted(count: Column, sizes: DataFrame) -> tuple[Column, float]:
+    """``count`` less its discount, and how much all discounts take; ``sizes`` holds what is counted."""
+    of = {r["count"]: r["n"] for r in sizes.where(F.col("count") <= RARE + 1).groupBy("count").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    factors = discounts(of)
+    factor = F.element_at(F.lit(np.array([*factors[1:], 1.0])), F.least(count, F.lit(RARE + 1)).cast("int"))
+    return factor * count, sum((1 - factors[r]) * r * of.get(r, 0) for r in range(1, RARE + 1))
+
+
+def with_pairs(words: DataFrame, pairs: DataFrame, unseen: float) -> tuple[DataFrame, Column]:
+    """The words with ``pairs``, the logarithm of their chance after each history that they were seen after.
+
+    Also returns what a word's own chance is multiplied with after a history
+    (column ``after``) that it was not seen after, as a logarithm.
+    ``unseen`` is the chance of a word that was never seen.
+    """
+    kept, _ = discounted(F.col("count"), pairs)
+    pairs = pairs.withColumn("kept", kept)
+    seen = pairs.join(words.select("hash", "value"), "hash").groupBy("after").agg(
+        F.sum("count").alias("total"), F.sum("kept").alias("kept"), F.sum(F.pow(F.lit(10.0), "value")).alias("covered"))
+    weight, rest = np.ones(HISTORIES + 1), np.zeros(HISTORIES + 1)
+    for r in seen.collect():
+        # A history whose counts were not discounted gives up the weight of one more count.
+        left = r["total"] - r["kept"] if r["total"] - r["kept"] > 1e-6 else 1.0
+        weight[r["after"]] = r["kept"] + left
+        rest[r["after"]] = math.log10(left / weight[r["after"]] / max(1 - r["covered"], unseen))
+    chance = F.log10(F.col("kept") / F.element_at(F.lit(weight), F.col("after") + 1))
+    by_word = pairs.groupBy("hash").agg(F.map_from_entries(F.collect_list(F.struct("after", chance))).alias("pairs"))
+    return words.join(by_word, "hash", "left"), F.element_at(F.lit(rest), F.col("after") + 1)
+
+
 def score_texts(docs: DataFrame, key: str, learn: Column, text_col: str = "text") -> DataFrame:
     """The probability of every whole text, as a logarithm to base 10.
 
@@ -185,7 +253,7 @@ def score_texts(docs: DataFrame, key: str, learn: Column, text_col: str = "text"
     ``base_score`` (with half a count added to every word, the simplest model),
     ``score``, and ``spelled_score``. The first two take all unknown words as
     one and the same; the last also asks which unknown word it is, by its
-    letters. Null and empty texts are one end. If nothing is learnt, all words
+    letters. Both know the word before. Null and empty texts are one end. If nothing is learnt, all words
     are unknown and all bytes equally likely.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
@@ -194,23 +262,23 @@ def score_texts(docs: DataFrame, key: str, learn: Column, text_col: str = "text"
     known = words.where("count > 0")
     total, types, mass = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)),
                                    F.coalesce(F.sum(F.pow(F.lit(10.0), "spelling")), F.lit(0.0))).first()
-    sizes = {r["count"]: r["n"] for r in known.where(F.col("count") <= RARE + 1).groupBy("count").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    factors = discounts(sizes)
-    left = sum((1 - factors[r]) * r * sizes.get(r, 0) for r in range(1, RARE + 1))
+    count = F.col("count")
+    kept, left = discounted(count, known)
     # Without discounts, unseen words get the weight of one more count.
     weight = total + (left == 0)
-    unseen = math.log10((left or 1) / weight)
+    unseen = (left or 1) / weight
     which = math.log10(max(1e-12, 1 - mass))
-    count = F.col("count")
-    factor = F.element_at(F.array(*map(F.lit, [*factors[1:], 1.0])), F.least(count, F.lit(RARE + 1)).cast("int"))
     values = words.select(
         "hash", (count > 0).alias("known"), F.log10((count + 0.5) / (total + 0.5 * (types + 1))).alias("base"),
-        F.when(count > 0, F.log10(factor * count / weight)).otherwise(unseen).alias("value"),
+        F.when(count > 0, F.log10(kept / weight)).otherwise(math.log10(unseen)).alias("value"),
         F.when(count > 0, 0.0).otherwise(F.col("spelling") - which).alias("letters"))
-    found = document_words(rows).join(values.hint("shuffle_hash"), "hash")
+    frequent = known.where(F.col("hash") != END_HASH).orderBy(F.desc("count"), "hash").limit(HISTORIES - 1)
+    histories = np.sort(np.array([END_HASH, *(r["hash"] for r in frequent.select("hash").collect())]))
+    values, backoff = with_pairs(values, materialize(pair_counts(rows, histories)), unseen)
+    found = document_tokens(rows, histories).join(values.hint("shuffle_hash"), "hash")
     n = F.col("n").cast("long")
+    value = F.coalesce(F.element_at("pairs", F.col("after")), F.col("value") + backoff)
     return found.groupBy("key").agg(
         F.sum(n).alias("n_tokens"), F.sum(F.when(F.col("known"), n).otherwise(0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), F.sum(n * F.col("base")).alias("base_score"),
-        F.sum(n * F.col("value")).alias("score"), F.sum(n * (F.col("value") + F.col("letters"))).alias("spelled_score"))
+        F.sum(n * value).alias("score"), F.sum(n * (value + F.col("letters"))).alias("spelled_score"))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from reelwright.llm import chat, contamination, near_duplicates, packing, person
 from reelwright.llm.exact_duplicates import exact_duplicates
 from reelwright.llm.graph import components
 from reelwright.llm.language import identify_language, language_samples
-from reelwright.llm.language_model import score_texts
+from reelwright.llm.language_model import discounts, score_texts
 
 WORDS = [f"{a}{b}" for a in "bcdfghklmnprst" for b in ("an", "el", "or", "it", "um")]
 
@@ -202,6 +203,39 @@ def test_language_model(spark):
     assert got[92].spelled_score < got[92].score < 0
 
 
+def test_word_pairs_back_off_to_words(spark):
+    rows = [(k, " ".join(WORDS[int(x)] for x in np.random.default_rng(k).zipf(1.5, 60) % 40)) for k in range(40)]
+    rows += [(90, ""), (91, "zzz"), (92, f"{WORDS[1]} zzz {WORDS[39]}")]
+    learnt = [["\n", *t.split(), "\n"] for k, t in rows[:30]]
+    words = Counter(w for t in learnt for w in t[1:])
+    pairs = Counter(p for t in learnt for p in zip(t, t[1:]))
+
+    def kept(counts):
+        factors = discounts(Counter(counts.values()))
+        return {x: c * (factors[c] if c < len(factors) else 1) for x, c in counts.items()}
+
+    single, double, total = kept(words), kept(pairs), sum(words.values())
+    weight = total + (sum(single.values()) == total)
+    chance = {w: c / weight for w, c in single.items()}
+    chance[None] = 1 - sum(chance.values())
+
+    def after(h):
+        """The chance of each word, and of all unknown ones (None), after ``h``."""
+        seen = {w: c for (g, w), c in double.items() if g == h}
+        if not seen:
+            return chance
+        n = sum(c for (g, _), c in pairs.items() if g == h)
+        n += n - sum(seen.values()) < 1e-6
+        rest = (1 - sum(seen.values()) / n) / sum(p for w, p in chance.items() if w not in seen)
+        return {w: seen[w] / n if w in seen else p * rest for w, p in chance.items()}
+
+    model = {h: after(h) for h in [*words, None]}
+    assert all(sum(m.values()) == pytest.approx(1) for m in model.values())
+    for r in score_texts(documents(spark, rows), "doc_id", quality.F.col("doc_id") < 30).collect():
+        text = [w if w in words else None for w in ["\n", *dict(rows)[r.key].split(), "\n"]]
+        assert r.score == pytest.approx(sum(np.log10(model[h][w]) for h, w in zip(text, text[1:])))
+
+
 def test_url_verdicts(spark):
     rules = [url_filter.Rule("allow", "good.example", "/"), url_filter.Rule("block", "bad.example", "/"),
              url_filter.Rule("allow", "bad.example", "/ok/")]
