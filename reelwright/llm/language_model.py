@@ -17,7 +17,7 @@ what has a fixed size is: the weight of each history, and the letter table with
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -71,10 +71,16 @@ def backed_off(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     return (chance / chance.sum(1, keepdims=True)).astype(np.float32)
 
 
+def bytes_of_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All words end to end, and where each starts (one more entry than words)."""
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+    return np.frombuffer(words.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
 def symbol_rows(words: pa.Array, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every letter of every word and the end of each: its history and itself as one number, and its word."""
-    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
-    data, size = np.frombuffer(words.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]], np.diff(offsets)
+    data, offsets = bytes_of_words(words)
+    size = np.diff(offsets)
     owner = np.repeat(np.arange(len(size)), size + ORDER)
     at = np.arange(len(owner)) - np.repeat(np.cumsum(size + ORDER) - size - ORDER, size + ORDER)
     letter = (at >= ORDER - 1) & (at < np.repeat(size, size + ORDER) + ORDER - 1)
@@ -88,22 +94,22 @@ def symbol_rows(words: pa.Array, symbol: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """Every different word of ``docs``: ``hash``, ``word`` and ``count``, its tokens in the rows that are learnt from."""
+    """Every different word of ``docs``: ``word`` and ``count``, its tokens in the rows that are learnt from."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             data, starts, ends, at = word_places(batch["text"])
             learnt = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), np.diff(at))
-            hashes, first, group = np.unique(hashes_at(data, starts, ends), return_index=True, return_inverse=True)
+            _, first, group = np.unique(hashes_at(data, starts, ends), return_index=True, return_inverse=True)
             lowered = (data + 32 * ((data >= 65) & (data <= 90))).astype(np.uint8).tobytes()
             words = [lowered[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
             n = np.bincount(group, learnt, len(words)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.r_[hashes.view(np.int64), END_HASH]), pa.array([*words, END_WORD], pa.binary()),
-                 pa.array(np.r_[n, int(batch["learn"].to_numpy(zero_copy_only=False).sum())])], ["hash", "word", "count"])
+                [pa.array([*words, END_WORD], pa.binary()),
+                 pa.array(np.r_[n, int(batch["learn"].to_numpy(zero_copy_only=False).sum())])], ["word", "count"])
 
-    found = docs.select("learn", "text").mapInArrow(count, "hash long, word binary, count long")
-    return found.groupBy("hash", "word").agg(F.sum("count").alias("count"))
+    found = docs.select("learn", "text").mapInArrow(count, "word binary, count long")
+    return found.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def tokens_of(texts: pa.Array, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,7 +134,7 @@ def distinct(tokens: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def pair_counts(docs: DataFrame, histories: np.ndarray) -> DataFrame:
-    """How often each word (``hash``) follows each history (``after``) in the rows that are learnt from."""
+    """For each word (``hash``), how often it follows which history in the rows that are learnt from (``pairs``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -138,7 +144,8 @@ def pair_counts(docs: DataFrame, histories: np.ndarray) -> DataFrame:
                                              ["hash", "after", "count"])
 
     found = docs.where("learn").select("text").mapInArrow(count, "hash long, after int, count long")
-    return found.groupBy("hash", "after").agg(F.sum("count").alias("count"))
+    return found.groupBy("hash", "after").agg(F.sum("count").alias("count")) \
+        .groupBy("hash").agg(F.map_from_entries(F.collect_list(F.struct("after", "count"))).alias("pairs"))
 
 
 def document_tokens(docs: DataFrame, histories: np.ndarray) -> DataFrame:
@@ -199,48 +206,52 @@ def letter_model(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def spelled(words: DataFrame, symbol: np.ndarray, table: np.ndarray) -> DataFrame:
-    """The words with ``spelling``, the logarithm of their chance by their letters alone."""
+    """``hash`` and ``count`` of the words, and ``spelling``, the logarithm of their chance by their letters alone."""
     model = words.sparkSession.sparkContext.broadcast((symbol, table))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbol, table = model.value
         for batch in batches:
             gram, owner = symbol_rows(batch["word"], symbol)
-            chance = np.bincount(owner, table[gram], len(batch))
-            yield pa.RecordBatch.from_arrays([batch["hash"], batch["count"], pa.array(chance)], ["hash", "count", "spelling"])
+            chance = np.bincount(owner, table[gram], len(batch)).astype(np.float32)
+            data, offsets = bytes_of_words(batch["word"])
+            hashes = hashes_at(data, offsets[:-1], offsets[1:]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), batch["count"], pa.array(chance)], ["hash", "count", "spelling"])
 
-    return words.select("hash", "word", "count").mapInArrow(spell, "hash long, count long, spelling double")
+    return words.select("word", "count").mapInArrow(spell, "hash long, count long, spelling float")
 
 
-def discounted(count: Column, sizes: DataFrame) -> tuple[Column, float]:
-    """``count`` less its discount, and how much all discounts take; ``sizes`` holds what is counted."""
-    of = {r["count"]: r["n"] for r in sizes.where(F.col("count") <= RARE + 1).groupBy("count").agg(
+def discounted(counts: DataFrame) -> tuple[Callable[[Column], Column], float]:
+    """What is left of a count after its discount, and how much all discounts take from the column ``count``."""
+    sizes = {r["count"]: r["n"] for r in counts.where(F.col("count") <= RARE + 1).groupBy("count").agg(
         F.count(F.lit(1)).alias("n")).collect()}
-    factors = discounts(of)
-    factor = F.element_at(F.lit(np.array([*factors[1:], 1.0])), F.least(count, F.lit(RARE + 1)).cast("int"))
-    return factor * count, sum((1 - factors[r]) * r * of.get(r, 0) for r in range(1, RARE + 1))
+    factors = discounts(sizes)
+    table = F.lit(np.array([*factors[1:], 1.0]))
+    return (lambda count: count * F.element_at(table, F.least(count, F.lit(RARE + 1)).cast("int")),
+            sum((1 - factors[r]) * r * sizes.get(r, 0) for r in range(1, RARE + 1)))
 
 
-def with_pairs(words: DataFrame, pairs: DataFrame, unseen: float) -> tuple[DataFrame, Column]:
-    """The words with ``pairs``, the logarithm of their chance after each history that they were seen after.
+def after_history(words: DataFrame, value: Column, unseen: float) -> Column:
+    """The logarithm of a word's chance after the history in the column ``after``.
 
-    Also returns what a word's own chance is multiplied with after a history
-    (column ``after``) that it was not seen after, as a logarithm.
-    ``unseen`` is the chance of a word that was never seen.
+    ``words`` has ``pairs``, and ``value`` is the logarithm of a word's own
+    chance, to which the model backs off. ``unseen`` is the chance of all words
+    that were never seen.
     """
-    kept, _ = discounted(F.col("count"), pairs)
-    pairs = pairs.withColumn("kept", kept)
-    seen = pairs.join(words.select("hash", "value"), "hash").groupBy("after").agg(
-        F.sum("count").alias("total"), F.sum("kept").alias("kept"), F.sum(F.pow(F.lit(10.0), "value")).alias("covered"))
+    pairs = words.select(value.alias("value"), F.explode("pairs").alias("after", "count"))
+    kept, _ = discounted(pairs)
+    seen = pairs.groupBy("after").agg(F.sum("count").alias("total"), F.sum(kept(F.col("count"))).alias("kept"),
+                                      F.sum(F.pow(F.lit(10.0), "value")).alias("covered"))
     weight, rest = np.ones(HISTORIES + 1), np.zeros(HISTORIES + 1)
     for r in seen.collect():
         # A history whose counts were not discounted gives up the weight of one more count.
         left = r["total"] - r["kept"] if r["total"] - r["kept"] > 1e-6 else 1.0
         weight[r["after"]] = r["kept"] + left
         rest[r["after"]] = math.log10(left / weight[r["after"]] / max(1 - r["covered"], unseen))
-    chance = F.log10(F.col("kept") / F.element_at(F.lit(weight), F.col("after") + 1))
-    by_word = pairs.groupBy("hash").agg(F.map_from_entries(F.collect_list(F.struct("after", chance))).alias("pairs"))
-    return words.join(by_word, "hash", "left"), F.element_at(F.lit(rest), F.col("after") + 1)
+    history = F.col("after") + 1
+    together = F.element_at("pairs", F.col("after"))
+    return F.coalesce(F.log10(kept(together) / F.element_at(F.lit(weight), history)),
+                      value + F.element_at(F.lit(rest), history))
 
 
 def score_texts(docs: DataFrame, key: str, learn: Column, text_col: str = "text") -> DataFrame:
@@ -262,23 +273,21 @@ def score_texts(docs: DataFrame, key: str, learn: Column, text_col: str = "text"
     known = words.where("count > 0")
     total, types, mass = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)),
                                    F.coalesce(F.sum(F.pow(F.lit(10.0), "spelling")), F.lit(0.0))).first()
-    count = F.col("count")
-    kept, left = discounted(count, known)
+    frequent = known.where(F.col("hash") != END_HASH).orderBy(F.desc("count"), "hash").limit(HISTORIES - 1)
+    histories = np.sort(np.array([END_HASH, *(r["hash"] for r in frequent.select("hash").collect())]))
+    words = materialize(words.join(pair_counts(rows, histories), "hash", "left"))
+    kept, left = discounted(known)
     # Without discounts, unseen words get the weight of one more count.
     weight = total + (left == 0)
     unseen = (left or 1) / weight
-    which = math.log10(max(1e-12, 1 - mass))
-    values = words.select(
-        "hash", (count > 0).alias("known"), F.log10((count + 0.5) / (total + 0.5 * (types + 1))).alias("base"),
-        F.when(count > 0, F.log10(kept / weight)).otherwise(math.log10(unseen)).alias("value"),
-        F.when(count > 0, 0.0).otherwise(F.col("spelling") - which).alias("letters"))
-    frequent = known.where(F.col("hash") != END_HASH).orderBy(F.desc("count"), "hash").limit(HISTORIES - 1)
-    histories = np.sort(np.array([END_HASH, *(r["hash"] for r in frequent.select("hash").collect())]))
-    values, backoff = with_pairs(values, materialize(pair_counts(rows, histories)), unseen)
-    found = document_tokens(rows, histories).join(values.hint("shuffle_hash"), "hash")
-    n = F.col("n").cast("long")
-    value = F.coalesce(F.element_at("pairs", F.col("after")), F.col("value") + backoff)
+    n, count, seen = F.col("n").cast("long"), F.col("count"), F.col("count") > 0
+    alone = F.when(seen, F.log10(kept(count) / weight)).otherwise(math.log10(unseen))
+    letters = F.when(seen, 0.0).otherwise(F.col("spelling") - math.log10(max(1e-12, 1 - mass)))
+    found = document_tokens(rows, histories).join(words.hint("shuffle_hash"), "hash").select(
+        "key", n.alias("n"), seen.alias("known"), F.log10((count + 0.5) / (total + 0.5 * (types + 1))).alias("base"),
+        after_history(words, alone, unseen).alias("value"), letters.alias("letters"))
     return found.groupBy("key").agg(
-        F.sum(n).alias("n_tokens"), F.sum(F.when(F.col("known"), n).otherwise(0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), F.sum(n * F.col("base")).alias("base_score"),
-        F.sum(n * value).alias("score"), F.sum(n * (value + F.col("letters"))).alias("spelled_score"))
+        F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), F.sum(F.col("n") * F.col("base")).alias("base_score"),
+        F.sum(F.col("n") * F.col("value")).alias("score"),
+        F.sum(F.col("n") * (F.col("value") + F.col("letters"))).alias("spelled_score"))
