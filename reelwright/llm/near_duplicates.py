@@ -24,8 +24,8 @@ from reelwright.session import materialize
 SHINGLE_WORDS = 5
 FUNCTIONS = 128
 TREES = 32
-# A link of similarity 0.85 is missed by every tree with a chance of about
-# 1 in 5000 at the usual depth. Regions in which more than CROWDED documents
+# At the usual depth, every tree misses a link of similarity 0.85 with a chance
+# of about 1 in 1000, and one of 0.8 with 1 in 70. Regions in which more than CROWDED documents
 # share a prefix go deeper, where unlike documents part.
 DEPTH, DEEPER, CROWDED = 8, 10, 1000
 # Rows and shingles that one task compares at once, per side.
@@ -185,7 +185,7 @@ def confirmed_edges(docs: DataFrame, candidates: DataFrame, sizes: DataFrame, pe
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", key: str | None = None,
-                    percent: int = 85) -> DataFrame:
+                    percent: int = 80) -> DataFrame:
     """The group of nearly equal documents that each document belongs to.
 
     Documents are linked when their sets of five-word shingles have a Jaccard

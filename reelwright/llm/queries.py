@@ -46,8 +46,8 @@ def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The group of nearly equal documents of every document."""
-    return near_duplicates(read(spark, sf_dir, "documents")).drop("row_key")
+    """The group of nearly equal documents of every document, from a similarity of 0.85 on."""
+    return near_duplicates(read(spark, sf_dir, "documents"), percent=85).drop("row_key")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def test_exact_duplicates(spark):
     assert exact_duplicates(documents(spark, rows).limit(0)).count() == 0
 
 
-def test_near_duplicates_find_every_link(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_find_every_link(spark, percent):
     base = text_of(2, 400).split()
     rows = [(100 + k, text_of(50 + k, 60)) for k in range(20)]
     for k in range(12):  # each copy changes one more word, so neighbours are linked and the ends are not
@@ -63,10 +64,10 @@ def test_near_duplicates_find_every_link(spark):
     for a in range(len(sets)):
         for b in range(a):
             x, y = sets[a][1], sets[b][1]
-            if x and 100 * len(x & y) >= 85 * len(x | y):
+            if x and 100 * len(x & y) >= percent * len(x | y):
                 old, new = group[a], group[b]
                 group = [new if g == old else g for g in group]
-    got = near_duplicates.near_duplicates(documents(spark, rows)).collect()
+    got = near_duplicates.near_duplicates(documents(spark, rows), percent=percent).collect()
     key = lambda i: (i is None, i)
     want = [(i, len(s), min((sets[k][0] for k in range(len(sets)) if group[k] == group[n]), key=key))
             for n, (i, s) in enumerate(sets)]
