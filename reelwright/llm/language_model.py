@@ -6,12 +6,11 @@ ones. Each level gives its counts, discounted by Good-Turing, to what it has
 seen, and leaves the rest to the next shorter one, with weights that make all
 chances add up to one.
 
-The ``HISTORIES`` most frequent words, and the beginning of a text, count as a
-word before; after rarer words the model backs off at once. Words live in a
-table partitioned by their hash, each with its pairs. Every text asks for its
-own words in one join, and nothing of that table is sent to all tasks. Only
-what has a fixed size is: the weight of each history, and the letter table with
-``SYMBOLS`` to the power of ``ORDER`` entries.
+Every word, and the beginning of a text, counts as a word before. The pairs live
+in a table partitioned by their hash, the words in another. Every text asks for
+its own pairs and words in one join each, and neither table is sent to all
+tasks. Only what has a fixed size is: the letter table with ``SYMBOLS`` to the
+power of ``ORDER`` entries.
 """
 
 from __future__ import annotations
@@ -24,14 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.words import BASE, hashes_at, word_hashes, word_places
+from reelwright.llm.words import hashes_at, word_hashes, word_places
 from reelwright.session import materialize
 
 # Letters are bytes. The most frequent get a symbol of their own, the others
 # share the last one; symbol 0 stands before and after each word.
 ORDER, SYMBOLS = 4, 48
-# Words that the next word is judged by.
-HISTORIES = 1024
 # Counts up to this are discounted.
 RARE = 5
 # The end of a text is a word of its own that no text can hold.
@@ -112,55 +109,77 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def tokens_of(texts: pa.Array, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens in order, for each the number of the history before it, and where the tokens of each text start.
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all tokens in order, for each the token before it, and where the tokens of each text start.
 
-    ``histories`` is sorted; its words are numbered from 1, and 0 stands for
-    all others. The end of a text is also what comes before the next one's
-    first word.
+    The end of a text is also what comes before the next one's first word.
     """
     words, at = word_hashes(texts)
-    end = np.array([END_HASH]).view(np.uint64)
-    tokens = np.insert(words, at[1:], end).view(np.int64)
-    before = np.r_[END_HASH, tokens[:-1]]
-    place = np.minimum(np.searchsorted(histories, before), len(histories) - 1)
-    return tokens, np.where(histories[place] == before, place + 1, 0), at + np.arange(len(at))
+    tokens = np.insert(words, at[1:], np.array([END_HASH]).view(np.uint64)).view(np.int64)
+    return tokens, np.r_[END_HASH, tokens[:-1]], at + np.arange(len(at))
 
 
-def distinct(tokens: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each different pair of token and history once, and how often it occurs."""
-    _, first, n = np.unique(tokens.view(np.uint64) + after.astype(np.uint64) * BASE, return_index=True, return_counts=True)
-    return tokens[first], after[first], n
+def joined(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """One hash for each token and the one before it; ``token_after`` undoes it."""
+    b = before.view(np.uint64)
+    return ((b << np.uint64(1) | b >> np.uint64(63)) ^ tokens.view(np.uint64)).view(np.int64)
 
 
-def pair_counts(docs: DataFrame, histories: np.ndarray) -> DataFrame:
-    """For each word (``hash``), how often it follows which history in the rows that are learnt from (``pairs``)."""
+def token_after(before: Column, pair: Column) -> Column:
+    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(pair)
+
+
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """Every different ``pair`` in the rows that are learnt from, its first word (``before``) and its ``count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            tokens, after, _ = tokens_of(batch["text"], histories)
-            columns = distinct(tokens[after > 0], after[after > 0])
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64()))],
-                                             ["hash", "after", "count"])
+            tokens, before, _ = tokens_of(batch["text"])
+            pairs, first, n = np.unique(joined(before, tokens), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(before[first]), pa.array(n)],
+                                             ["pair", "before", "count"])
 
-    found = docs.where("learn").select("text").mapInArrow(count, "hash long, after int, count long")
-    return found.groupBy("hash", "after").agg(F.sum("count").alias("count")) \
-        .groupBy("hash").agg(F.map_from_entries(F.collect_list(F.struct("after", "count"))).alias("pairs"))
+    found = docs.where("learn").select("text").mapInArrow(count, "pair long, before long, count long")
+    return found.groupBy("pair", "before").agg(F.sum("count").alias("count"))
 
 
-def document_tokens(docs: DataFrame, histories: np.ndarray) -> DataFrame:
-    """The different tokens of every row: ``key``, ``hash``, the history before (``after``) and ``n``, how often they occur."""
+def document_tokens(docs: DataFrame) -> DataFrame:
+    """The different tokens of every row: ``key``, ``hash`` and ``n``, how often they occur."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            tokens, after, at = tokens_of(batch["text"], histories)
-            found = [distinct(tokens[a:b], after[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-            hashes, before, n = (np.concatenate(c) for c in zip(*found))
+            tokens, _, at = tokens_of(batch["text"])
+            found = [np.unique(tokens[a:b], return_counts=True) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+            hashes, n = (np.concatenate(c) for c in zip(*found))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(batch["key"].to_numpy(), [len(f[0]) for f in found])), pa.array(hashes),
-                 pa.array(before, pa.int32()), pa.array(n, pa.int32())], ["key", "hash", "after", "n"])
+                 pa.array(n, pa.int32())], ["key", "hash", "n"])
+
+    return docs.select("key", "text").mapInArrow(count, "key long, hash long, n int")
+
+
+def document_pairs(docs: DataFrame) -> DataFrame:
+    """The different pairs of every row: ``key``, ``pair``, ``before`` and ``n``, how often they occur.
+
+    ``before`` is 0 in rows that are learnt from: all their pairs are known, so
+    nobody asks for their words, and zeros take no space in a shuffle.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            tokens, before, at = tokens_of(batch["text"])
+            pairs = joined(before, tokens)
+            found = [np.unique(pairs[a:b], return_index=True, return_counts=True)
+                     for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+            sizes = [len(f[0]) for f in found]
+            first = np.concatenate([f[1] for f in found]) + np.repeat(at[:-1], sizes)
+            learnt = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), sizes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(batch["key"].to_numpy(), sizes)), pa.array(pairs[first]),
+                 pa.array(np.where(learnt, 0, before[first])), pa.array(np.concatenate([f[2] for f in found]), pa.int32())],
+                ["key", "pair", "before", "n"])
 
-    return docs.select("key", "text").mapInArrow(count, "key long, hash long, after int, n int")
+    return docs.select("key", "text", "learn").mapInArrow(count, "key long, pair long, before long, n int")
 
 
 def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,27 +250,44 @@ def discounted(counts: DataFrame) -> tuple[Callable[[Column], Column], float]:
             sum((1 - factors[r]) * r * sizes.get(r, 0) for r in range(1, RARE + 1)))
 
 
-def after_history(words: DataFrame, value: Column, unseen: float) -> Column:
-    """The logarithm of a word's chance after the history in the column ``after``.
+def with_histories(words: DataFrame, pairs: DataFrame, kept: Column, chance: Column, unseen: float) -> DataFrame:
+    """``words`` with what each is worth as the word before, as logarithms.
 
-    ``words`` has ``pairs``, and ``value`` is the logarithm of a word's own
-    chance, to which the model backs off. ``unseen`` is the chance of all words
-    that were never seen.
+    ``weight`` is what the counts of its pairs are divided by, and ``rest`` the
+    factor for words that were never seen after it. ``kept`` is what is left of
+    the column ``count`` of a pair, ``chance`` that of a word alone, and
+    ``unseen`` that of all words that were never seen.
     """
-    pairs = words.select(value.alias("value"), F.explode("pairs").alias("after", "count"))
-    kept, _ = discounted(pairs)
-    seen = pairs.groupBy("after").agg(F.sum("count").alias("total"), F.sum(kept(F.col("count"))).alias("kept"),
-                                      F.sum(F.pow(F.lit(10.0), "value")).alias("covered"))
-    weight, rest = np.ones(HISTORIES + 1), np.zeros(HISTORIES + 1)
-    for r in seen.collect():
-        # A history whose counts were not discounted gives up the weight of one more count.
-        left = r["total"] - r["kept"] if r["total"] - r["kept"] > 1e-6 else 1.0
-        weight[r["after"]] = r["kept"] + left
-        rest[r["after"]] = math.log10(left / weight[r["after"]] / max(1 - r["covered"], unseen))
-    history = F.col("after") + 1
-    together = F.element_at("pairs", F.col("after"))
-    return F.coalesce(F.log10(kept(together) / F.element_at(F.lit(weight), history)),
-                      value + F.element_at(F.lit(rest), history))
+    after = pairs.select("before", token_after(F.col("before"), F.col("pair")).alias("hash"), "count") \
+        .join(words.select("hash", chance.alias("chance")).hint("shuffle_hash"), "hash")
+    sums = after.groupBy("before").agg(F.sum("count").alias("total"), F.sum(kept).alias("kept"),
+                                       F.sum("chance").alias("covered"))
+    # A history whose counts were not discounted gives up the weight of one more count.
+    left = F.when(F.col("total") - F.col("kept") > 1e-6, F.col("total") - F.col("kept")).otherwise(1.0)
+    weight = F.col("kept") + left
+    histories = sums.select(F.col("before").alias("hash"), F.log10(weight).alias("weight"), F.log10(
+        left / weight / F.greatest(1 - F.col("covered"), F.lit(unseen))).alias("rest"))
+    return words.join(histories, "hash", "left").fillna(0.0, ["weight", "rest"])
+
+
+def pair_parts(asked: DataFrame, pairs: DataFrame, kept: Column) -> DataFrame:
+    """What the pairs of each text add to its score, and what it must still ask its words for.
+
+    ``value`` sums up the known pairs, at the end token that every text has.
+    For pairs that were never seen, ``alone`` and ``before`` say how often a
+    word is the second and the first of one.
+    """
+
+    def part(token: Column, alone: Column, before: Column, value: Column) -> Column:
+        return F.struct(token.alias("hash"), alone.cast("long").alias("alone"), before.cast("long").alias("before"),
+                        value.cast("double").alias("value"))
+
+    n, none = F.col("n"), F.lit(0)
+    known = F.array(part(F.lit(END_HASH), none, none, n * F.log10(kept)))
+    unknown = F.array(part(token_after(F.col("before"), F.col("pair")), n, none, none), part(F.col("before"), none, n, none))
+    found = asked.join(pairs.select("pair", "count").hint("shuffle_hash"), "pair", "left")
+    return found.select("key", F.explode(F.when(F.col("count").isNotNull(), known).otherwise(unknown)).alias("p")) \
+        .select("key", "p.*").groupBy("key", "hash").agg(*(F.sum(c).alias(c) for c in ("alone", "before", "value")))
 
 
 def score_texts(docs: DataFrame, key: str, learn: Column, text_col: str = "text") -> DataFrame:
@@ -273,21 +309,26 @@ def score_texts(docs: DataFrame, key: str, learn: Column, text_col: str = "text"
     known = words.where("count > 0")
     total, types, mass = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)),
                                    F.coalesce(F.sum(F.pow(F.lit(10.0), "spelling")), F.lit(0.0))).first()
-    frequent = known.where(F.col("hash") != END_HASH).orderBy(F.desc("count"), "hash").limit(HISTORIES - 1)
-    histories = np.sort(np.array([END_HASH, *(r["hash"] for r in frequent.select("hash").collect())]))
-    words = materialize(words.join(pair_counts(rows, histories), "hash", "left"))
     kept, left = discounted(known)
     # Without discounts, unseen words get the weight of one more count.
     weight = total + (left == 0)
     unseen = (left or 1) / weight
-    n, count, seen = F.col("n").cast("long"), F.col("count"), F.col("count") > 0
+    n, count, seen = F.col("n"), F.col("count"), F.col("count") > 0
     alone = F.when(seen, F.log10(kept(count) / weight)).otherwise(math.log10(unseen))
     letters = F.when(seen, 0.0).otherwise(F.col("spelling") - math.log10(max(1e-12, 1 - mass)))
-    found = document_tokens(rows, histories).join(words.hint("shuffle_hash"), "hash").select(
-        "key", n.alias("n"), seen.alias("known"), F.log10((count + 0.5) / (total + 0.5 * (types + 1))).alias("base"),
-        after_history(words, alone, unseen).alias("value"), letters.alias("letters"))
+    pairs = materialize(pair_counts(rows))
+    kept_pair = discounted(pairs)[0](count)
+    words = materialize(with_histories(words, pairs, kept_pair, F.pow(F.lit(10.0), alone), unseen))
+    zero = F.lit(0).cast("long")
+    tokens = document_tokens(rows).select("key", "hash", n.cast("long").alias("n"), zero.alias("alone"), zero.alias("before"),
+                                          F.lit(0.0).alias("value"))
+    asked = tokens.unionByName(pair_parts(document_pairs(rows), pairs, kept_pair).withColumn("n", zero))
+    # Each token of a text is also the word before another, the end being that of the first.
+    value = F.col("value") + F.col("alone") * alone + F.col("before") * (F.col("rest") + F.col("weight")) - n * F.col("weight")
+    found = asked.join(words.hint("shuffle_hash"), "hash").select(
+        "key", "n", seen.alias("known"), F.log10((count + 0.5) / (total + 0.5 * (types + 1))).alias("base"),
+        value.alias("value"), letters.alias("letters"))
     return found.groupBy("key").agg(
         F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), F.sum(F.col("n") * F.col("base")).alias("base_score"),
-        F.sum(F.col("n") * F.col("value")).alias("score"),
-        F.sum(F.col("n") * (F.col("value") + F.col("letters"))).alias("spelled_score"))
+        F.sum("value").alias("score"), F.sum(F.col("value") + F.col("n") * F.col("letters")).alias("spelled_score"))

@@ -204,8 +204,13 @@ def test_language_model(spark):
     assert got[92].spelled_score < got[92].score < 0
 
 
-def test_word_pairs_back_off_to_words(spark):
+@pytest.mark.parametrize("rare", [0, 3000])
+def test_word_pairs_back_off_to_words(spark, rare):
+    """With ``rare``, every second word is one of so many, and nearly all of them come before another."""
     rows = [(k, " ".join(WORDS[int(x)] for x in np.random.default_rng(k).zipf(1.5, 60) % 40)) for k in range(40)]
+    if rare:
+        rows = [(k, " ".join(f"{w} r{x}" for w, x in zip(t.split() * 2, np.random.default_rng(k).integers(0, rare, 120))))
+                for k, t in rows]
     rows += [(90, ""), (91, "zzz"), (92, f"{WORDS[1]} zzz {WORDS[39]}")]
     learnt = [["\n", *t.split(), "\n"] for k, t in rows[:30]]
     words = Counter(w for t in learnt for w in t[1:])
