@@ -1,11 +1,12 @@
 """Personal data in texts: strict patterns, and a boosted model for what they miss.
 
 Strict patterns with checks find the certain spans. Looser generators propose
-many more, which may overlap. Boosted trees learn from the format and the
-surroundings of the proposals which kinds of them pass the strict checks, and
-a threshold calibrated on proposals held out from learning selects further
-spans that look like personal data although a check fails, such as a phone
-number without its plus sign.
+many more, which may overlap. Some of these would pass the checks if they were
+written in full: an address with (at) and (dot), a phone number without its
+plus sign. Boosted trees learn which of them are meant so, from the strict
+matches, the same matches rewritten in such loose forms, and other runs of
+digits. A threshold calibrated on all that they did not learn from selects the
+spans to add.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ LOOSE = {
 NEEDED = {"email": r"@|[(\[]at[)\]]", "ip": "[0-9]", "card": "[0-9]{2}|[0-9][ -][0-9]", "phone": "[0-9]"}
 PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 FEATURES = ["kind_no", "length", "digits", "groups", "letters", "marks", "word_before", "sign_before", "word_after"]
-# Bound of the proposals learnt from, and how many of the selected ones must pass the strict checks.
+# Bound of the examples learnt from, and how many of the selected ones must be rewritten matches, not other digits.
 SAMPLE_ROWS, PRECISION = 20_000, 0.98
 
 
@@ -54,6 +55,21 @@ def passes(kind: Column, match: Column) -> Column:
             .when(kind == "phone", match.startswith("+") & count.between(10, 15)).otherwise(False))
 
 
+def in_full(kind: Column, match: Column) -> Column:
+    """A loosely written span as the strict form has it."""
+    address = F.regexp_replace(F.regexp_replace(match, r" ?[(\[]at[)\]] ?", "@"), r" ?[(\[]dot[)\]] ?", ".")
+    return (F.when(kind == "email", address).when(kind == "ip", F.regexp_replace(match, r"[\[\]]", ""))
+            .when(kind == "card", F.translate(match, ".", "-")).otherwise(F.concat(F.lit("+"), F.ltrim(match, F.lit("+")))))
+
+
+def loosened(kind: Column, match: Column) -> Column:
+    """A strict match as people write it loosely."""
+    domain = F.replace(F.substring_index(match, "@", -1), F.lit("."), F.lit(" (dot) "))
+    return (F.when(kind == "email", F.concat(F.substring_index(match, "@", 1), F.lit(" (at) "), domain))
+            .when(kind == "ip", F.replace(match, F.lit("."), F.lit("[.]")))
+            .when(kind == "card", F.translate(match, " -", "..")).otherwise(F.ltrim(match, F.lit("+"))))
+
+
 def spans(rows: DataFrame, patterns: dict[str, str]) -> DataFrame:
     """All matches in the column ``text``: ``key``, ``kind``, ``match``, ``start`` and ``end`` in characters, and the
     text just before and after.
@@ -79,7 +95,10 @@ def spans(rows: DataFrame, patterns: dict[str, str]) -> DataFrame:
 
 
 def described(proposals: DataFrame) -> DataFrame:
-    """The proposals with ``FEATURES``; none of them repeats a strict check."""
+    """The proposals with ``FEATURES``, none of which repeats a strict check, and whether they are strict matches.
+
+    ``loose`` ones would be if written in full, and are no part of a longer word.
+    """
 
     def left(pattern: str) -> Column:
         return F.length(F.regexp_replace("match", pattern, "")).cast("double")
@@ -87,33 +106,58 @@ def described(proposals: DataFrame) -> DataFrame:
     values = [F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")), F.length("match"), left("[^0-9]"),
               F.size(F.split("match", "[^A-Za-z0-9]+")), left("[^A-Za-z]"), left("[A-Za-z0-9+ ]"),
               F.col("before").rlike(r"\p{L}\s?$"), F.col("before").rlike(r"[:=#$]\s?$"), F.col("after").rlike(r"^\s?\p{L}")]
+    strict = passes(F.col("kind"), F.col("match"))
+    alone = ~F.col("before").rlike("[A-Za-z0-9_]$") & ~F.coalesce(F.col("after"), F.lit("")).rlike("^[A-Za-z0-9_]")
+    loose = ~strict & alone & passes(F.col("kind"), in_full(F.col("kind"), F.col("match")))
     return proposals.select("*", *(F.coalesce(v.cast("double"), F.lit(0.0)).alias(n) for v, n in zip(values, FEATURES)),
-                            passes(F.col("kind"), F.col("match")).cast("int").alias("label"))
+                            strict.alias("strict"), loose.alias("loose"))
+
+
+def examples(proposals: DataFrame) -> DataFrame:
+    """What is known about proposals: ``label`` 1 for strict matches and their ``loosened`` forms, 0 for other digits.
+
+    Loose forms in the texts themselves are left out, as they are what the
+    model is asked about. Phone numbers without a plus sign count as such if
+    some strict match has the same form but for its digits.
+    """
+    strict = proposals.where("strict")
+    forms = described(strict.select("key", "kind", "start", "before", "after", loosened(F.col("kind"), F.col("match")).alias("match"))) \
+        .where("not strict")
+    shape = F.when(F.col("kind") == "phone", F.translate("match", "123456789", "000000000")).otherwise("").alias("shape")
+    # Stored, so that Spark sends the few forms to all tasks.
+    known = materialize(forms.select("kind", shape).distinct())
+    others = proposals.where("not strict and kind <> 'email'").withColumn("shape", F.when(F.col("loose"), shape)) \
+        .join(known, ["kind", "shape"], "left_anti")
+    columns = ["key", "kind", "start", *FEATURES]
+    return (strict.select(*columns, F.lit(1).alias("label"), F.lit(False).alias("added"))
+            .unionByName(forms.select(*columns, F.lit(1).alias("label"), F.lit(True).alias("added")))
+            .unionByName(others.select(*columns, F.lit(0).alias("label"), F.lit(True).alias("added"))))
 
 
 def likely(proposals: DataFrame) -> DataFrame | None:
-    """Proposals that fail a strict check but look like those that pass, with their chance; None if nothing can be learnt."""
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(proposals)
-    lot = F.xxhash64("key", "kind", "start")
-    sample = materialize(proposals.select("label", *FEATURES, lot.alias("lot")).orderBy("lot").limit(SAMPLE_ROWS))
-    sample = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)
-    learn, held_out = sample.where("lot % 4 <> 0"), sample.where("lot % 4 = 0")
-    if learn.select("label").distinct().count() < 2:
+    """Loosely written proposals that are likely meant as personal data, with their chance; None if nothing can be learnt."""
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    known = materialize(examples(proposals).withColumn("lot", F.xxhash64("key", "kind", "start")))
+    sample = materialize(known.where("lot % 4 <> 0").orderBy("lot").limit(SAMPLE_ROWS))
+    labels, last = sample.agg(F.count_distinct("label"), F.max("lot")).first()
+    if labels < 2:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(learn)
-    chance = vector_to_array("probability")[1].alias("chance")
-    # From the likeliest down, the last chance at which enough of the proposals so far pass.
-    seen = model.transform(held_out).select("label", chance).groupBy("chance").agg(
+    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(assembler.transform(sample))
+    # Rounded, so that few different chances are counted.
+    chance = F.round(vector_to_array("probability")[1], 4).alias("chance")
+    held_out = known.where("added").where((F.col("lot") % 4 == 0) | (F.col("lot") > last))
+    # From the likeliest down, the last chance at which enough of the examples so far are loose forms.
+    seen = model.transform(assembler.transform(held_out)).select("label", chance).groupBy("chance").agg(
         F.sum("label").alias("good"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("chance")).collect()
     threshold, good, n = None, 0, 0
     for r in seen:
         good, n = good + r["good"], n + r["n"]
-        # Two more failures than were seen must be bearable, so a few proposals prove nothing.
+        # Two more failures than were seen must be bearable, so a few examples prove nothing.
         if good >= PRECISION * (n + 2):
             threshold = r["chance"]
     if threshold is None:
         return None
-    return model.transform(rows.where("label = 0")).select("key", "kind", "start", "end", chance) \
+    return model.transform(assembler.transform(proposals.where("loose"))).select("key", "kind", "start", "end", chance) \
         .where(F.col("chance") >= threshold)
 
 
