@@ -24,17 +24,16 @@ from reelwright.session import materialize
 SHINGLE_WORDS = 5
 FUNCTIONS = 128
 TREES = 32
-# At the usual depth, every tree misses a link of similarity 0.85 with a chance
-# of about 1 in 1000, and one of 0.8 with 1 in 70. Regions in which more than CROWDED documents
-# share a prefix go deeper, where unlike documents part.
-DEPTH, DEEPER, CROWDED = 8, 10, 1000
+# Every tree misses a link of similarity 0.85 with a chance of about 1 in 1000,
+# and one of 0.8 with 1 in 70, however many documents share a prefix.
+DEPTH = 8
 # Rows and shingles that one task compares at once, per side.
 BLOCK_ROWS, BLOCK_SHINGLES = 1000, 2_000_000
 
 RANDOM = np.random.default_rng(20)
 MULTIPLIERS = RANDOM.integers(0, 1 << 63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-ORDERS = np.array([RANDOM.permutation(FUNCTIONS)[:DEEPER] for _ in range(TREES)])
-WEIGHTS = RANDOM.integers(0, 1 << 63, max(DEEPER, SHINGLE_WORDS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+ORDERS = np.array([RANDOM.permutation(FUNCTIONS)[:DEPTH] for _ in range(TREES)])
+WEIGHTS = RANDOM.integers(0, 1 << 63, max(DEPTH, SHINGLE_WORDS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -56,10 +55,10 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def prefixes(sets: list[np.ndarray], depth: int, signatures: np.ndarray) -> np.ndarray:
-    """One hash per set and tree, of the first ``depth`` minima in that tree's order."""
-    out = np.zeros((len(sets), TREES), np.uint64)
-    for k in range(depth):
+def prefixes(signatures: np.ndarray) -> np.ndarray:
+    """One hash per signature and tree, of the first ``DEPTH`` minima in that tree's order."""
+    out = np.zeros((len(signatures), TREES), np.uint64)
+    for k in range(DEPTH):
         out = mix(out + signatures[:, ORDERS[:, k]] * WEIGHTS[k])
     return out
 
@@ -86,38 +85,24 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = shingle_sets(batch["text"])
         filled = [s for s in sets if len(s)]
-        near, deep = np.zeros((2, len(sets), TREES), np.int64)
+        near = np.zeros((len(sets), TREES), np.int64)
         if filled:
             where = np.flatnonzero([len(s) > 0 for s in sets])
-            signatures = signatures_of(filled)
-            near[where] = prefixes(filled, DEPTH, signatures).view(np.int64)
-            deep[where] = prefixes(filled, DEEPER, signatures).view(np.int64)
+            near[where] = prefixes(signatures_of(filled)).view(np.int64)
         offsets = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * TREES)
         sums = np.array([(s.sum(dtype=np.uint64), (s * s).sum(dtype=np.uint64)) for s in sets],
                         np.uint64).reshape(-1, 2).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch["key"], pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]),
-             pa.ListArray.from_arrays(offsets, pa.array(near.ravel())),
-             pa.ListArray.from_arrays(offsets, pa.array(deep.ravel()))],
-            ["key", "n_shingles", "sum1", "sum2", "near", "deep"])
-
-
-def neighbour_edges(rows: DataFrame, prefix: str) -> DataFrame:
-    """Each row of a region, the rows with one prefix in one tree, with the region's first row and its size."""
-    regions = (rows.groupBy("tree", prefix).agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n"))
-               .where("n > 1"))
-    return rows.join(regions, ["tree", prefix])
+             pa.ListArray.from_arrays(offsets, pa.array(near.ravel()))],
+            ["key", "n_shingles", "sum1", "sum2", "near"])
 
 
 def candidate_edges(sketches: DataFrame) -> DataFrame:
-    """Edges that connect all documents sharing a deep enough prefix in some tree."""
-    rows = sketches.select("key", F.posexplode(F.arrays_zip("near", "deep")).alias("tree", "p")) \
-        .select("key", "tree", "p.near", "p.deep")
-    regions = materialize(neighbour_edges(rows, "near"))
-    open_ones = regions.where(F.col("n") <= CROWDED)
-    crowded = neighbour_edges(regions.where(F.col("n") > CROWDED).select("key", "tree", "deep"), "deep")
-    return (open_ones.select(F.col("key").alias("a"), F.col("first").alias("b"))
-            .unionByName(crowded.select(F.col("key").alias("a"), F.col("first").alias("b"))))
+    """Edges that connect all documents sharing a prefix in some tree, each with the first of them."""
+    rows = sketches.select("key", F.posexplode("near").alias("tree", "near"))
+    regions = rows.groupBy("tree", "near").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return rows.join(regions, ["tree", "near"]).select(F.col("key").alias("a"), F.col("first").alias("b"))
 
 
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +187,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         docs, key = with_row_key(docs, id_col)
     rows = docs.select(F.col(key).alias("key"), F.col(text_col).alias("text"))
     sketches = materialize(rows.mapInArrow(
-        sketch, "key long, n_shingles long, sum1 long, sum2 long, near array<long>, deep array<long>"))
+        sketch, "key long, n_shingles long, sum1 long, sum2 long, near array<long>"))
     filled = sketches.where("n_shingles > 0")
     equal = filled.groupBy("n_shingles", "sum1", "sum2").agg(F.min("key").alias("first"))
     # Equal sets are compared once, by their first document.

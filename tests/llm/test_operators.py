@@ -76,6 +76,15 @@ def test_near_duplicates_find_every_link(spark, percent):
     assert near_duplicates.near_duplicates(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_a_shared_prefix_connects_however_many_share_it(spark):
+    """3,000 documents agree in one tree up to the usual depth, and in nothing else."""
+    own = near_duplicates.F.col("id") + 10
+    sketches = spark.range(3000).select(near_duplicates.F.col("id").alias("key"), near_duplicates.F.array(
+        near_duplicates.F.lit(1).cast("long"), own).alias("near"))
+    got = components(near_duplicates.candidate_edges(sketches)).collect()
+    assert len(got) == 3000 and {r.component for r in got} == {0}
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = [(k, k + 1) for k in range(40)]
     star = [(100, 100 + k) for k in range(1, 300)]
