@@ -59,11 +59,11 @@ def sequence_hashes(words: Column, length: int) -> Column:
 def fingerprints(rows: DataFrame) -> DataFrame:
     """``rows`` without the column ``text``, once for each fingerprint of its words (``print``).
 
-    Lower-casing beyond A-Z is fine here: it can only add hits, which the
-    comparison of windows then drops.
+    Only A-Z are lower-cased, as in the comparison of windows: how ``lower``
+    writes a capital sigma depends on what stands around the word.
     """
     rest = [c for c in rows.columns if c != "text"]
-    lowest = let(words_of(F.lower("text")), lambda words: let(
+    lowest = let(words_of(F.translate("text", CAPITALS, CAPITALS.lower())), lambda words: let(
         sequence_hashes(words, SEQUENCE), lambda h: F.array_distinct(runs(h, STEP, lambda a, b: F.least(a, b)))))
     return rows.select(*rest, F.explode(lowest).alias("print"))
 

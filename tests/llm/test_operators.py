@@ -117,6 +117,14 @@ def test_contamination(spark):
     assert [r.n_hit for r in contamination.contamination(documents(spark, rows[:1]), benchmark.limit(0)).collect()] == [0]
 
 
+def test_contamination_in_greek_capitals(spark):
+    """The end of a word looks different to ``lower`` before a full stop and before a space."""
+    words = [f"{a}ΟΥΣ" for a in "ΒΓΔΖΘΚΛΜΝΠ"]
+    items = spark.createDataFrame([("i", " ".join(words))], "item_id string, text string")
+    got = contamination.contamination(documents(spark, [(1, ".".join(words))]), items).first()
+    assert (got.n_words, got.n_hit, got.n_items) == (10, 10, 1)
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
 
