@@ -1,10 +1,9 @@
-"""Groups of nearly equal documents, found with a forest of sorted MinHash orders.
+"""Groups of nearly equal documents, found by shared groups of MinHash minima.
 
 Every document's set of word shingles gets a signature of minima under many
-hash functions. Each tree of the forest orders the signatures by its own
-sequence of those functions; documents next to each other in an order share
-the longest prefixes. Documents that share a deep enough prefix in any tree
-are candidates, and candidates are confirmed on their full shingle sets.
+hash functions. Each of several trees picks its own short sequence of those
+functions, the prefix. Documents whose minima agree in the whole prefix of any
+tree are candidates, and candidates are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
