@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.words import hashes_at, word_hashes, word_places
+from reelwright.llm.words import hashes_at, sliced, word_hashes, word_places
 from reelwright.session import materialize
 
 # Letters are bytes. The most frequent get a symbol of their own, the others
@@ -34,8 +34,6 @@ RARE = 5
 # The end of a text is a word of its own that no text can hold.
 END_WORD = b"\n"
 END_HASH = int(hashes_at(np.frombuffer(END_WORD, np.uint8), np.array([0]), np.array([1])).view(np.int64)[0])
-# Texts are handled in slices of about so many characters.
-SLICE_BYTES = 1 << 23
 
 
 def discounts(sizes: dict[int, int]) -> list[float]:
@@ -182,13 +180,6 @@ def document_pairs(docs: DataFrame) -> DataFrame:
     return docs.select("key", "text", "learn").mapInArrow(count, "key long, pair long, before long, n int")
 
 
-def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` each, one row at least."""
-    for batch in batches:
-        rows = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
-        yield from (batch.slice(a, rows) for a in range(0, len(batch), rows))
-
-
 def letter_model(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Symbol of every byte, and the logarithm of each letter's chance after its history, from the known words."""
     known = words.where("count > 0").select("word")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.contamination import contamination
 from reelwright.llm.exact_duplicates import exact_duplicates
+from reelwright.llm.importance import resample
 from reelwright.llm.language import identify_language, language_samples
 from reelwright.llm.language_model import score_texts
 from reelwright.llm.near_duplicates import near_duplicates
@@ -20,6 +21,7 @@ from reelwright.llm.packing import pack_documents
 from reelwright.llm.personal_data import KINDS, personal_data
 from reelwright.llm.quality import score_quality
 from reelwright.llm.rows import with_row_key
+from reelwright.llm.simhash import similar_fingerprints
 from reelwright.llm.url_filter import Rule, judge_urls
 
 
@@ -109,3 +111,14 @@ def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = lot("doc_id", 5) == 1
     scored = score_texts(docs, key, ~held_out).withColumnRenamed("key", key)
     return docs.select(key, "doc_id", held_out.alias("held_out")).join(scored, key).drop(key)
+
+
+def fingerprint_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of documents with close fingerprints of every document."""
+    found = similar_fingerprints(read(spark, sf_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark texts."""
+    return resample(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark")).drop("row_key")

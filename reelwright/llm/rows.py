@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwright.operators.ordered import PART, PLACE, in_order
 from reelwright.session import materialize
 
 
@@ -44,6 +45,20 @@ def keep_rows(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     return docs.join(materialize(dropped.select(key)), key, "left_anti").drop(key)
 
 
+def with_position(rows: DataFrame, name: str, by: list[str], *order: Column) -> DataFrame:
+    """Adds ``name``, the place of each row, from 1, among those with equal ``by``, none of them null.
+
+    Rows are sorted by ranges, so one group that holds most of them fills many tasks.
+    """
+    ordered = in_order(rows, *map(F.col, by), *order)
+    before = Window.partitionBy(*by).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each group and stretch of the order.
+    parts = ordered.groupBy(PART, *by).agg(F.count(F.lit(1)).alias("_n"), F.min(PLACE).alias("_first"))
+    parts = materialize(parts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1))
+    return ordered.join(parts, [PART, *by]).withColumn(name, F.col(PLACE) + F.col("_start")) \
+        .drop(PART, PLACE, "_n", "_first", "_start")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is computed once however often ``body`` uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)

@@ -6,12 +6,16 @@ case. Texts come as Arrow string arrays; their UTF-8 bytes are read in place.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 PIECE_BYTES = 1 << 20
+# Texts are handled in slices of about so many bytes.
+SLICE_BYTES = 1 << 23
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
@@ -20,6 +24,13 @@ LOWER[65:91] += np.uint64(32)
 LOWER += np.uint64(1)
 
 
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` each, one row at least."""
+    for batch in batches:
+        rows = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
+        yield from (batch.slice(a, rows) for a in range(0, len(batch), rows))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit numbers whose output bits all depend on all input bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
