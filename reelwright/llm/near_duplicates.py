@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.graph import components
 from reelwright.llm.rows import with_row_key
-from reelwright.llm.words import mix, word_hashes
+from reelwright.llm.words import mix, sliced, word_hashes
 from reelwright.session import materialize
 
 SHINGLE_WORDS = 5
@@ -27,7 +27,7 @@ TREES = 32
 # and one of 0.8 with 1 in 70, however many documents share a prefix.
 DEPTH = 8
 # Rows and shingles that one task compares at once, per side.
-BLOCK_ROWS, BLOCK_SHINGLES = 1000, 2_000_000
+BLOCK_ROWS, BLOCK_SHINGLES = 1000, 500_000
 
 RANDOM = np.random.default_rng(20)
 MULTIPLIERS = RANDOM.integers(0, 1 << 63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -81,7 +81,7 @@ def signatures_of(sets: list[np.ndarray]) -> np.ndarray:
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Key, set size, two checksums of the set, and the prefixes of each document."""
-    for batch in batches:
+    for batch in sliced(batches):
         sets = shingle_sets(batch["text"])
         filled = [s for s in sets if len(s)]
         near = np.zeros((len(sets), TREES), np.int64)
@@ -105,7 +105,7 @@ def candidate_edges(sketches: DataFrame) -> DataFrame:
 
 
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         sets = pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())
         yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("key", "component", "blocks")), sets],
                                          ["key", "component", "blocks", "shingles"])
@@ -188,15 +188,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = materialize(rows.mapInArrow(
         sketch, "key long, n_shingles long, sum1 long, sum2 long, near array<long>"))
     filled = sketches.where("n_shingles > 0")
-    equal = filled.groupBy("n_shingles", "sum1", "sum2").agg(F.min("key").alias("first"))
+    # Stored, so that Spark can split the rows of a text that very many documents share.
+    equal = materialize(filled.groupBy("n_shingles", "sum1", "sum2").agg(F.min("key").alias("first")))
     # Equal sets are compared once, by their first document.
     firsts = filled.join(equal.select(F.col("first").alias("key")), "key", "left_semi")
     candidates = components(candidate_edges(firsts))
     links = components(confirmed_edges(rows, candidates, filled.select("key", "n_shingles"), percent))
-    groups = (sketches.select("key", "n_shingles", "sum1", "sum2")
-              .join(equal, ["n_shingles", "sum1", "sum2"], "left")
-              .join(links.withColumnRenamed("node", "first"), "first", "left")
-              .select("key", "n_shingles", F.coalesce("component", "first", "key").alias("group")))
+    named = materialize(equal.join(links.withColumnRenamed("node", "first"), "first", "left")
+                        .select("n_shingles", "sum1", "sum2", F.coalesce("component", "first").alias("group")))
+    groups = filled.select("key", "n_shingles", "sum1", "sum2").join(named, ["n_shingles", "sum1", "sum2"]) \
+        .select("key", "n_shingles", "group") \
+        .unionByName(sketches.where("n_shingles = 0").select("key", "n_shingles", F.col("key").alias("group")))
     ids = docs.select(F.col(key).alias("key"), F.col(id_col).alias("id"))
     return (groups.join(ids, "key")
             .join(ids.select(F.col("key").alias("group"), F.col("id").alias("component_id")), "group")
