@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reelwright.functions import text
 from reelwright.functions.variants import flatten_text, is_present_value, json_text, kind
@@ -232,6 +233,35 @@ def scraped_page_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.when(outcome == "in film table", F.col("rows")).otherwise(0).alias("film_rows"))
 
 
+def plain_title(title: F.Column) -> F.Column:
+    """A title's letters and digits in lower case, without a final remark in round brackets; NULL if none are left."""
+    bare = F.regexp_replace(F.trim(title), r"\([^()]*\)$", "")
+    return F.nullif(F.regexp_replace(F.lower(bare), r"[^\p{L}\p{Nd}]", ""), F.lit(""))
+
+
+def match_unlinked_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Film pages without a usable link, matched to the catalogue by title and year.
+
+    Left out are catalogue films that a linked page already has. ``sure`` is
+    true if the page fits one film only, and the film one page only.
+    """
+    rec = F.col("rec")
+    as_text = lambda key: F.try_variant_get(F.element_at(rec, F.lit(key)), "$", "string")
+    by_director = records.key_presence_filter(rec, any_of=rules.DIRECTOR_KEYS, none_of=rules.EXCLUDED_KEYS)
+    linked = records.key_presence_filter(rec, all_of=rules.REQUIRED_KEYS)
+    pages = materialize(films.with_imdb_id(_records(spark, sf_dir).where(by_director)).select(
+        "ord", "imdb_id", linked.alias("linked"), plain_title(as_text("title")).alias("name"), as_text("year").alias("year")))
+    rows = films.catalog_not_adult(read_catalog(spark, sf_dir)).select(
+        F.col("id").alias("catalog_id"), "imdb_id", plain_title(F.col("title")).alias("name"),
+        F.substring("release_date", 1, 4).alias("year"))
+    taken = rows.join(pages.where("linked").select("imdb_id"), "imdb_id", "left_semi").select("catalog_id")
+    open_films = rows.join(taken, "catalog_id", "left_anti").drop("imdb_id")
+    lost = pages.join(rows.select("imdb_id"), "imdb_id", "left_anti")
+    found = materialize(lost.join(open_films, ["name", "year"]).select("ord", "catalog_id").distinct())
+    alone = lambda side: F.count(F.lit(1)).over(Window.partitionBy(side)) == 1
+    return found.select("ord", "catalog_id", (alone("ord") & alone("catalog_id")).alias("sure"))
+
+
 # ---------------------------------------------------------------- expected-result SQL
 # Plain SQL stating what some of the queries above return, over a view named
 # wiki_films. Tests run it in DuckDB and compare.
@@ -279,3 +309,22 @@ SELECT ord, CAST(value AS VARCHAR) AS value, body
 FROM wiki_films, json_each(body)
 WHERE key = 'Arabic' AND type <> 'NULL'
 """
+
+_PLAIN_TITLE = r"""nullif(regexp_replace(lower(regexp_replace(trim({}), '\([^()]*\)$', '')), '[^\p{{L}}\p{{Nd}}]', '', 'g'), '')"""
+
+MATCH_UNLINKED_PAGES_SQL = f"""
+WITH listed AS (SELECT * FROM catalog_films WHERE adult = 'False'),
+pages AS (
+    SELECT ord, nullif(regexp_extract({_LINK}, 'tt[0-9]{{7}}'), '') AS imdb_id, {_PLAIN_TITLE.format("body->>'$.title'")} AS title, body->>'$.year' AS year,
+           {_FEATURE} AS feature
+    FROM wiki_films
+    WHERE (list_contains(json_keys(body), 'Director') OR list_contains(json_keys(body), 'Directed by'))
+      AND NOT list_contains(json_keys(body), 'No. of episodes')),
+free AS (SELECT id, {_PLAIN_TITLE.format("title")} AS title, release_date FROM listed
+         WHERE id NOT IN (SELECT id FROM listed WHERE imdb_id IN (SELECT imdb_id FROM pages WHERE feature))),
+found AS (SELECT DISTINCT p.ord, f.id AS catalog_id FROM pages p JOIN free f
+          ON p.title = f.title AND starts_with(f.release_date, p.year)
+          WHERE NOT EXISTS (SELECT 1 FROM listed l WHERE l.imdb_id = p.imdb_id))
+SELECT ord, catalog_id, count(*) OVER (PARTITION BY ord) = 1 AND count(*) OVER (PARTITION BY catalog_id) = 1 AS sure
+FROM found
+"""

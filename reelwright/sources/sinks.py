@@ -70,6 +70,12 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote in this run."""
+    fs, hpath = _hadoop_fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _hadoop_fs(spark, path)
     if not fs.exists(hpath):
