@@ -90,7 +90,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     turns = chosen.join(messages, F.expr("tree <=> t and message = m")).select(
         "tree", "branch", "at", F.coalesce("role", F.lit("")).alias("role"),
         escaped(F.coalesce("text", F.lit(""))).alias("text"))
-    head = F.concat(F.lit(START), one_line(F.col("role")), F.lit("\n"))
+    head = F.concat(F.lit(START), escaped(one_line(F.col("role"))), F.lit("\n"))
     turns = turns.withColumn("head", head).withColumn("turn", F.concat("head", "text", F.lit(END)))
     before = Window.partitionBy("tree", "branch").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.length("turn")).over(before), F.lit(0)) + F.length("head") + 1
@@ -106,7 +106,7 @@ def read_turns(formatted: Column) -> Column:
     parts = F.slice(F.split(formatted, r"<\|im_start\|>", -1), 2, F.length(formatted))
     body = F.transform(parts, lambda p: F.substring(p, F.lit(1), F.length(p) - len(END)))
     return F.transform(body, lambda p: F.struct(
-        many_lines(F.substring_index(p, "\n", 1)).alias("role"),
+        many_lines(unescaped(F.substring_index(p, "\n", 1))).alias("role"),
         unescaped(F.substring(p, F.length(F.substring_index(p, "\n", 1)) + 2, F.length(p))).alias("text")))
 
 

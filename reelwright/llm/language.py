@@ -20,9 +20,9 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from reelwright.llm.rows import unused_name
 
 UNKNOWN = "und"
-# Bound of the sample that is learnt per language: so many documents, and so
-# many characters of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 40, 500
+# Bound of the sample that is learnt per language: so many whole documents, the
+# last of them that which reaches so many characters.
+SAMPLE_DOCS, SAMPLE_CHARS = 40, 20_000
 # Texts are parsed in parts of so many characters, all parts side by side.
 PART = 512
 # Characters that are held at once.
@@ -152,15 +152,18 @@ def parser(samples: tuple[tuple[str, str], ...]) -> Parser:
 
 def language_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      lang_col: str = "lang") -> tuple[tuple[str, str], ...]:
-    """Sample text of each language: the beginnings of ``SAMPLE_DOCS`` labelled documents, chosen by a hash of their id.
+    """Sample text of each language: whole labelled documents, chosen by a hash of their id.
 
-    Rows without a label, an id or a letter teach nothing.
+    Those that are longer than a tenth of the sample come last, so they only
+    teach languages with few others. Rows without a label or a letter teach nothing.
     """
     rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")) \
-        .select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"),
-                F.xxhash64(id_col).alias("lot"))
-    first = Window.partitionBy("lang").orderBy("lot", "text")
-    chosen = rows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_DOCS)
+        .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("lot"),
+                (10 * F.length(text_col) > SAMPLE_CHARS).alias("long"))
+    first = Window.partitionBy("lang").orderBy("long", "lot", "text")
+    before = F.sum(F.length("text")).over(Window.partitionBy("lang").orderBy("n")) - F.length("text")
+    chosen = rows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_DOCS) \
+        .withColumn("before", before).where(F.col("before") < SAMPLE_CHARS)
     texts = chosen.groupBy("lang").agg(F.sort_array(F.collect_list("text")).alias("texts"))
     return tuple(sorted((r["lang"], " ".join(r["texts"])) for r in texts.collect()))
 

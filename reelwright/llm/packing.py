@@ -32,13 +32,13 @@ def byte_encoding(tokenizer_file: str) -> tiktoken.Encoding:
     """The byte-level tokenizer of a ``tokenizers`` file, in the library that encodes texts fastest."""
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = json.load(file)
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     # Such files write a printable byte as its character and the others, in order, as those from 256 on.
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in shown]
     byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(others)}
     ranks = {bytes(byte[c] for c in token): k for token, k in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 @lru_cache(1)
@@ -109,7 +109,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     """All documents as pieces of sequences of at most ``room`` tokens.
 
     Every document is its tokens and then ``end_id``; null and empty texts are
-    only that. Returns one row per piece: the document's key (``row_key``) and
+    only that. The names of special tokens in a text give those tokens, as the
+    file's own library does it. Returns one row per piece: the document's key (``row_key``) and
     id, ``start`` (its tokens before the piece), ``length``, ``doc_tokens``,
     ``ids`` (the piece's token ids as little-endian unsigned 32-bit numbers),
     ``sequence_id``, and ``offset`` in the sequence, without gaps from 0. Each
@@ -121,9 +122,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     kind = dict(docs.dtypes)[id_col]
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(tokenizer_file).encode_ordinary
+        encode = encoding(tokenizer_file).encode
         for batch in batches:
-            ids = [array("I", [*encode(t or ""), end_id]).tobytes() for t in batch["text"].to_pylist()]
+            ids = [array("I", [*encode(t or "", allowed_special="all"), end_id]).tobytes() for t in batch["text"].to_pylist()]
             cuts = [(k, a) for k, t in enumerate(ids) for a in range(0, len(t), 4 * room)]
             row = pa.array([c[0] for c in cuts], pa.int64())
             parts = [ids[k][a:a + 4 * room] for k, a in cuts]

@@ -2,8 +2,9 @@
 
 Rules decide the addresses they fit. For all others, trust spreads from hosts
 that rules allow along links, and distrust spreads against the links from
-hosts that rules block: who links to a bad host is suspect. Both are
-personalised PageRanks over the graph of hosts.
+hosts that rules block: who links to bad hosts is suspect. Both are
+personalised PageRanks over the graph of hosts. A third one, against the links
+from all hosts alike, says how much distrust a host would get by chance.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ class Rule(NamedTuple):
     path: str
 
 
-# Steps that rank is passed on, and the share of it that is passed on each time.
-STEPS, DAMPING = 8, 0.85
+# The share of rank that is passed on each time, and how little may still move in the end, of 1 in all.
+DAMPING, SETTLED = 0.85, 1e-3
+RANKS = ["trust", "distrust", "even"]
 
 
 def host_of(url: Column) -> Column:
@@ -48,24 +50,14 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> tuple[Column,
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Different hosts that pages link (``a`` to ``b``), and each host with its parent domain, both ways."""
-    target = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"""(?i)href\s*=\s*["']?([a-z]+://[^/?#"'\s>]+)"""), 1)
-    links = pages.select(F.col("host").alias("a"), F.explode(F.array_distinct(target)).alias("url")) \
-        .select("a", host_of(F.col("url")).alias("b"))
-    names = materialize(pages.select("host").unionByName(links.select(F.col("b").alias("host"))).distinct())
-    # A host's parents: its name without the first label, without the first two, and so on down to two labels.
-    labels = F.split("host", r"\.")
-    cuts = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
-                       lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    steps = names.select(cuts.alias("c")).select(F.explode(F.arrays_zip(
-        F.slice("c", 1, F.size("c") - 1).alias("a"), F.slice("c", 2, F.size("c")).alias("b"))).alias("s")) \
-        .select("s.*").where("a is not null and b is not null").distinct()
-    both = steps.unionByName(steps.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return links.unionByName(both).where("a <> b and a <> '' and b <> ''").distinct()
-
-
-def host_trust(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``host``, ``trust`` and ``distrust``, from ``seeds`` with the same columns."""
+    """Different hosts that pages link, ``a`` to ``b``; links without a scheme count too."""
+    target = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"""(?i)href\s*=\s*["']?(?:[a-z]+:)?(//[^/?#"'\s>]+)"""), 1)
+    return pages.select(F.col("host").alias("a"), F.explode(F.array_distinct(target)).alias("url")) \
+        .select("a", host_of(F.concat(F.lit(":"), "url")).alias("b")).where("a <> b and a <> '' and b <> ''").distinct()
+
+
+def host_ranks(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """What reaches each ``host`` over links of the ``trust``, ``distrust`` and ``even`` shares that ``seeds`` start with."""
     links = materialize(links)
     out = links.groupBy("a").agg((1 / F.count(F.lit(1))).alias("share"))
     into = links.groupBy("b").agg((1 / F.count(F.lit(1))).alias("share"))
@@ -74,29 +66,32 @@ def host_trust(links: DataFrame, seeds: DataFrame) -> DataFrame:
         links.join(out, "a").select(F.col("a").alias("host"), F.col("b").alias("to"), "share", zero.alias("back"))
         .unionByName(links.join(into, "b").select(F.col("b").alias("host"), F.col("a").alias("to"), zero.alias("share"),
                                                   F.col("share").alias("back"))))
-    sums = seeds.agg(F.greatest(F.sum("trust"), F.lit(1e-9)).alias("t"), F.greatest(F.sum("distrust"), F.lit(1e-9)).alias("d"))
-    start = materialize(seeds.crossJoin(F.broadcast(sums)).select(
-        "host", (F.col("trust") / F.col("t")).alias("trust"), (F.col("distrust") / F.col("d")).alias("distrust")))
-    ranks = start
-    for _ in range(STEPS):
-        passed = ranks.join(flows, "host").select(
-            F.col("to").alias("host"), (DAMPING * F.col("trust") * F.col("share")).alias("trust"),
-            (DAMPING * F.col("distrust") * F.col("back")).alias("distrust"))
-        again = start.select("host", *(((1 - DAMPING) * F.col(c)).alias(c) for c in ("trust", "distrust")))
-        ranks = materialize(passed.unionByName(again).groupBy("host").agg(
-            F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")))
-    return ranks
-
-
-def judge_urls(pages: DataFrame, rules: list[Rule], threshold: float = 1.0, id_col: str = "page_id",
+    sums = seeds.agg(*(F.sum(c).alias(c) for c in RANKS)).first()
+    start = materialize(seeds.select("host", *((F.col(c) / (sums[c] or 1.0)).alias(c) for c in RANKS)))
+    reached, moved = start.select("host", *(zero.alias(c) for c in RANKS)), 1.0
+    while moved > SETTLED:
+        # What arrived, and each seed's own share anew, goes on to the next hosts.
+        ranks = reached.unionByName(start.select("host", *(((1 - DAMPING) * F.col(c)).alias(c) for c in RANKS)))
+        again = materialize(ranks.join(flows, "host").groupBy(F.col("to").alias("host")).agg(
+            *(F.sum(DAMPING * F.col(c) * F.col("share" if c == "trust" else "back")).alias(c) for c in RANKS)))
+        change = again.unionByName(reached.select("host", *((-F.col(c)).alias(c) for c in RANKS))) \
+            .groupBy("host").agg(*(F.abs(F.sum(c)).alias(c) for c in RANKS))
+        moved = max(v or 0.0 for v in change.agg(*(F.sum(c) for c in RANKS)).first())
+        reached = again
+    return reached
+
+
+def judge_urls(pages: DataFrame, rules: list[Rule], threshold: float = 2.0, id_col: str = "page_id",
                url_col: str = "url", html_col: str = "html") -> DataFrame:
     """A verdict, ``allow`` or ``block``, for the address of every page.
 
     Returns one row per row of ``pages``: its id, ``host``, ``path``, ``rule``
     (the longest that fits the host, or a domain above it, and the beginning
     of the path; null if none does) and ``verdict``, the rule's or else the
-    host's. A host is blocked when its distrust exceeds ``threshold`` times its
-    trust; hosts that neither reaches are allowed. Null addresses and those
+    host's. A host is blocked when more distrust than trust reaches it over
+    links, and ``threshold`` times as much as by chance: its links lead to
+    blocked hosts that much more often than others' do. Rules that block some
+    paths of a host leave its other pages alone. Null addresses and those
     without ``://`` have an empty host and path, and are allowed. Repeated rows
     are judged each.
     """
@@ -104,11 +99,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule], threshold: float = 1.0, id_c
                        path_of(F.col(url_col)).alias("path"), F.col(html_col).alias("html"))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     own = own.withColumn("rule", rule).withColumn("ruled", verdict)
-    # A host counts as a seed by the shares of its pages that rules allow and block.
+    # A host is a seed by the shares of its pages that rules allow and block.
     seeds = own.where("host <> ''").groupBy("host").agg(
         F.avg((F.coalesce("ruled", F.lit("")) == "allow").cast("double")).alias("trust"),
-        F.avg((F.coalesce("ruled", F.lit("")) == "block").cast("double")).alias("distrust"))
-    ranks = host_trust(host_links(own), seeds)
-    blocked = ranks.where(F.col("distrust") > threshold * F.col("trust")).select("host", F.lit("block").alias("spread"))
+        F.avg((F.coalesce("ruled", F.lit("")) == "block").cast("double")).alias("distrust"), F.lit(1.0).alias("even"))
+    suspect = (F.col("distrust") > F.col("trust")) & (F.col("distrust") > threshold * F.col("even"))
+    blocked = host_ranks(host_links(own), seeds).where(suspect).select("host", F.lit("block").alias("spread"))
     return own.drop("html").join(blocked, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", "spread", F.lit("allow")).alias("verdict"))
