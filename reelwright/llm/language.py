@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from reelwright.llm.rows import unused_name
+from reelwright.llm.words import sliced
 
 UNKNOWN = "und"
 # Bound of the sample that is learnt per language: so many whole documents, the
@@ -26,7 +27,7 @@ SAMPLE_DOCS, SAMPLE_CHARS = 40, 20_000
 # Texts are parsed in parts of so many characters, all parts side by side.
 PART = 512
 # Characters that are held at once.
-SLICE = 1 << 21
+SLICE = 1 << 19
 
 
 def normal_letters(text: str) -> str:
@@ -79,16 +80,17 @@ class Parser:
                 if len(form) == 1:
                     self.codes[ord(form)] = k
         # One table for all languages: states are the places of their rows.
-        width, rows, self.starts = len(letters) + 2, [], []
+        width, tables, base, self.starts = len(letters) + 2, [np.zeros(0, np.int32)], 0, []
         for text in texts:
-            steps, base = suffix_automaton(text), len(rows)
+            steps = suffix_automaton(text)
             self.starts.append(base * width)
-            for to in steps:
-                row = np.zeros(width, np.int32)
+            table = np.zeros((len(steps), width), np.int32)
+            for row, to in zip(table, steps):
                 for c, target in to.items():
                     row[codes[c]] = (base + target) * width
-                rows.append(row)
-        self.table = np.concatenate(rows) if rows else np.zeros(0, np.int32)
+            tables.append(table.ravel())
+            base += len(steps)
+        self.table = np.concatenate(tables)
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases per language and text, and the letters of each text."""
@@ -181,7 +183,7 @@ def identify_language(docs: DataFrame, samples: tuple[tuple[str, str], ...], tex
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = parser(samples)
-        for batch in batches:
+        for batch in sliced(batches):
             found, letters = own.phrases([t or "" for t in batch[len(keep)].to_pylist()])
             if len(samples):
                 ranked = np.sort(found, axis=0)

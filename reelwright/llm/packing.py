@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.rows import with_row_key
+from reelwright.llm.words import sliced
 
 # Pieces that are packed together.
 GROUP_PIECES = 8192
@@ -123,7 +124,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoding(tokenizer_file).encode
-        for batch in batches:
+        for batch in sliced(batches):
             ids = [array("I", [*encode(t or "", allowed_special="all"), end_id]).tobytes() for t in batch["text"].to_pylist()]
             cuts = [(k, a) for k, t in enumerate(ids) for a in range(0, len(t), 4 * room)]
             row = pa.array([c[0] for c in cuts], pa.int64())

@@ -15,7 +15,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 PIECE_BYTES = 1 << 20
 # Texts are handled in slices of about so many bytes.
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 21
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
