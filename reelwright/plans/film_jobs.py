@@ -414,6 +414,29 @@ def film_catalog_etl(spark: SparkSession, sf_dir: str, films_table: str | None =
     return spark.read.parquet(films_target)
 
 
+def lists_as_text(rows: DataFrame) -> DataFrame:
+    """Every column that holds a list as compact JSON text, since SQL databases have no lists; NULL stays NULL."""
+    return rows.select(*[F.to_json(name).alias(name) if kind.startswith("array") else F.col(name)
+                         for name, kind in rows.dtypes])
+
+
+def load_film_database(spark: SparkSession, sf_dir: str, films_table: sinks.JdbcTarget | None = None,
+                       ratings_table: sinks.JdbcTarget | None = None) -> DataFrame:
+    """Load films with their rating counts, and the raw ratings, into a SQL database.
+
+    The films table must not exist yet; ratings are appended. Rows written and
+    seconds taken are logged. Returns the film rows as the database gets them;
+    a table that is not named is not written.
+    """
+    rows = materialize(lists_as_text(films_with_rating_counts(spark, sf_dir)))
+    if films_table:
+        start = time.time()
+        log.info("films table: %d rows in %.1f seconds", sinks.create_table(rows, films_table), time.time() - start)
+    if ratings_table:
+        log.info("ratings table: %s", sinks.append_with_audit(read_ratings(spark, sf_dir), ratings_table))
+    return rows
+
+
 def analysis_film_table(spark: SparkSession, sf_dir: str, films_table: str | None = None) -> DataFrame:
     """The analysis variant: box-office ranges collapsed, wrong matches by
     date dropped, no rating columns; written as a new films table."""

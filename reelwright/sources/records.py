@@ -12,9 +12,10 @@ from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reelwright.functions.variants import json_text
-from reelwright.session import apply_job_conf
+from reelwright.session import apply_job_conf, materialize
 
 REC = "rec"
 
@@ -49,24 +50,68 @@ def fields_as_text(rec: Column) -> Column:
     return F.transform_values(rec, lambda k, v: json_text(v))
 
 
+PLACE = ["file_no", "block"]
+
+
+def earlier_sum(rows: DataFrame, value: str) -> DataFrame:
+    """``rows`` with ``value`` replaced by its sum over all earlier rows of the file.
+
+    Each block of a file is summed by itself, and then one row per block.
+    """
+    within = Window.partitionBy(*PLACE).orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("file_no").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*PLACE).agg(F.sum(value).alias("_n")).select(*PLACE, F.sum("_n").over(before).alias("_before"))
+    zero = F.lit(0)
+    return rows.join(blocks, PLACE).withColumn(
+        value, F.coalesce(F.sum(value).over(within), zero) + F.coalesce("_before", zero)).drop("_before")
+
+
 def read_json_array_records(spark: SparkSession, path: str) -> DataFrame:
     """Scraped pages from JSON files that each hold one array of objects.
 
     Returns ``(ord, body)``: ``body`` is each object's JSON text and ``ord``
     its position, file number (files in path order) times 2^32 plus the
     position in its file, so ordering by ``ord`` is file order. A truncated
-    or malformed file fails the read rather than silently giving no rows.
-    Each file is parsed whole by one task, so large inputs should be split
-    into many files.
+    file, or one with anything else between its objects, fails the read.
+
+    A large file is read by many tasks. It is cut at every closing brace,
+    wherever that stands. Whether a piece begins inside a string follows from
+    the quotes in all pieces before it, and then the braces outside strings
+    tell which pieces make up an object.
     """
-    raw = spark.read.text(path, wholetext=True)
+    raw = spark.read.text(path, lineSep="}")
     files = sorted({urlparse(p).path for p in raw.inputFiles()})
     index = spark.createDataFrame([(i, p) for i, p in enumerate(files)], "file_no bigint, file_key string")
-    items = raw.select(F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")).alias("file_key"),
-                       F.posexplode(F.from_json("value", "array<string>", {"mode": "FAILFAST"}))
-                       .alias("pos", "body"))
-    return (items.join(index, "file_key")
-            .select((F.col("file_no") * F.lit(1 << 32) + F.col("pos")).alias("ord"), "body"))
+    pieces = materialize(raw.select(
+        F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")).alias("file_key"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"), "value")
+        .join(index, "file_key").drop("file_key"))
+    # Without escapes, quotes and strings are easy to tell.
+    plain = F.regexp_replace("value", r"(?s)\\.", "")
+    braces = lambda text: F.length(F.regexp_replace(F.regexp_replace(text, '"[^"]*("|$)', ""), "[^{]", ""))
+    marks = materialize(pieces.select(
+        *PLACE, "row", F.length(F.regexp_replace(plain, '[^"]', "")).alias("quotes"), braces(plain).alias("outside"),
+        braces(F.regexp_replace(plain, '^[^"]*("|$)', "")).alias("inside")))
+    state = earlier_sum(marks.withColumn("own", F.col("quotes")), "quotes")
+    begins_inside, ends_inside = F.col("quotes") % 2 == 1, (F.col("quotes") + F.col("own")) % 2 == 1
+    depth = F.when(begins_inside, F.col("inside")).otherwise(F.col("outside")) - F.when(ends_inside, 0).otherwise(1)
+    depths = earlier_sum(materialize(state.select(*PLACE, "row", depth.alias("depth"), depth.alias("change"),
+                                                  ends_inside.alias("open"))), "depth")
+    ended = (~F.col("open") & (F.col("depth") + F.col("change") == 0)).cast("int")
+    numbered = earlier_sum(materialize(depths.select(*PLACE, "row", ended.alias("object"))), "object")
+    # What follows the last object is an object of its own until here.
+    objects = pieces.join(numbered, [*PLACE, "row"]).groupBy("file_no", "object").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("block", "row", "value")))["value"], "}").alias("text"))
+    last = objects.groupBy("file_no").agg(F.max("object").alias("last"))
+    first, end = F.col("object") == 0, F.col("object") == F.col("last")
+    expected = F.when(end, F.when(first, r"^\s*\[\s*\]\s*$").otherwise(r"^\s*\]\s*$")) \
+        .otherwise(F.when(first, r"^\s*\[\s*\{").otherwise(r"^\s*,\s*\{"))
+    wrong = F.raise_error(F.concat_ws(" ", F.lit("no whole array of JSON objects:"), "file_key", F.lit("at object"),
+                                      F.col("object").cast("string"))).cast("boolean")
+    # Files without any text have no objects, which is wrong too.
+    return index.join(objects.join(last, "file_no"), "file_no", "left").where(F.when(F.regexp_like("text", expected), ~end).otherwise(wrong)).select(
+        (F.col("file_no") * F.lit(1 << 32) + F.col("object")).alias("ord"),
+        F.concat(F.regexp_replace("text", r"^\s*[\[,]\s*", ""), F.lit("}")).alias("body"))
 
 
 def read_json_lines_records(spark: SparkSession, path: str) -> DataFrame:

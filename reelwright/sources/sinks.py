@@ -99,15 +99,11 @@ def write_table(df: DataFrame, target, mode: str = "errorifexists") -> int:
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if isinstance(target, JdbcTarget):
-        # A JDBC write reports no metrics, so the written rows are counted
-        # afterwards; they are kept cached meanwhile rather than recomputed.
-        df.persist()
-        try:
-            writer, props = _jdbc_writer(df, target, mode)
-            writer.jdbc(target.url, target.table, properties=props)
-            return df.count()
-        finally:
-            df.unpersist()
+        # A JDBC write reports no metrics, so the rows are counted by themselves.
+        # That is cheap for a stored table; store the result of a long job first.
+        writer, props = _jdbc_writer(df, target, mode)
+        writer.jdbc(target.url, target.table, properties=props)
+        return df.count()
     observed.write.mode(mode).parquet(target)
     return int(obs.get.get("rows", 0))
 
@@ -140,13 +136,9 @@ def reload_table(df: DataFrame, target) -> int:
     """
     spark = df.sparkSession
     if isinstance(target, JdbcTarget):
-        df.persist()
-        try:
-            writer, props = _jdbc_writer(df, target, "overwrite")
-            writer.option("truncate", True).jdbc(target.url, target.table, properties=props)
-            return df.count()
-        finally:
-            df.unpersist()
+        writer, props = _jdbc_writer(df, target, "overwrite")
+        writer.option("truncate", True).jdbc(target.url, target.table, properties=props)
+        return df.count()
     if not path_exists(spark, target):
         raise FileNotFoundError(f"table {target} does not exist")
     schema = spark.read.parquet(target).schema

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelwright.functions import casts
 from reelwright.plans import film_jobs, rules
@@ -182,3 +183,16 @@ def test_integer_text_is_strict(spark):
     rows = spark.createDataFrame([("12",), ("-3",), ("12\n",), ("9" * 20,), ("1.0",)], "t string")
     got = [r[0] for r in rows.select(casts.is_integer_text(rows["t"])).collect()]
     assert got == [True, True, False, False, False]
+
+
+def test_lists_become_json_text(spark):
+    rows = spark.createDataFrame([(["a", 'é "b"'], "x"), ([], None), (None, "y")], "names array<string>, other string")
+    assert [tuple(r) for r in film_jobs.lists_as_text(rows).collect()] == [('["a","é \\"b\\""]', "x"), ("[]", None), (None, "y")]
+
+
+def test_film_database_rows(spark, small_dir):
+    """Without a database named, the rows are those of the film job, their lists readable again."""
+    want = film_jobs.films_with_rating_counts(spark, small_dir)
+    got = film_jobs.load_film_database(spark, small_dir)
+    back = got.select(*[F.from_json(c, "array<string>").alias(c) if t.startswith("array") else F.col(c) for c, t in want.dtypes])
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, want.collect()))

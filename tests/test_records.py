@@ -1,5 +1,8 @@
 """Record operators on small pages built here (all titles and names made up)."""
 
+import json
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,9 +132,6 @@ def test_flatten_and_irregular_cells(spark, scratch):
 
 
 def test_read_json_array_files_in_file_order(spark, scratch):
-    import json
-    import os
-
     from reelwright.sources.records import read_json_array_records
 
     folder = os.path.join(scratch, "pages")
@@ -155,8 +155,6 @@ def test_sparse_report_over_record_maps(spark, scratch):
 
 
 def test_truncated_json_array_file_fails(spark, scratch):
-    import os
-
     from reelwright.sources.records import read_json_array_records
 
     folder = os.path.join(scratch, "cut")
@@ -168,9 +166,6 @@ def test_truncated_json_array_file_fails(spark, scratch):
 
 
 def test_read_json_lines_in_file_order_across_splits(spark, scratch):
-    import json
-    import os
-
     from reelwright.sources.records import read_json_lines_records
 
     folder = os.path.join(scratch, "lines")
@@ -190,3 +185,37 @@ def test_read_json_lines_in_file_order_across_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert [json.loads(r.body)["title"] for r in rows] == titles["a.jsonl"] + titles["b.jsonl"]
     assert len({r.ord for r in rows}) == len(rows)
+
+
+@pytest.mark.parametrize("block", [64, 1 << 27])
+def test_one_json_array_is_read_in_blocks(spark, scratch, block):
+    from reelwright.sources.records import read_json_array_records
+
+    # Made-up pages with braces, quotes and backslashes inside strings.
+    pages = [{"a": "}{" * k, "b": {"c": [{"d": '"}'}, "\\"]}, "é}": None} for k in range(20)] + [{}, {"x": "\\\\\"},{"}]
+    path = os.path.join(scratch, "pages.json")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(" [\n" + " ,\n".join(json.dumps(p, ensure_ascii=False, indent=k % 2 or None) for k, p in enumerate(pages)) + "\n]\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        rows = read_json_array_records(spark, path).orderBy("ord").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [json.loads(r.body) for r in rows] == pages
+    assert [r.ord for r in rows] == list(range(len(pages)))
+
+
+@pytest.mark.parametrize("text,good", [("[]", True), ('[{"a": 1}', False), ('[{"a": 1}, {"b', False), ('[{"a": 1} {"b": 2}]', False),
+                                       ('[{"a": 1}, 5]', False), ('[{"a": "}]', False), ("", False)])
+def test_only_whole_arrays_of_objects_are_read(spark, scratch, text, good):
+    from reelwright.sources.records import read_json_array_records
+
+    path = os.path.join(scratch, "pages.json")
+    with open(path, "w") as f:
+        f.write(text)
+    if good:
+        assert read_json_array_records(spark, path).count() == 0
+    else:
+        with pytest.raises(Exception, match="JSON"):
+            read_json_array_records(spark, path).count()
