@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelwright.sources.sinks import list_names, path_exists, remove_folder
 
@@ -58,17 +59,18 @@ class FoldedTable:
         return self.fold(rows.parquet(*paths) if paths else self.spark.createDataFrame([], self.schema))
 
 
-def keep_current(table: FoldedTable, arriving: DataFrame, update: Callable[[DataFrame], DataFrame], checkpoint: str,
-                 available_now: bool = True, processing_time: str = "1 minute"):
-    """Run a stream whose batches ``update`` turns into rows of ``table``.
-
-    With ``available_now`` it takes all that has arrived and stops; otherwise it
-    keeps running on a timer. Progress lies in ``checkpoint``.
-    """
-    writer = arriving.writeStream.foreachBatch(lambda batch, n: table.write(update(batch), n)) \
-        .option("checkpointLocation", checkpoint)
+def run(writer: DataStreamWriter, available_now: bool, processing_time: str) -> StreamingQuery:
+    """Start a stream; with ``available_now`` it takes all that has arrived and stops, or else runs on a timer."""
     if not available_now:
         return writer.trigger(processingTime=processing_time).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def keep_current(table: FoldedTable, arriving: DataFrame, update: Callable[[DataFrame], DataFrame], checkpoint: str,
+                 available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
+    """Run a stream whose batches ``update`` turns into rows of ``table``; progress lies in ``checkpoint``."""
+    writer = arriving.writeStream.foreachBatch(lambda batch, n: table.write(update(batch), n)) \
+        .option("checkpointLocation", checkpoint)
+    return run(writer, available_now, processing_time)

@@ -3,8 +3,8 @@
 Progress lives in each query's checkpoint folder, so a stopped job restarted
 with the same checkpoint continues where it stopped. Sinks are written so
 that a micro-batch replayed after a failure produces the same files again:
-the Parquet file sink keeps its own commit log, and ``foreachBatch`` writers
-overwrite a folder named by the batch id.
+the Parquet file sink keeps its own commit log, and the tables of counts
+overwrite a folder named by the batch.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.operators.reconcile import rating_column_name, rating_pivot
-from reelwright.sources.sinks import list_names, path_exists
+from reelwright.operators.reconcile import attach_counts, rating_column_name, rating_counts, rating_pivot
+from reelwright.sources.sinks import path_exists
 from reelwright.sources.tables import RATINGS_SCHEMA
+from reelwright.streaming.folded import FoldedTable, keep_current, run
 
 
 def ratings_stream(spark: SparkSession, source: str, files_per_batch: int = 16,
@@ -32,18 +33,10 @@ def ratings_stream(spark: SparkSession, source: str, files_per_batch: int = 16,
     return reader.parquet(source)
 
 
-def _run(writer, available_now: bool, processing_time: str | None):
-    if available_now:
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-        return q
-    return writer.trigger(processingTime=processing_time or "1 minute").start()
-
-
 def stream_ratings_load(spark: SparkSession, source: str, target: str, checkpoint: str,
                         files_per_batch: int = 16, file_pattern: str | None = None,
                         available_now: bool = True,
-                        processing_time: str | None = None):
+                        processing_time: str = "1 minute"):
     """Append arriving ratings to the Parquet table ``target``, exactly once.
 
     The file sink records every committed batch in the table's metadata log,
@@ -54,167 +47,78 @@ def stream_ratings_load(spark: SparkSession, source: str, target: str, checkpoin
     writer = (ratings_stream(spark, source, files_per_batch, file_pattern).writeStream
               .format("parquet").option("path", target)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, available_now, processing_time)
+    return run(writer, available_now, processing_time)
+
+
+def counts_table(spark: SparkSession, target: str, compact_every: int = 16) -> FoldedTable:
+    """Ratings per film and star value, as increments that add up."""
+    return FoldedTable(spark, target, "movie_id bigint, rating double, count bigint", lambda rows: rows.groupBy(
+        "movie_id", "rating").agg(F.sum("count").alias("count")), compact_every)
 
 
 def stream_rating_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
                          files_per_batch: int = 16, file_pattern: str | None = None,
-                         available_now: bool = True, processing_time: str | None = None,
+                         available_now: bool = True, processing_time: str = "1 minute",
                          compact_every: int = 16):
     """Keep exact per-(film, star) counts as ratings arrive.
 
-    A stateful streaming aggregation holds the running counts in the
-    checkpointed state store; no watermark is set, so late rows are counted
-    like any other. Each batch's changed counts are written to
-    ``target/updates/batch_id=N`` with an overwrite, which makes a replayed
-    batch idempotent. A key's count never decreases, so its current value is
-    the largest written; every ``compact_every`` batches the updates so far
-    are folded into ``target/snapshots/upto=N`` so readers scan one snapshot
-    and the updates after it.
+    Each batch writes the counts of its own ratings, late ones like any other;
+    every ``compact_every`` batches they are added up, so readers have few
+    folders to read.
     """
-    counts = (ratings_stream(spark, source, files_per_batch, file_pattern)
-              .where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
-              .groupBy("movie_id", "rating").agg(F.count("user_id").alias("count")))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/updates/batch_id={batch_id:09d}")
-        if (batch_id + 1) % compact_every == 0:
-            compact_counts(batch.sparkSession, target, batch_id + 1)
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now, processing_time)
-
-
-def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[tuple[int, str]]:
-    return sorted((int(n.split("=", 1)[1]), f"{folder}/{n}") for n in list_names(spark, folder)
-                  if n.startswith(prefix) and path_exists(spark, f"{folder}/{n}/_SUCCESS"))
-
-
-def _counts_since(spark: SparkSession, target: str, stop: int | None = None) -> DataFrame | None:
-    """Latest counts from the newest snapshot before ``stop`` and the updates after it."""
-    snaps = [(n, p) for n, p in _numbered(spark, f"{target}/snapshots", "upto=") if stop is None or n <= stop]
-    start = snaps[-1][0] if snaps else 0
-    paths = [p for n, p in _numbered(spark, f"{target}/updates", "batch_id=")
-             if n >= start and (stop is None or n < stop)]
-    if snaps:
-        paths.append(snaps[-1][1])
-    if not paths:
-        return None
-    parts = spark.read.schema("movie_id bigint, rating double, count bigint").parquet(*paths)
-    return parts.groupBy("movie_id", "rating").agg(F.max("count").cast("bigint").alias("count"))
-
-
-def compact_counts(spark: SparkSession, target: str, upto: int) -> None:
-    """Fold the updates of batches before ``upto`` into snapshot ``upto``."""
-    if path_exists(spark, f"{target}/snapshots/upto={upto:09d}/_SUCCESS"):
-        return
-    current = _counts_since(spark, target, upto)
-    if current is not None:
-        current.write.mode("overwrite").parquet(f"{target}/snapshots/upto={upto:09d}")
+    return keep_current(counts_table(spark, target, compact_every),
+                        ratings_stream(spark, source, files_per_batch, file_pattern), rating_counts, checkpoint,
+                        available_now, processing_time)
 
 
 def read_rating_counts(spark: SparkSession, target: str) -> DataFrame:
-    """Current counts: the newest snapshot plus the updates written after it."""
-    current = _counts_since(spark, target)
-    if current is None:
-        raise FileNotFoundError(f"no counts under {target}")
-    return current
-
-
-def _version_path(table: str, version: int) -> str:
-    return f"{table}/v={version:09d}"
-
-
-def current_version(spark: SparkSession, table: str) -> int:
-    """The newest complete version of a copy-on-write table."""
-    versions = [int(n.split("=", 1)[1]) for n in list_names(spark, table) if n.startswith("v=")]
-    complete = [v for v in versions if path_exists(spark, f"{_version_path(table, v)}/_SUCCESS")]
-    if not complete:
-        raise FileNotFoundError(f"no complete version of {table}")
-    return max(complete)
-
-
-def _deltas(spark: SparkSession, table: str, start: int, stop: int | None = None) -> DataFrame | None:
-    """Summed per-film increments of batches ``start <= batch_id < stop``."""
-    wanted = [path for i, path in _numbered(spark, f"{table}/deltas", "batch_id=")
-              if i >= start and (stop is None or i < stop)]
-    if not wanted:
-        return None
-    parts = spark.read.option("basePath", f"{table}/deltas").parquet(*wanted)
-    counts = [c for c in parts.columns if c not in ("__item", "batch_id")]
-    return parts.groupBy("__item").agg(*[F.sum(F.col(f"`{c}`")).alias(c) for c in counts])
-
-
-def _apply(films: DataFrame, deltas: DataFrame | None) -> DataFrame:
-    if deltas is None:
-        return films
-    names = [c for c in deltas.columns if c != "__item"]
-    added = deltas.select("__item", *[F.col(f"`{n}`").alias(f"__add_{n}") for n in names])
-    joined = films.join(added, films["kaggle_id"] == added["__item"], "left")
-    return joined.select(*[
-        (F.col(f"`{c}`") + F.coalesce(F.col(f"`__add_{c}`"), F.lit(0))).cast("bigint").alias(c)
-        if c in names else F.col(f"`{c}`") for c in films.columns])
-
-
-def read_films_table(spark: SparkSession, table: str) -> DataFrame:
-    """The films table as of the last committed batch: the newest complete
-    base version plus the increments of the batches after it."""
-    version = current_version(spark, table)
-    return _apply(spark.read.parquet(_version_path(table, version)), _deltas(spark, table, version))
-
-
-def compact(spark: SparkSession, table: str, upto: int) -> None:
-    """Fold the increments of batches before ``upto`` into base version ``upto``."""
-    if path_exists(spark, f"{_version_path(table, upto)}/_SUCCESS"):
-        return
-    versions = [int(n.split("=", 1)[1]) for n in list_names(spark, table) if n.startswith("v=")]
-    base = max(v for v in versions if v < upto and path_exists(spark, f"{_version_path(table, v)}/_SUCCESS"))
-    films = spark.read.parquet(_version_path(table, base))
-    _apply(films, _deltas(spark, table, base, upto)).write.mode("overwrite").parquet(_version_path(table, upto))
+    """The current counts."""
+    return counts_table(spark, target).read()
 
 
 def films_table_exists(spark: SparkSession, table: str) -> bool:
-    return path_exists(spark, f"{_version_path(table, 0)}/_SUCCESS")
+    return path_exists(spark, f"{table}/films/_SUCCESS")
 
 
 def init_films_table(films: DataFrame, table: str, rating_values: Sequence[float]) -> None:
-    """Version 0 of the films table: every film with all rating counts 0."""
-    spark = films.sparkSession
-    if films_table_exists(spark, table):
+    """The films table before any rating: every film with all rating counts 0."""
+    if films_table_exists(films.sparkSession, table):
         return
     base = films.select(*films.columns, *[F.lit(0).cast("bigint").alias(rating_column_name(v))
                                           for v in rating_values])
-    base.write.mode("overwrite").parquet(_version_path(table, 0))
+    base.write.mode("overwrite").parquet(f"{table}/films")
+
+
+def film_increments(spark: SparkSession, table: str, names: Sequence[str], compact_every: int = 16) -> FoldedTable:
+    """Ratings per film, a column per star value, as increments that add up."""
+    return FoldedTable(spark, f"{table}/counts", ", ".join(["movie_id bigint", *(f"{n} bigint" for n in names)]),
+                       lambda rows: rows.groupBy("movie_id").agg(*(F.sum(n).alias(n) for n in names)), compact_every)
+
+
+def read_films_table(spark: SparkSession, table: str) -> DataFrame:
+    """The films table as of the last finished batch."""
+    films = spark.read.parquet(f"{table}/films")
+    names = [c for c in films.columns if c.startswith("rating_")]
+    return attach_counts(films.drop(*names), film_increments(spark, table, names).read(), "kaggle_id", "movie_id", names)
 
 
 def stream_films_rating_refresh(spark: SparkSession, source: str, table: str, checkpoint: str,
                                 rating_values: Sequence[float], files_per_batch: int = 16,
                                 file_pattern: str | None = None, available_now: bool = True,
-                                processing_time: str | None = None, compact_every: int = 16):
+                                processing_time: str = "1 minute", compact_every: int = 16):
     """Add arriving ratings to the films table's rating columns.
 
-    Merge on read: each batch writes only its per-film count increments
-    (aggregated first, one row per film it touches) to
-    ``deltas/batch_id=N``, overwriting that folder, so a replayed batch
-    changes nothing. Every ``compact_every`` batches the increments are
-    folded into a new base version of the films table. ``read_films_table``
-    adds the outstanding increments to the newest base, so rows are never
-    added or removed and only the rating columns change. The work per batch
-    follows the batch, not the size of the films table. A rating other than
-    ``rating_values`` fails the batch instead of being dropped.
+    Each batch writes only the counts of the films it touches, so its work
+    follows the batch, not the size of the films table. ``read_films_table``
+    joins their sums to the films; rows are never added or removed and only
+    the rating columns change. A rating other than ``rating_values`` fails the
+    batch instead of being dropped.
     """
     values = list(rating_values)
     star = F.col("rating")
     checked = F.when(star.isNull() | star.isin(values), star).otherwise(
         F.raise_error(F.concat(F.lit("no rating column for "), star.cast("string"))).cast("double"))
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = rating_pivot(batch.withColumn("rating", checked), values, fill_zero=True).withColumnRenamed("movie_id", "__item")
-        counts.write.mode("overwrite").parquet(f"{table}/deltas/batch_id={batch_id:09d}")
-        if (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, table, batch_id + 1)
-
-    writer = (ratings_stream(spark, source, files_per_batch, file_pattern).where(F.col("user_id").isNotNull())
-              .writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint))
-    return _run(writer, available_now, processing_time)
+    increments = film_increments(spark, table, [rating_column_name(v) for v in values], compact_every)
+    arriving = ratings_stream(spark, source, files_per_batch, file_pattern).where(F.col("user_id").isNotNull())
+    return keep_current(increments, arriving, lambda batch: rating_pivot(
+        batch.withColumn("rating", checked), values, fill_zero=True), checkpoint, available_now, processing_time)
