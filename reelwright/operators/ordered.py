@@ -11,7 +11,7 @@ from reelwright.session import materialize
 PART, PLACE = "_part", "_place"
 
 
-def in_order(df: DataFrame, *order: Column) -> DataFrame:
+def in_order(df: DataFrame, *order: Column | str) -> DataFrame:
     """``df`` sorted and stored, with the number of each row's stretch of the
     order (``_part``) and its place in that stretch, from 0 (``_place``).
 
@@ -43,3 +43,18 @@ def with_highest_before(df: DataFrame, value: str, into: str, *order: Column) ->
     within = Window.partitionBy(PART).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, -1)
     return (rows.withColumn("_own", F.max(value).over(within)).join(highest, PART)
             .withColumn(into, F.greatest("_own", "_earlier")).drop(PART, PLACE, "_own", "_earlier"))
+
+
+def with_sums_before(df: DataFrame, group: list[str], values: list[str], *order: Column) -> DataFrame:
+    """Replace each of ``values`` by its sum over all earlier rows of the same group, 0 for the first.
+
+    The columns of ``group`` are never NULL. A group of any size is summed by
+    many tasks, one stretch of the order each.
+    """
+    rows = in_order(df, *group, *order)
+    before = Window.partitionBy(*group).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    stretches = rows.groupBy(PART, *group).agg(*[F.sum(v).alias(f"_{v}") for v in values]).select(
+        PART, *group, *[F.sum(f"_{v}").over(before).alias(f"_{v}") for v in values])
+    within = Window.partitionBy(PART, *group).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, -1)
+    sums = {v: F.coalesce(F.sum(v).over(within), F.lit(0)) + F.coalesce(f"_{v}", F.lit(0)) for v in values}
+    return rows.join(stretches, [PART, *group]).withColumns(sums).drop(PART, PLACE, *[f"_{v}" for v in values])

@@ -14,10 +14,10 @@ from reelwright.functions import casts
 from reelwright.operators import clean, profile, reconcile
 from reelwright.operators.ordered import with_highest_before
 from reelwright.plans import films, rules
-from reelwright.session import fresh_location, materialize
+from reelwright.session import apply_job_conf, fresh_location, materialize
 from reelwright.sources import sinks
-from reelwright.sources.records import read_json_array_records, scan_records
-from reelwright.sources.tables import (CATALOG_COLUMNS, RATINGS, read_catalog, read_catalog_csv, read_ratings,
+from reelwright.sources.records import is_record, read_json_array_records, scan_records
+from reelwright.sources.tables import (CATALOG, CATALOG_COLUMNS, RATINGS, WIKI, read_catalog, read_catalog_csv, read_ratings,
                                        read_ratings_csv, read_table, read_wiki, table_path)
 
 log = logging.getLogger(__name__)
@@ -437,6 +437,41 @@ def load_film_database(spark: SparkSession, sf_dir: str, films_table: sinks.Jdbc
     return rows
 
 
+def load_unclean_sources(spark: SparkSession, sf_dir: str, films_table: str | None = None,
+                         ratings_table: str | None = None, quarantine_table: str | None = None) -> DataFrame:
+    """Load all films and ratings that can be loaded, and set the other source rows aside instead of failing.
+
+    The quarantine table gets every bad row unchanged, with its ``source`` and
+    the ``reason``: ``json`` for a page that is no JSON object, otherwise the
+    catalogue column that can't be typed. Returns the number of rows per source
+    and reason, ``none`` for those that were used. The films table must not
+    exist yet; the others are appended to. Sparse fields are filled as usual,
+    since the pages that remain may be few.
+    """
+    apply_job_conf(spark)
+    films_table = films_table or fresh_location(spark, "films")
+    if sinks.path_exists(spark, films_table):
+        raise FileExistsError(f"films table {films_table} exists")
+    wiki, catalog, ratings = read_wiki(spark, sf_dir), read_catalog(spark, sf_dir), read_ratings(spark, sf_dir)
+    bad_pages = wiki.where(~is_record(F.col("body"))).select(F.lit(WIKI).alias("source"), F.lit("json").alias("reason"), "*")
+    bad_films = films.catalog_row_validation(catalog).select(F.lit(CATALOG).alias("source"), "reason", *catalog.columns)
+    bad = materialize(bad_pages.unionByName(bad_films, allowMissingColumns=True))
+    sinks.write_table(bad, quarantine_table or fresh_location(spark, "quarantine"), "append")
+
+    typed = films.clean_catalog_films(catalog.where(films.catalog_row_failure().isNull()))
+    pages = films.clean_wiki_films(spark, wiki.where(is_record(F.col("body"))), check_sparse=False)
+    film_table = films.resolve_films(films.wiki_catalog_matches(pages, typed))
+    sinks.create_table(films.films_with_rating_counts(film_table, ratings), films_table)
+    sinks.write_table(ratings, ratings_table or fresh_location(spark, "ratings"), "append")
+
+    found = bad.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    totals = [(name, rows.count()) for name, rows in ((WIKI, wiki), (CATALOG, catalog), (RATINGS, ratings))]
+    used = spark.createDataFrame(totals, "source string, total bigint").join(
+        bad.groupBy("source").agg(F.count(F.lit(1)).alias("bad")), "source", "left") \
+        .select("source", F.lit("none").alias("reason"), (F.col("total") - F.coalesce("bad", F.lit(0))).alias("rows"))
+    return found.unionByName(used)
+
+
 def analysis_film_table(spark: SparkSession, sf_dir: str, films_table: str | None = None) -> DataFrame:
     """The analysis variant: box-office ranges collapsed, wrong matches by
     date dropped, no rating columns; written as a new films table."""

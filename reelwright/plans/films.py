@@ -189,7 +189,7 @@ def clean_catalog_films(catalog: DataFrame) -> DataFrame:
     # The checks run as a row filter, so they hold even when a later step
     # prunes the typed columns; the adult test sits inside the same
     # expression so no reordering can apply them to dropped rows.
-    failed = strict_check_failure(catalog)
+    failed = strict_check_failure()
     checked = kept.filter(F.when((c("adult") == F.lit(rules.ADULT_KEEP)) & failed.isNotNull(),
                                  F.raise_error(F.concat(F.lit("catalogue row cannot be typed, column "),
                                                         failed, F.lit(" holds: "),
@@ -214,7 +214,7 @@ def clean_catalog_films(catalog: DataFrame) -> DataFrame:
     )
 
 
-def strict_check_failure(catalog: DataFrame) -> F.Column:
+def strict_check_failure() -> F.Column:
     """Name of the first strict column a row's text fails to type as, in the
     order id, budget, popularity, release_date; NULL when all pass."""
     c = F.col
@@ -226,16 +226,20 @@ def strict_check_failure(catalog: DataFrame) -> F.Column:
     )
 
 
-def catalog_row_validation(catalog: DataFrame) -> DataFrame:
-    """Rows the catalogue typing would reject, with the first failed check:
-    'adult' for a flag that is neither 'True' nor 'False', otherwise for a
-    row flagged not adult the strict column that does not parse."""
+def catalog_row_failure() -> F.Column:
+    """The first check that a catalogue row fails, NULL if it passes: 'adult'
+    for a flag that is neither 'True' nor 'False', otherwise for a row flagged
+    not adult the strict column that does not parse."""
     c = F.col
-    reason = (
+    return (
         F.when(~F.coalesce(casts.is_flag_text(c("adult")), F.lit(False)), F.lit("adult"))
-        .when(c("adult") == rules.ADULT_KEEP, strict_check_failure(catalog))
+        .when(c("adult") == rules.ADULT_KEEP, strict_check_failure())
     )
-    return catalog.withColumn("reason", reason).filter(c("reason").isNotNull())
+
+
+def catalog_row_validation(catalog: DataFrame) -> DataFrame:
+    """Rows the catalogue typing would reject, with the first failed check."""
+    return catalog.withColumn("reason", catalog_row_failure()).filter(F.col("reason").isNotNull())
 
 
 # ---------------------------------------------------------------- ratings

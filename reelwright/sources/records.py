@@ -31,6 +31,11 @@ def parse_record(body: Column, ord_col: Column) -> Column:
                                F.lit(" is not a JSON object"))).cast("map<string,variant>"))
 
 
+def is_record(body: Column) -> Column:
+    """True for text that ``parse_record`` accepts, false for any other and NULL."""
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(body)).startswith("OBJECT"), F.lit(False))
+
+
 def scan_records(spark: SparkSession, pages: DataFrame, ord_col: str = "ord",
                  body_col: str = "body", keep_body: bool = False) -> DataFrame:
     """Pages ``(ord, body)`` to records ``(ord, rec)``; ``body`` kept on request."""

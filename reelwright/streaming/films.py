@@ -1,4 +1,4 @@
-"""The film table kept current as pages are scraped, and films' popularity by month as ratings arrive."""
+"""The film table kept current as pages are scraped, and films' popularity and scores as ratings arrive."""
 
 from __future__ import annotations
 
@@ -89,6 +89,37 @@ def stream_monthly_film_trends(spark: SparkSession, sf_dir: str, table: str | No
         "month", "rank", "movie_id", "ratings", F.try_divide("stars", "valued").alias("mean_rating"))
 
 
+# ---------------------------------------------------------------- current votes
+
+VOTES = "user_id bigint, movie_id bigint, vote struct<rated_at:bigint,arrived_at:bigint,arrival_seq:bigint,rating:double>"
+
+
+def latest_votes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id", "movie_id").agg(F.max("vote").alias("vote"))
+
+
+def given_votes(ratings: DataFrame) -> DataFrame:
+    """Each user's latest vote per film among some ratings; of votes given at once the last to arrive counts."""
+    vote = F.struct("rated_at", "arrived_at", "arrival_seq", "rating").alias("vote")
+    return latest_votes(ratings.where("user_id is not null and rating is not null").select("user_id", "movie_id", vote))
+
+
+def stream_current_votes(spark: SparkSession, sf_dir: str, table: str | None = None, checkpoint: str | None = None,
+                         available_now: bool = True, files_per_batch: int = 16, fold_every: int = 16) -> DataFrame:
+    """Voters and mean vote of each film, counting only every user's latest vote, while ratings stream in.
+
+    The table holds the latest vote of each user and film, so a newer one
+    replaces it, and one that arrives late but was given before it changes
+    nothing. However late that is, no vote has to be kept in memory for it.
+    """
+    table = table or fresh_location(spark, "current-votes-stream")
+    current = FoldedTable(spark, table, VOTES, latest_votes, fold_every)
+    keep_current(current, arriving_rows(spark, sf_dir, ARRIVALS, files_per_batch), given_votes,
+                 checkpoint or f"{table}-checkpoint", available_now)
+    return current.read().groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("voters"), F.avg("vote.rating").alias("mean_rating"))
+
+
 # ---------------------------------------------------------------- expected-result SQL
 
 MONTHLY_FILM_TRENDS_SQL = f"""
@@ -101,3 +132,11 @@ FROM counts
 WINDOW most AS (PARTITION BY "month" ORDER BY ratings DESC, movie_id)
 QUALIFY row_number() OVER most <= {TOP}
 """
+
+CURRENT_VOTES_SQL = """
+WITH votes AS (
+    SELECT movie_id, rating FROM rating_arrivals WHERE user_id IS NOT NULL AND rating IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id
+                               ORDER BY rated_at DESC, arrived_at DESC, arrival_seq DESC) = 1)
+SELECT movie_id, count(*) AS voters, avg(rating) AS mean_rating FROM votes GROUP BY movie_id
+"""

@@ -42,15 +42,15 @@ def test_film_table_from_pages_in_any_order(spark, small_dir, scratch, files, fi
 
 
 @pytest.mark.parametrize("files,first,fold_every", SPLITS)
-def test_monthly_trends_count_late_ratings(spark, small_dir, scratch, files, first, fold_every):
+@pytest.mark.parametrize("stream", [film_streams.stream_monthly_film_trends, film_streams.stream_current_votes])
+def test_late_ratings_count_as_if_in_time(spark, small_dir, scratch, stream, files, first, fold_every):
     arrivals = spark.read.parquet(f"{small_dir}/rating_arrivals.parquet")
     waiting = arrive(spark, arrivals, scratch, "rating_arrivals", files, first)
-    run = lambda: film_streams.stream_monthly_film_trends(spark, scratch, f"{scratch}/months", f"{scratch}/progress",
-                                                          files_per_batch=1, fold_every=fold_every)
+    run = lambda: stream(spark, scratch, f"{scratch}/table", f"{scratch}/progress", files_per_batch=1, fold_every=fold_every)
     run()
     for written, path in waiting:
         os.rename(written, path)
-    assert same(film_streams.stream_monthly_film_trends(spark, small_dir), run())
+    assert same(stream(spark, small_dir), run())
 
 
 def test_old_updates_go_once_two_bases_replace_them(spark, small_dir, scratch):
