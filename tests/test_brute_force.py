@@ -21,6 +21,21 @@ DATE = re.compile("|".join([MONTHS + WS + r"[123]\d," + WS + r"\d{4}", r"\d{4}.[
 DURATION = re.compile(r"(\d+)" + WS + r"*ho?u?r?s?" + WS + r"*(\d*)|(\d+)" + WS + r"*m")
 MONTH_NUMBER = {m: i for i, m in enumerate(MONTHS[3:-1].split("|"), 1)}
 
+# The film job's keys, stated here by themselves so that a wrong one in the library shows.
+ALT_TITLE_KEYS = {
+    "Also known as", "Arabic", "Cantonese", "Chinese", "French", "Hangul", "Hebrew", "Hepburn", "Japanese", "Literally",
+    "Mandarin", "McCune-Reischauer", "McCune–Reischauer", "Original title", "Polish", "Revised Romanization", "Romanized",
+    "Russian", "Simplified", "Traditional", "Yiddish"}
+SYNONYMS = {
+    "Writer(s)": ["Written by", "Story by", "Screenplay by", "Screen story by", "Adaptation by", "Writer(s)"],
+    "Release date": ["Released", "Release Date", "Original release", "Release date"],
+    "Producer(s)": ["Producer", "Produced by", "Producer(s)"],
+    "Composer(s)": ["Theme music composer", "Music by", "Composer(s)"],
+    "Production company(s)": ["Productioncompany ", "Productioncompanies ", "Production company(s)"],
+    "Country": ["Country of origin", "Country"], "Director": ["Directed by", "Director"],
+    "Distributor": ["Distributed by", "Distributor"], "Editor(s)": ["Edited by", "Editor(s)"],
+    "Running time": ["Length", "Running time"]}
+
 
 def money(text):
     if text is None:
@@ -104,13 +119,13 @@ def clean_pages(folder):
         if imdb_id in firsts:
             continue
         merged = {k: v for k, v in rec.items()
-                  if k not in rules.ALT_TITLE_KEYS and not any(k in keys or k == f for f, keys in rules.SYNONYMS.items())}
-        for field, keys in rules.SYNONYMS.items():
+                  if k not in ALT_TITLE_KEYS and not any(k in keys or k == f for f, keys in SYNONYMS.items())}
+        for field, keys in SYNONYMS.items():
             for k in keys:
                 if k in rec:
                     merged[field] = rec[k]
                     break
-        alt = {k: v for k, v in rec.items() if k in rules.ALT_TITLE_KEYS}
+        alt = {k: v for k, v in rec.items() if k in ALT_TITLE_KEYS}
         firsts[imdb_id] = (row["ord"], imdb_id, link, merged, alt)
     return list(firsts.values())
 
@@ -210,3 +225,16 @@ def test_films_with_rating_counts_matches_plain_python(spark, data_root):
     got = [tuple(r) for r in df.select("imdb_id", "kaggle_id", "runtime", "budget", "revenue",
                                          "release_date", *rating_cols).collect()]
     assert sorted(map(_key, got), key=repr) == sorted(map(_key, want), key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,field,parse", [
+    (wiki_reports.parse_box_office, "Box office", money), (wiki_reports.clean_budget_text, "Budget", budget_text),
+    (wiki_reports.parse_budget, "Budget", lambda t: money(budget_text(t))),
+    (wiki_reports.parse_release_dates, "Release date", release_date),
+    (wiki_reports.parse_running_times, "Running time", running_time)])
+def test_texts_parsed_one_field_at_a_time(spark, data_root, folder, job, field, parse):
+    path = os.path.join(data_root, folder)
+    want = {ord_: parse(flatten(rec[field])) for ord_, _, _, rec, _ in clean_pages(path) if rec.get(field) is not None}
+    got = {r[0]: r[1] for r in job(spark, path).collect()}
+    assert {k: _key([v]) for k, v in got.items()} == {k: _key([v]) for k, v in want.items()} and want

@@ -4,8 +4,9 @@ restatements of what they count."""
 import json
 import math
 import os
-from collections import Counter
 import re
+from bisect import bisect_left, bisect_right
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -217,3 +218,34 @@ def test_joined_pair_reports(spark, data_root):
     got_fb = sorted(tuple(r) for r in film_jobs.zero_fallback_values(spark, path).collect())
     assert [tuple(round(x, 2) if isinstance(x, float) else x for x in r) for r in got_fb] == \
         [tuple(round(x, 2) if isinstance(x, float) else x for x in r) for r in want_fb]
+
+
+def test_reports_on_joined_films(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    catalog = [c for _, c in _matches(path)]
+    untitled = sorted((c["imdb_id"], c["id"]) for c in catalog if not c["title"])
+    assert sorted((r.imdb_id, r.kaggle_id) for r in film_jobs.films_missing_catalog_title(spark, path).collect()) == untitled
+    pairs = film_jobs.wiki_catalog_matches(spark, path).collect()
+    codes = Counter(r.original_language for r in pairs)
+    order = sorted(codes.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))
+    assert [tuple(r) for r in film_jobs.original_language_counts(spark, path).orderBy("rank").collect()] == [
+        (code, n, k) for k, (code, n) in enumerate(order, 1)]
+    same = {c for c in pairs[0].asDict() if len({repr(r[c]) for r in pairs}) == 1}
+    assert {r[0] for r in film_jobs.constant_columns(spark, path).collect()} == same
+
+
+def test_quantiles_are_close_in_rank(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    stars = sorted(r.rating for r in spark.read.parquet(f"{path}/film_ratings.parquet").where("rating is not null").collect())
+    for name, value in film_jobs.approx_rating_quantiles(spark, path).first().asDict().items():
+        if name.startswith("q"):
+            wanted, slack = int(name[1:]) / 100 * len(stars), 0.001 * len(stars) + 1
+            assert bisect_left(stars, value) - slack <= wanted <= bisect_right(stars, value) + slack
+
+
+def test_whole_job_loads_the_film_table(spark, data_root, scratch):
+    path = os.path.join(data_root, "sf0.001")
+    loaded = film_jobs.film_catalog_etl(spark, path, f"{scratch}/films", f"{scratch}/ratings")
+    want = film_jobs.films_with_rating_counts(spark, path)
+    assert sorted(map(repr, loaded.collect())) == sorted(map(repr, want.collect()))
+    assert spark.read.parquet(f"{scratch}/ratings").count() == spark.read.parquet(f"{path}/film_ratings.parquet").count()
