@@ -1,9 +1,12 @@
-"""Groups of nearly equal documents, found by shared groups of MinHash minima.
+"""Groups of nearly equal documents, found as neighbours in sorted orders of MinHash minima.
 
 Every document's set of word shingles gets a signature of minima under many
-hash functions. Each of several trees picks its own short sequence of those
-functions, the prefix. Documents whose minima agree in the whole prefix of any
-tree are candidates, and candidates are confirmed on their full shingle sets.
+hash functions. Each of several trees puts some of those minima in an order of
+its own and sorts all documents by them, so that documents with a long common
+prefix stand side by side. Those that agree in the whole sequence are
+candidates. Where a document is alone with its sequence, the tree is read less
+deeply: its candidate is the neighbour with the longest common prefix.
+Candidates are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -12,27 +15,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.llm.graph import components
 from reelwright.llm.rows import with_row_key
 from reelwright.llm.words import mix, sliced, word_hashes
+from reelwright.operators.ordered import PART, PLACE, in_order
 from reelwright.session import materialize
 
 SHINGLE_WORDS = 5
 FUNCTIONS = 128
 TREES = 32
-# Every tree misses a link of similarity 0.85 with a chance of about 1 in 1000,
-# and one of 0.8 with 1 in 70, however many documents share a prefix.
-DEPTH = 8
+# Minima in the sequence of a tree, one byte of each, and how many of them
+# a document must at least share with its closest neighbour.
+DEPTH, LEAST_DEPTH = 8, 6
 # Rows and shingles that one task compares at once, per side.
 BLOCK_ROWS, BLOCK_SHINGLES = 1000, 500_000
 
 RANDOM = np.random.default_rng(20)
 MULTIPLIERS = RANDOM.integers(0, 1 << 63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 ORDERS = np.array([RANDOM.permutation(FUNCTIONS)[:DEPTH] for _ in range(TREES)])
-WEIGHTS = RANDOM.integers(0, 1 << 63, max(DEPTH, SHINGLE_WORDS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+WEIGHTS = RANDOM.integers(0, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -54,12 +58,10 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def prefixes(signatures: np.ndarray) -> np.ndarray:
-    """One hash per signature and tree, of the first ``DEPTH`` minima in that tree's order."""
-    out = np.zeros((len(signatures), TREES), np.uint64)
-    for k in range(DEPTH):
-        out = mix(out + signatures[:, ORDERS[:, k]] * WEIGHTS[k])
-    return out
+def sequences(signatures: np.ndarray) -> np.ndarray:
+    """One number per signature and tree: a byte of each minimum in that tree's order, the first one highest."""
+    symbols = (mix(signatures) >> np.uint64(56)).astype(np.uint8)
+    return np.ascontiguousarray(symbols[:, ORDERS]).view(">i8")[:, :, 0].astype(np.int64)
 
 
 def signatures_of(sets: list[np.ndarray]) -> np.ndarray:
@@ -80,14 +82,14 @@ def signatures_of(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Key, set size, two checksums of the set, and the prefixes of each document."""
+    """Key, set size, two checksums of the set, and the place of each document in every tree."""
     for batch in sliced(batches):
         sets = shingle_sets(batch["text"])
         filled = [s for s in sets if len(s)]
         near = np.zeros((len(sets), TREES), np.int64)
         if filled:
             where = np.flatnonzero([len(s) > 0 for s in sets])
-            near[where] = prefixes(signatures_of(filled)).view(np.int64)
+            near[where] = sequences(signatures_of(filled))
         offsets = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * TREES)
         sums = np.array([(s.sum(dtype=np.uint64), (s * s).sum(dtype=np.uint64)) for s in sets],
                         np.uint64).reshape(-1, 2).view(np.int64)
@@ -97,11 +99,39 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["key", "n_shingles", "sum1", "sum2", "near"])
 
 
+def neighbour_edges(regions: DataFrame) -> DataFrame:
+    """Edges from each document that is alone in its region to the neighbours with the longest common prefix.
+
+    ``regions`` has one row for each ``tree`` and different sequence (``near``),
+    with its ``first`` document and their number ``n``.
+    """
+    rows = in_order(regions, "tree", "near")
+    row = F.struct("tree", "near", "first")
+    within, stretches = Window.partitionBy(PART).orderBy(PLACE), Window.orderBy(PART)
+    # One row per stretch of the order, with what stands just before and after it.
+    ends = rows.groupBy(PART).agg(F.min_by(row, PLACE).alias("head"), F.max_by(row, PLACE).alias("tail")).select(
+        PART, F.lag("tail").over(stretches).alias("tail"), F.lead("head").over(stretches).alias("head"))
+
+    def shared(other: str) -> Column:
+        """Number of minima that begin both sequences, which always differ somewhere."""
+        digits = F.length(F.hex(F.col("near").bitwiseXOR(F.col(f"{other}.near"))))
+        return F.when(F.col(f"{other}.tree") == F.col("tree"), DEPTH - F.ceil(digits / 2)).otherwise(0)
+
+    beside = rows.withColumns({"before": F.lag(row).over(within), "after": F.lead(row).over(within)}).join(ends, PART) \
+        .withColumns({"before": F.coalesce("before", "tail"), "after": F.coalesce("after", "head")}) \
+        .where("n = 1").select("first", "before", "after", shared("before").alias("up"), shared("after").alias("down"))
+    closest = F.greatest("up", "down", F.lit(LEAST_DEPTH))
+    return beside.select(F.col("first").alias("a"), F.explode(F.array_compact(F.array(
+        F.when(F.col("up") == closest, F.col("before.first")),
+        F.when(F.col("down") == closest, F.col("after.first"))))).alias("b"))
+
+
 def candidate_edges(sketches: DataFrame) -> DataFrame:
-    """Edges that connect all documents sharing a prefix in some tree, each with the first of them."""
-    rows = sketches.select("key", F.posexplode("near").alias("tree", "near"))
-    regions = rows.groupBy("tree", "near").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return rows.join(regions, ["tree", "near"]).select(F.col("key").alias("a"), F.col("first").alias("b"))
+    """Edges that connect all candidates: those of one region with its first, and lonely ones with their neighbours."""
+    rows = sketches.select(F.col("key"), F.posexplode("near").alias("tree", "near"))
+    regions = materialize(rows.groupBy("tree", "near").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n")))
+    return rows.join(regions.where("n > 1"), ["tree", "near"]).select(F.col("key").alias("a"), F.col("first").alias("b")) \
+        .unionByName(neighbour_edges(regions))
 
 
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,14 +77,34 @@ def test_near_duplicates_find_every_link(spark, percent):
 
 
 def test_a_shared_prefix_connects_however_many_share_it(spark):
-    """3,000 documents agree in one tree up to the usual depth, and in nothing else."""
-    own = near_duplicates.F.col("id") + 10
+    """3,000 documents agree in one tree in all minima, and in nothing else."""
+    own = near_duplicates.F.xxhash64("id")
     sketches = spark.range(3000).select(near_duplicates.F.col("id").alias("key"), near_duplicates.F.array(
         near_duplicates.F.lit(1).cast("long"), own).alias("near"))
     got = components(near_duplicates.candidate_edges(sketches)).collect()
     assert len(got) == 3000 and {r.component for r in got} == {0}
 
 
+def test_lonely_documents_meet_the_neighbour_with_the_longest_common_prefix(spark):
+    """In every tree and across all stretches of the order, as by looking at all rows."""
+    rng = np.random.default_rng(8)
+    near = sorted({(t, int.from_bytes(rng.integers(0, 3, 8, np.uint8).tobytes(), "big")) for t in range(2) for _ in range(400)})
+    regions = [(t, x, k, 1 + (k % 5 == 0)) for k, (t, x) in enumerate(near)]
+
+    def shared(a, b):
+        x, y = a[1].to_bytes(8, "big"), b[1].to_bytes(8, "big")
+        return next(k for k in range(8) if x[k] != y[k]) if a[0] == b[0] else 0
+
+    want = set()
+    for k, row in enumerate(regions):
+        beside = [r for r in regions[max(0, k - 1):k + 2] if r is not row]
+        longest = max(6, *(shared(row, r) for r in beside))
+        want |= {(row[2], r[2]) for r in beside if row[3] == 1 and shared(row, r) == longest}
+    table = spark.createDataFrame(regions, "tree int, near bigint, first bigint, n bigint").repartition(7)
+    got = [tuple(r) for r in near_duplicates.neighbour_edges(table).collect()]
+    assert want and len(got) == len(want) and set(got) == want
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = [(k, k + 1) for k in range(40)]
     star = [(100, 100 + k) for k in range(1, 300)]
