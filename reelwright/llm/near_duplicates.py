@@ -137,8 +137,8 @@ def candidate_edges(sketches: DataFrame) -> DataFrame:
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         sets = pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())
-        yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("key", "component", "blocks")), sets],
-                                         ["key", "component", "blocks", "shingles"])
+        yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("key", "component", "tasks")), sets],
+                                         ["key", "component", "tasks", "shingles"])
 
 
 def confirmer(percent: int):
@@ -178,24 +178,71 @@ def confirmer(percent: int):
     return confirm
 
 
+def blocks_needed() -> Column:
+    return F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+
+
+def task(own: Column, other: Column) -> Column:
+    """The comparison of a block with itself or another one, as its members see it."""
+    return F.struct(own.alias("own"), F.least(own, other).alias("x"), F.greatest(own, other).alias("y"))
+
+
+def first_tasks(members: DataFrame) -> DataFrame:
+    """Adds ``tasks``: every document is compared within one block of its component, or two if there are several.
+
+    The two are dealt independently, so near copies meet through common
+    members, however many blocks they fill.
+    """
+    deals = [F.xxhash64(F.lit(d), F.pmod(F.xxhash64("key", F.lit(d)), F.col("blocks"))) for d in range(2)]
+    return members.select("key", "component", F.when(F.col("blocks") == 1, F.array(task(deals[0], deals[0])))
+                          .otherwise(F.array(*[task(d, d) for d in deals])).alias("tasks"))
+
+
+def open_tasks(members: DataFrame, families: DataFrame) -> DataFrame:
+    """The comparisons still needed in components of several blocks, as ``tasks`` of their ``members``.
+
+    ``families`` says what is connected by now (``node``, ``component``). A large
+    family gets blocks of its own, which are not compared with each other, so
+    the work grows with its size and not with the square.
+    """
+    rows = members.where("blocks > 1").join(
+        families.select(F.col("node").alias("key"), F.col("component").alias("family")), "key", "left") \
+        .withColumn("family", F.coalesce("family", "key"))
+    rows = materialize(rows.join(rows.groupBy("component", "family").agg(blocks_needed().alias("parts")), ["component", "family"]))
+    mixed = rows.where("parts = 1").groupBy("component").agg(blocks_needed().alias("mixed"))
+    own_blocks = F.xxhash64("family", F.pmod(F.xxhash64("key"), F.col("parts")))
+    rows = rows.join(mixed, "component", "left").select(
+        "key", "component", F.when(F.col("parts") > 1, F.col("family")).alias("family"),
+        F.when(F.col("parts") > 1, own_blocks).otherwise(F.pmod(F.xxhash64("key"), F.col("mixed"))).alias("block"))
+    blocks = materialize(rows.select("component", "family", "block").distinct())
+    others = blocks.select("component", F.col("family").alias("other_family"), F.col("block").alias("other"))
+    tasks = blocks.join(others, "component").where("family is null or other_family is null or family <> other_family") \
+        .groupBy("component", "block").agg(F.collect_list(task(F.col("block"), F.col("other"))).alias("tasks"))
+    return rows.join(tasks, ["component", "block"]).select("key", "component", "tasks")
+
+
+def compared(docs: DataFrame, tasks: DataFrame, percent: int) -> DataFrame:
+    """Edges that connect what links of enough similarity connect within each task."""
+    sets = docs.join(tasks, "key").mapInArrow(
+        full_sets, "key long, component long, tasks array<struct<own:long,x:long,y:long>>, shingles binary")
+    return sets.select("key", "component", "shingles", F.inline("tasks")) \
+        .groupBy("component", "x", "y").applyInArrow(confirmer(percent), "a long, b long")
+
+
 def confirmed_edges(docs: DataFrame, candidates: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Edges that connect exactly those candidates that links of enough similarity connect.
 
-    A candidate component is dealt into blocks of bounded size, and every pair
-    of its blocks is compared by one task, so that no component, however
-    large, must fit into one.
+    A candidate component is dealt into blocks of bounded size, so that none,
+    however large, must fit into one task. Near copies are connected first;
+    then only documents that are not yet connected are compared across blocks.
     """
     members = candidates.withColumnRenamed("node", "key").join(sizes, "key")
-    blocks = members.groupBy("component").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    members = materialize(members.select("key", "component").join(blocks, "component"))
-    sets = docs.join(members, "key").mapInArrow(
-        full_sets, "key long, component long, blocks long, shingles binary")
-    own = F.pmod(F.xxhash64("key"), F.col("blocks"))
-    pairs = (sets.withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .withColumn("x", F.least("own", "other")).withColumn("y", F.greatest("own", "other")))
-    return pairs.groupBy("component", "x", "y").applyInArrow(confirmer(percent), "a long, b long")
+    blocks = members.groupBy("component").agg(blocks_needed().alias("blocks"))
+    members = materialize(members.join(blocks, "component"))
+    edges = materialize(compared(docs, materialize(first_tasks(members)), percent))
+    if members.where("blocks > 1").isEmpty():
+        return edges
+    return edges.unionByName(compared(docs, materialize(open_tasks(members, components(edges))), percent))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", key: str | None = None,

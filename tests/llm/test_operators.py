@@ -46,8 +46,9 @@ def test_exact_duplicates(spark):
     assert exact_duplicates(documents(spark, rows).limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_near_duplicates_find_every_link(spark, percent):
+@pytest.mark.parametrize("percent, block_rows", [(80, 1000), (85, 1000), (85, 3)])
+def test_near_duplicates_find_every_link(spark, monkeypatch, percent, block_rows):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", block_rows)
     base = text_of(2, 400).split()
     rows = [(100 + k, text_of(50 + k, 60)) for k in range(20)]
     for k in range(12):  # each copy changes one more word, so neighbours are linked and the ends are not
@@ -76,6 +77,23 @@ def test_near_duplicates_find_every_link(spark, percent):
     assert near_duplicates.near_duplicates(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_only_what_is_not_connected_is_compared_across_blocks(spark, monkeypatch):
+    """Component 0 is one large family, component 100 a large family and ten lonely documents."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 5)
+    rows = [(k, 0, 10, 10) for k in range(50)] + [(k, 100, 10, 12) for k in range(100, 160)]
+    members = spark.createDataFrame(rows, "key bigint, component bigint, n_shingles bigint, blocks bigint")
+    families = spark.createDataFrame([(k, k // 100 * 100) for k in [*range(50), *range(100, 150)]], "node bigint, component bigint")
+    tasks = {}
+    for r in near_duplicates.open_tasks(members, families).collect():
+        assert r.component == 100
+        for t in r.tasks:
+            tasks.setdefault((t.x, t.y), []).append(r.key)
+    together = {(a, b) for keys in tasks.values() for a in keys for b in keys if a < b}
+    assert together >= {(a, b) for b in range(150, 160) for a in range(100, b)}
+    # Two mixed blocks meet ten of the family, each other and themselves.
+    assert len(tasks) <= 2 * 10 + 3
+
+
 def test_a_shared_prefix_connects_however_many_share_it(spark):
     """3,000 documents agree in one tree in all minima, and in nothing else."""
     own = near_duplicates.F.xxhash64("id")
