@@ -8,7 +8,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from reelwright.operators import habits, ordered
 from reelwright.operators.ordered import with_sums_before
 from reelwright.plans import audiences, film_jobs, film_links, search
 from tests.helpers import write_catalog, write_ratings, write_wiki
@@ -59,7 +61,18 @@ def test_sums_before_in_groups_of_many_stretches(spark):
     assert {r.k: r.v for r in with_sums_before(df, ["g"], ["v"], df.k).collect()} == want
 
 
-def test_scores_solve_the_whole_system(spark, scratch):
+def test_larger_tables_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS", 100)
+    df = spark.range(1000).selectExpr("id % 2 as g", "id as k", "1 as v")
+    known = with_sums_before(df, ["g"], ["v"], df.k)
+    assert sorted((r.k, r.v) for r in known.collect()) == [(k, k // 2) for k in range(1000)]
+    rows = known.groupBy(F.spark_partition_id()).count().collect()
+    assert len(rows) > 4 and max(r["count"] for r in rows) < 500
+
+
+@pytest.mark.parametrize("few", [20, habits.FEW])
+def test_scores_solve_the_whole_system(spark, scratch, monkeypatch, few):
+    monkeypatch.setattr(habits, "FEW", few)
     rng = random.Random(3)
     rows = [(u, 100 + f, rng.randint(1, 10) / 2, 5) for u in range(60) for f in rng.sample(range(25), rng.randint(1, 12))]
     rows += [(u, 100, 5.0, 5) for u in range(60, 400)] + [(1, 100, 1.0, 5), (1, 100, 2.0, 6), (None, 101, 5.0, 5), (2, 101, None, 5)]
