@@ -206,6 +206,29 @@ def test_one_json_array_is_read_in_blocks(spark, scratch, block):
     assert [r.ord for r in rows] == list(range(len(pages)))
 
 
+@pytest.mark.parametrize("form", ["array", "lines"])
+def test_no_task_gets_all_text_of_a_file(spark, scratch, form):
+    from reelwright.sources import records
+
+    pages = [json.dumps({"a": k, "b": "x" * 50}) for k in range(200)]
+    path = os.path.join(scratch, "pages.json")
+    with open(path, "w") as f:
+        f.write("\n".join(pages) if form == "lines" else "[" + ",\n".join(pages) + "]")
+    read = records.read_json_lines_records if form == "lines" else records.read_json_array_records
+    # Small blocks, and no join that Spark takes for small, stand for a large file.
+    conf = {"spark.sql.files.maxPartitionBytes": "2048", "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        tasks = read(spark, path).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(t["count"] for t in tasks) == 200 and max(t["count"] for t in tasks) < 120
+
+
 @pytest.mark.parametrize("text,good", [("[]", True), ('[{"a": 1}', False), ('[{"a": 1}, {"b', False), ('[{"a": 1} {"b": 2}]', False),
                                        ('[{"a": 1}, 5]', False), ('[{"a": "}]', False), ("", False)])
 def test_only_whole_arrays_of_objects_are_read(spark, scratch, text, good):
