@@ -11,6 +11,10 @@ in a table partitioned by their hash, the words in another. Every text asks for
 its own pairs and words in one join each, and neither table is sent to all
 tasks. Only what has a fixed size is: the letter table with ``SYMBOLS`` to the
 power of ``ORDER`` entries.
+
+There are several times as many pairs as words, so they are counted and looked
+up in ``PARTS`` parts, one after another. What a part moves between tasks
+leaves the disks before the next part begins.
 """
 
 from __future__ import annotations
@@ -24,13 +28,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.words import hashes_at, sliced, word_hashes, word_places
-from reelwright.session import materialize
+from reelwright.session import fresh_location
+from reelwright.sources.sinks import remove_folder
 
 # Letters are bytes. The most frequent get a symbol of their own, the others
 # share the last one; symbol 0 stands before and after each word.
 ORDER, SYMBOLS = 4, 48
 # Counts up to this are discounted.
 RARE = 5
+# A power of two. Each part reads all texts again.
+PARTS = 4
 # The end of a text is a word of its own that no text can hold.
 END_WORD = b"\n"
 END_HASH = int(hashes_at(np.frombuffer(END_WORD, np.uint8), np.array([0]), np.array([1])).view(np.int64)[0])
@@ -127,13 +134,21 @@ def token_after(before: Column, pair: Column) -> Column:
     return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(pair)
 
 
-def pair_counts(docs: DataFrame) -> DataFrame:
-    """Every different ``pair`` in the rows that are learnt from, its first word (``before``) and its ``count``."""
+def in_part(numbers, part: int):
+    """Which of these hashes, in an array or a column, belong to a part."""
+    return numbers & (PARTS - 1) == part if isinstance(numbers, np.ndarray) else numbers.bitwiseAND(F.lit(PARTS - 1)) == part
+
+
+def pair_counts(docs: DataFrame, part: int) -> DataFrame:
+    """Every different ``pair`` of a part in the rows that are learnt from, its first word (``before``) and its ``count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             tokens, before, _ = tokens_of(batch["text"])
-            pairs, first, n = np.unique(joined(before, tokens), return_index=True, return_counts=True)
+            pairs = joined(before, tokens)
+            own = in_part(pairs, part)
+            pairs, first, n = np.unique(pairs[own], return_index=True, return_counts=True)
+            before = before[own]
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(before[first]), pa.array(n)],
                                              ["pair", "before", "count"])
 
@@ -156,8 +171,8 @@ def document_tokens(docs: DataFrame) -> DataFrame:
     return docs.select("key", "text").mapInArrow(count, "key long, hash long, n int")
 
 
-def document_pairs(docs: DataFrame) -> DataFrame:
-    """The different pairs of every row: ``key``, ``pair``, ``before`` and ``n``, how often they occur.
+def document_pairs(docs: DataFrame, part: int) -> DataFrame:
+    """The different pairs of every row that belong to a part: ``key``, ``pair``, ``before`` and ``n``, how often they occur.
 
     ``before`` is 0 in rows that are learnt from: all their pairs are known, so
     nobody asks for their words, and zeros take no space in a shuffle.
@@ -167,6 +182,8 @@ def document_pairs(docs: DataFrame) -> DataFrame:
         for batch in sliced(batches):
             tokens, before, at = tokens_of(batch["text"])
             pairs = joined(before, tokens)
+            own = np.flatnonzero(in_part(pairs, part))
+            pairs, before, at = pairs[own], before[own], np.searchsorted(own, at)
             found = [np.unique(pairs[a:b], return_index=True, return_counts=True)
                      for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
             sizes = [len(f[0]) for f in found]
@@ -241,8 +258,8 @@ def discounted(counts: DataFrame) -> tuple[Callable[[Column], Column], float]:
             sum((1 - factors[r]) * r * sizes.get(r, 0) for r in range(1, RARE + 1)))
 
 
-def with_histories(words: DataFrame, pairs: DataFrame, kept: Column, chance: Column, unseen: float) -> DataFrame:
-    """``words`` with what each is worth as the word before, as logarithms.
+def histories(words: DataFrame, pairs: DataFrame, kept: Column, chance: Column, unseen: float) -> DataFrame:
+    """What each first word (``hash``) of ``pairs`` is worth as the word before, as logarithms.
 
     ``weight`` is what the counts of its pairs are divided by, and ``rest`` the
     factor for words that were never seen after it. ``kept`` is what is left of
@@ -256,9 +273,8 @@ def with_histories(words: DataFrame, pairs: DataFrame, kept: Column, chance: Col
     # A history whose counts were not discounted gives up the weight of one more count.
     left = F.when(F.col("total") - F.col("kept") > 1e-6, F.col("total") - F.col("kept")).otherwise(1.0)
     weight = F.col("kept") + left
-    histories = sums.select(F.col("before").alias("hash"), F.log10(weight).alias("weight"), F.log10(
+    return sums.select(F.col("before").alias("hash"), F.log10(weight).alias("weight"), F.log10(
         left / weight / F.greatest(1 - F.col("covered"), F.lit(unseen))).alias("rest"))
-    return words.join(histories, "hash", "left").fillna(0.0, ["weight", "rest"])
 
 
 def pair_parts(asked: DataFrame, pairs: DataFrame, kept: Column) -> DataFrame:
@@ -281,6 +297,22 @@ def pair_parts(asked: DataFrame, pairs: DataFrame, kept: Column) -> DataFrame:
         .select("key", "p.*").groupBy("key", "hash").agg(*(F.sum(c).alias(c) for c in ("alone", "before", "value")))
 
 
+def stored(path: str, *parts: DataFrame) -> DataFrame:
+    """``parts`` written one after another to a new folder, and read back as one table.
+
+    Nothing reads a shuffle again once its part is written, so Spark removes it then.
+    """
+    spark, brief = parts[0].sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(brief)
+    spark.conf.set(brief, "true")
+    try:
+        for part in parts:
+            part.write.mode("append").parquet(path)
+    finally:
+        spark.conf.set(brief, before)
+    return spark.read.schema(parts[0].schema).parquet(path)
+
+
 def score_texts(docs: DataFrame, key: str, learn: Column, text_col: str = "text") -> DataFrame:
     """The probability of every whole text, as a logarithm to base 10.
 
@@ -295,8 +327,12 @@ def score_texts(docs: DataFrame, key: str, learn: Column, text_col: str = "text"
     are unknown and all bytes equally likely.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    words = materialize(word_counts(rows))
-    words = materialize(spelled(words, *letter_model(words)))
+    spark = docs.sparkSession
+    # Each table is removed when nothing reads it any more.
+    spelt_at, words_at, pairs_at, before_at, all_at, found_at = (fresh_location(spark, "words") for _ in range(6))
+    words = stored(spelt_at, word_counts(rows))
+    words = stored(words_at, spelled(words, *letter_model(words)))
+    remove_folder(spark, spelt_at)
     known = words.where("count > 0")
     total, types, mass = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)),
                                    F.coalesce(F.sum(F.pow(F.lit(10.0), "spelling")), F.lit(0.0))).first()
@@ -307,13 +343,20 @@ def score_texts(docs: DataFrame, key: str, learn: Column, text_col: str = "text"
     n, count, seen = F.col("n"), F.col("count"), F.col("count") > 0
     alone = F.when(seen, F.log10(kept(count) / weight)).otherwise(math.log10(unseen))
     letters = F.when(seen, 0.0).otherwise(F.col("spelling") - math.log10(max(1e-12, 1 - mass)))
-    pairs = materialize(pair_counts(rows))
+    pairs = stored(pairs_at, *(pair_counts(rows, k) for k in range(PARTS)))
     kept_pair = discounted(pairs)[0](count)
-    words = materialize(with_histories(words, pairs, kept_pair, F.pow(F.lit(10.0), alone), unseen))
+    before = stored(before_at, *(histories(words, pairs.where(in_part(F.col("before"), k)), kept_pair, F.pow(F.lit(10.0), alone), unseen)
+                                 for k in range(PARTS)))
+    words = stored(all_at, words.join(before, "hash", "left").fillna(0.0, ["weight", "rest"]))
+    remove_folder(spark, words_at)
+    remove_folder(spark, before_at)
     zero = F.lit(0).cast("long")
+    found = stored(found_at, *(pair_parts(document_pairs(rows, k), pairs.where(in_part(F.col("pair"), k)), kept_pair)
+                               for k in range(PARTS)))
+    remove_folder(spark, pairs_at)
     tokens = document_tokens(rows).select("key", "hash", n.cast("long").alias("n"), zero.alias("alone"), zero.alias("before"),
                                           F.lit(0.0).alias("value"))
-    asked = tokens.unionByName(pair_parts(document_pairs(rows), pairs, kept_pair).withColumn("n", zero))
+    asked = tokens.unionByName(found.withColumn("n", zero))
     # Each token of a text is also the word before another, the end being that of the first.
     value = F.col("value") + F.col("alone") * alone + F.col("before") * (F.col("rest") + F.col("weight")) - n * F.col("weight")
     found = asked.join(words.hint("shuffle_hash"), "hash").select(

@@ -14,6 +14,7 @@ from reelwright.llm.exact_duplicates import exact_duplicates
 from reelwright.llm.graph import components
 from reelwright.llm.language import identify_language, language_samples
 from reelwright.llm.language_model import discounts, score_texts
+from reelwright.session import shared_dir
 
 WORDS = [f"{a}{b}" for a in "bcdfghklmnprst" for b in ("an", "el", "or", "it", "um")]
 
@@ -275,6 +276,16 @@ def test_language_model(spark):
     assert got[92].spelled_score < got[92].score < 0
 
 
+def test_word_pairs_leave_the_disks(spark):
+    docs = documents(spark, [(k, text_of(k, 80)) for k in range(60)])
+    shared, setting = shared_dir(spark).removeprefix("file:"), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, was = set(os.listdir(shared)), spark.conf.get(setting)
+    scored = score_texts(docs, "doc_id", quality.F.col("doc_id") < 50)
+    left = [set(spark.read.parquet(f"{shared}/{name}").columns) for name in set(os.listdir(shared)) - before]
+    assert left and not any("pair" in columns for columns in left)
+    assert spark.conf.get(setting) == was and scored.count() == 60
+
+
 @pytest.mark.parametrize("rare", [0, 3000])
 def test_word_pairs_back_off_to_words(spark, rare):
     """With ``rare``, every second word is one of so many, and nearly all of them come before another."""
