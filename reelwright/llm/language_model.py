@@ -6,15 +6,13 @@ ones. Each level gives its counts, discounted by Good-Turing, to what it has
 seen, and leaves the rest to the next shorter one, with weights that make all
 chances add up to one.
 
-Every word, and the beginning of a text, counts as a word before. The pairs live
-in a table partitioned by their hash, the words in another. Every text asks for
-its own pairs and words in one join each, and neither table is sent to all
-tasks. Only what has a fixed size is: the letter table with ``SYMBOLS`` to the
-power of ``ORDER`` entries.
-
-There are several times as many pairs as words, so they are counted and looked
-up in ``PARTS`` parts, one after another. What a part moves between tasks
-leaves the disks before the next part begins.
+Every word, and the beginning of a text, counts as a word before. There are nearly
+as many different pairs as words in a text, so texts are handled in slices, whose
+words are numbered once. A slice names each of its words and pairs once, in arrays
+that are dealt by their hashes into groups. A group of pairs adds them up over all
+slices, a group of words looks them up, and both answer each slice in the order of
+its question. No table of pairs or words is sent to all tasks. Only what has a fixed
+size is: the letter table with ``SYMBOLS`` to the power of ``ORDER`` entries.
 """
 
 from __future__ import annotations
@@ -36,8 +34,10 @@ from reelwright.sources.sinks import remove_folder
 ORDER, SYMBOLS = 4, 48
 # Counts up to this are discounted.
 RARE = 5
-# A power of two. Each part reads all texts again.
-PARTS = 4
+# Pairs are counted in groups of about so many.
+GROUP_PAIRS = 500_000
+# Slices meet what they asked for in so many parts, one after another, so that the disks hold one part's shuffle.
+PARTS = 3
 # The end of a text is a word of its own that no text can hold.
 END_WORD = b"\n"
 END_HASH = int(hashes_at(np.frombuffer(END_WORD, np.uint8), np.array([0]), np.array([1])).view(np.int64)[0])
@@ -57,6 +57,11 @@ def discounts(sizes: dict[int, int]) -> list[float]:
     return factors
 
 
+def kept(counts: np.ndarray, factors: list[float]) -> np.ndarray:
+    """What is left of each count after its discount."""
+    return counts * np.array([*factors, 1.0])[np.minimum(counts, RARE + 1)]
+
+
 def backed_off(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """Chances of each symbol (columns) after each history (rows), from counts and the chances of the shorter history."""
     factor = np.array(discounts(dict(enumerate(np.bincount(counts[counts <= RARE + 1], minlength=RARE + 2).tolist()))))
@@ -114,87 +119,135 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens in order, for each the token before it, and where the tokens of each text start.
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers in as many bytes as the largest needs, that many being the first byte.
 
-    The end of a text is also what comes before the next one's first word.
+    The lowest bytes of all come first, then the next: they compress better like that.
     """
-    words, at = word_hashes(texts)
-    tokens = np.insert(words, at[1:], np.array([END_HASH]).view(np.uint64)).view(np.int64)
-    return tokens, np.r_[END_HASH, tokens[:-1]], at + np.arange(len(at))
+    width = max(1, (int(numbers.view(np.uint64).max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + numbers.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def joined(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """One hash for each token and the one before it; ``token_after`` undoes it."""
-    b = before.view(np.uint64)
-    return ((b << np.uint64(1) | b >> np.uint64(63)) ^ tokens.view(np.uint64)).view(np.int64)
+def unpacked(data: pa.BinaryScalar) -> np.ndarray:
+    found = np.frombuffer(data.as_buffer(), np.uint8)
+    width = int(found[0])
+    numbers = np.zeros(((len(found) - 1) // width, 8), np.uint8)
+    numbers[:, :width] = found[1:].reshape(width, -1).T
+    return numbers.view(np.int64).ravel()
 
 
-def token_after(before: Column, pair: Column) -> Column:
-    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(pair)
+def pieces(numbers: np.ndarray, sizes: list[int]) -> pa.Array:
+    """``numbers`` cut into packed pieces of these sizes."""
+    ends = np.cumsum(sizes, dtype=np.int64).tolist()
+    return pa.array([packed(numbers[end - size:end]) for end, size in zip(ends, sizes)], pa.binary())
 
 
-def in_part(numbers, part: int):
-    """Which of these hashes, in an array or a column, belong to a part."""
-    return numbers & (PARTS - 1) == part if isinstance(numbers, np.ndarray) else numbers.bitwiseAND(F.lit(PARTS - 1)) == part
+def dealt(name: int, groups: int, hashes: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """The sorted ``hashes`` of a slice, and ``columns`` that go with them, in one row for each group of hashes."""
+    group, sizes = np.unique((hashes.view(np.uint64) >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32), return_counts=True)
+    columns = {"hashes": hashes, **columns}
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(group), name)), pa.array(group.view(np.int64)),
+                                       *(pieces(c, sizes.tolist()) for c in columns.values())], ["slice", "group", *columns])
 
 
-def pair_counts(docs: DataFrame, part: int) -> DataFrame:
-    """Every different ``pair`` of a part in the rows that are learnt from, its first word (``before``) and its ``count``."""
+def text_slices(docs: DataFrame) -> DataFrame:
+    """The texts in slices, one row for each, named by its first key; the other columns are packed numbers.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``tokens`` are all tokens in order, ``size`` many, as places in ``words``,
+    the hashes of the different ones. The texts have their ``keys``, ``learn``,
+    and ``starts``, the places of their first tokens.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            tokens, before, _ = tokens_of(batch["text"])
-            pairs = joined(before, tokens)
-            own = in_part(pairs, part)
-            pairs, first, n = np.unique(pairs[own], return_index=True, return_counts=True)
-            before = before[own]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(before[first]), pa.array(n)],
-                                             ["pair", "before", "count"])
+            found, at = word_hashes(batch["text"])
+            words, tokens = np.unique(np.insert(found, at[1:], np.array([END_HASH]).view(np.uint64)), return_inverse=True)
+            columns = {"keys": batch["key"].to_numpy(), "learn": batch["learn"].to_numpy(zero_copy_only=False).astype(np.int64),
+                       "starts": (at + np.arange(len(at)))[:-1], "words": words, "tokens": tokens}
+            yield pa.RecordBatch.from_arrays([batch["key"][:1], pa.array([len(tokens)]), *(pa.array([packed(c)]) for c in columns.values())],
+                                             ["slice", "size", *columns])
 
-    found = docs.where("learn").select("text").mapInArrow(count, "pair long, before long, count long")
-    return found.groupBy("pair", "before").agg(F.sum("count").alias("count"))
+    return docs.select("key", "learn", "text").mapInArrow(
+        number, "slice long, size long, keys binary, learn binary, starts binary, words binary, tokens binary")
 
 
-def document_tokens(docs: DataFrame) -> DataFrame:
-    """The different tokens of every row: ``key``, ``hash`` and ``n``, how often they occur."""
+def slice_pairs(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a slice's different pairs in order, and for each token which of them it ends.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            tokens, _, at = tokens_of(batch["text"])
-            found = [np.unique(tokens[a:b], return_counts=True) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-            hashes, n = (np.concatenate(c) for c in zip(*found))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch["key"].to_numpy(), [len(f[0]) for f in found])), pa.array(hashes),
-                 pa.array(n, pa.int32())], ["key", "hash", "n"])
-
-    return docs.select("key", "text").mapInArrow(count, "key long, hash long, n int")
+    The end of a text is also what comes before the next one's first word, and
+    the last before the first.
+    """
+    hashes = words.view(np.uint64)[tokens]
+    before = np.roll(hashes, 1)
+    return np.unique((before << np.uint64(1) | before >> np.uint64(63)) ^ hashes, return_inverse=True)
 
 
-def document_pairs(docs: DataFrame, part: int) -> DataFrame:
-    """The different pairs of every row that belong to a part: ``key``, ``pair``, ``before`` and ``n``, how often they occur.
+def pair_counts(slices: DataFrame, groups: int) -> DataFrame:
+    """For each ``slice`` and ``group`` of pairs, how often its pairs occur in all rows that are learnt from.
 
-    ``before`` is 0 in rows that are learnt from: all their pairs are known, so
-    nobody asks for their words, and zeros take no space in a shuffle.
+    The packed ``pairs`` follow the order of the hashes. Each is twice the
+    count, and one more in a single one of the slices that have the pair, so
+    that sums over different pairs can be taken where their words are known.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            tokens, before, at = tokens_of(batch["text"])
-            pairs = joined(before, tokens)
-            own = np.flatnonzero(in_part(pairs, part))
-            pairs, before, at = pairs[own], before[own], np.searchsorted(own, at)
-            found = [np.unique(pairs[a:b], return_index=True, return_counts=True)
-                     for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-            sizes = [len(f[0]) for f in found]
-            first = np.concatenate([f[1] for f in found]) + np.repeat(at[:-1], sizes)
-            learnt = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), sizes)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch["key"].to_numpy(), sizes)), pa.array(pairs[first]),
-                 pa.array(np.where(learnt, 0, before[first])), pa.array(np.concatenate([f[2] for f in found]), pa.int32())],
-                ["key", "pair", "before", "n"])
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, *columns in zip(*(batch[c] for c in ("slice", "learn", "starts", "words", "tokens"))):
+                learn, starts, words, tokens = map(unpacked, columns)
+                pairs, at = slice_pairs(words, tokens)
+                n = np.bincount(at, np.repeat(learn, np.diff(starts, append=len(tokens))))
+                yield dealt(name.as_py(), groups, pairs, n=n.astype(np.int64))
+
+    def count(asked: pa.Table) -> pa.Table:
+        parts = [unpacked(p) for p in asked["hashes"]]
+        different, at = np.unique(np.concatenate(parts), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([unpacked(n) for n in asked["n"]])).astype(np.int64)
+        one = np.empty(len(different), np.int64)
+        one[at] = np.arange(len(at))
+        answer = 2 * counts[at]
+        answer[one] += 1
+        return pa.table({"slice": asked["slice"], "group": asked["group"], "pairs": pieces(answer, [len(p) for p in parts])})
+
+    asked = slices.select("slice", "learn", "starts", "words", "tokens").mapInArrow(
+        ask, "slice long, group long, hashes binary, n binary")
+    return asked.groupBy("group").applyInArrow(count, "slice long, group long, pairs binary")
+
+
+def word_values(slices: DataFrame, words: DataFrame, groups: int) -> DataFrame:
+    """For each ``slice`` and ``group`` of words, the columns of ``words``, packed in the order of the hashes."""
+    columns = [c for c in words.columns if c != "hash"]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, hashes in zip(batch["slice"], batch["words"]):
+                yield dealt(name.as_py(), groups, unpacked(hashes))
+
+    def answer(asked: pa.Table, found: pa.Table) -> pa.Table:
+        parts = [unpacked(p) for p in asked["hashes"]]
+        hashes = found["hash"].to_numpy()
+        order = np.argsort(hashes)
+        at = order[np.searchsorted(hashes, np.concatenate([*parts, hashes[:0]]), sorter=order)]
+        return pa.table({"slice": asked["slice"], "group": asked["group"],
+                         **{c: pieces(found[c].to_numpy()[at], [len(p) for p in parts]) for c in columns}})
+
+    asked = slices.select("slice", "words").mapInArrow(ask, "slice long, group long, hashes binary")
+    group = F.shiftright(F.shiftrightunsigned("hash", 32) * F.lit(groups), 32).alias("of")
+    return asked.groupBy("group").cogroup(words.select(group, "*").groupBy("of")).applyInArrow(
+        answer, ", ".join(["slice long, group long", *(f"{c} binary" for c in columns)]))
+
+
+def rare_pairs(pairs: DataFrame) -> DataFrame:
+    """The column ``count`` of all different pairs that are rare enough to matter for discounts, added up to ``n``."""
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = np.zeros(RARE + 2, np.int64)
+            for pairs in map(unpacked, batch["pairs"]):
+                own = pairs[pairs & 1 == 1] >> 1
+                n += np.bincount(own[own <= RARE + 1], minlength=RARE + 2)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(n))), pa.array(n)], ["count", "n"])
 
-    return docs.select("key", "text", "learn").mapInArrow(count, "key long, pair long, before long, n int")
+    return pairs.select("pairs").mapInArrow(rare, "count long, n long").where("count > 0").groupBy("count").agg(F.sum("n").alias("n"))
 
 
 def letter_model(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -248,68 +301,81 @@ def spelled(words: DataFrame, symbol: np.ndarray, table: np.ndarray) -> DataFram
     return words.select("word", "count").mapInArrow(spell, "hash long, count long, spelling float")
 
 
-def discounted(counts: DataFrame) -> tuple[Callable[[Column], Column], float]:
-    """What is left of a count after its discount, and how much all discounts take from the column ``count``."""
-    sizes = {r["count"]: r["n"] for r in counts.where(F.col("count") <= RARE + 1).groupBy("count").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    factors = discounts(sizes)
-    table = F.lit(np.array([*factors[1:], 1.0]))
-    return (lambda count: count * F.element_at(table, F.least(count, F.lit(RARE + 1)).cast("int")),
-            sum((1 - factors[r]) * r * sizes.get(r, 0) for r in range(1, RARE + 1)))
+def in_slices(slices: DataFrame, pairs: DataFrame, words: DataFrame, groups: int,
+              work: Callable[[dict[str, np.ndarray]], pa.Table], schema: str) -> list[DataFrame]:
+    """``work`` done on each slice: its own columns, its ``pairs`` and its rows of ``words``; one table for each part."""
 
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("group")
+        return work({c: np.concatenate([unpacked(x) for x in rows[c].drop_null()])
+                     for c in rows.column_names if c not in ("slice", "group")})
 
-def histories(words: DataFrame, pairs: DataFrame, kept: Column, chance: Column, unseen: float) -> DataFrame:
-    """What each first word (``hash``) of ``pairs`` is worth as the word before, as logarithms.
+    def part(k: int) -> DataFrame:
+        own, known = (t.where(F.pmod(F.hash("slice"), F.lit(PARTS)) == k) for t in (slices, pairs))
+        return own.unionByName(known, allowMissingColumns=True).unionByName(
+            word_values(own, words, groups), allowMissingColumns=True).groupBy("slice").applyInArrow(run, schema)
 
-    ``weight`` is what the counts of its pairs are divided by, and ``rest`` the
-    factor for words that were never seen after it. ``kept`` is what is left of
-    the column ``count`` of a pair, ``chance`` that of a word alone, and
-    ``unseen`` that of all words that were never seen.
-    """
-    after = pairs.select("before", token_after(F.col("before"), F.col("pair")).alias("hash"), "count") \
-        .join(words.select("hash", chance.alias("chance")).hint("shuffle_hash"), "hash")
-    sums = after.groupBy("before").agg(F.sum("count").alias("total"), F.sum(kept).alias("kept"),
-                                       F.sum("chance").alias("covered"))
-    # A history whose counts were not discounted gives up the weight of one more count.
-    left = F.when(F.col("total") - F.col("kept") > 1e-6, F.col("total") - F.col("kept")).otherwise(1.0)
-    weight = F.col("kept") + left
-    return sums.select(F.col("before").alias("hash"), F.log10(weight).alias("weight"), F.log10(
-        left / weight / F.greatest(1 - F.col("covered"), F.lit(unseen))).alias("rest"))
+    return [part(k) for k in range(PARTS)]
 
 
-def pair_parts(asked: DataFrame, pairs: DataFrame, kept: Column) -> DataFrame:
-    """What the pairs of each text add to its score, and what it must still ask its words for.
+def history_sums(slices: DataFrame, pairs: DataFrame, words: DataFrame, groups: int,
+                 chance: Callable[[np.ndarray], np.ndarray], factors: list[float]) -> list[DataFrame]:
+    """Sums over the different pairs that begin with a word (``hash``), to be added up over all rows.
 
-    ``value`` sums up the known pairs, at the end token that every text has.
-    For pairs that were never seen, ``alone`` and ``before`` say how often a
-    word is the second and the first of one.
+    ``total`` sums up their counts, ``kept`` what the discounts ``factors`` leave
+    of them, and ``covered`` the chances of their second words alone, which
+    ``chance`` tells from the words' counts.
     """
 
-    def part(token: Column, alone: Column, before: Column, value: Column) -> Column:
-        return F.struct(token.alias("hash"), alone.cast("long").alias("alone"), before.cast("long").alias("before"),
-                        value.cast("double").alias("value"))
+    def add_up(own: dict[str, np.ndarray]) -> pa.Table:
+        different, at = slice_pairs(own["words"], own["tokens"])
+        one = np.empty(len(different), np.int64)
+        one[at] = np.arange(len(at))
+        counted = (own["pairs"] & 1 == 1) & (own["pairs"] > 1)
+        one, n = one[counted], own["pairs"][counted] >> 1
+        before, after = np.roll(own["tokens"], 1)[one], own["tokens"][one]
+        total, left, covered = (np.bincount(before, x, len(own["words"])).astype(float)
+                                for x in (n, kept(n, factors), chance(own["count"])[after]))
+        seen = np.flatnonzero(total)
+        return pa.table({"hash": own["words"][seen], "total": total[seen], "kept": left[seen], "covered": covered[seen]})
+
+    return in_slices(slices.select("slice", "words", "tokens"), pairs, words.select("hash", "count"), groups, add_up,
+                     "hash long, total double, kept double, covered double")
+
 
-    n, none = F.col("n"), F.lit(0)
-    known = F.array(part(F.lit(END_HASH), none, none, n * F.log10(kept)))
-    unknown = F.array(part(token_after(F.col("before"), F.col("pair")), n, none, none), part(F.col("before"), none, n, none))
-    found = asked.join(pairs.select("pair", "count").hint("shuffle_hash"), "pair", "left")
-    return found.select("key", F.explode(F.when(F.col("count").isNotNull(), known).otherwise(unknown)).alias("p")) \
-        .select("key", "p.*").groupBy("key", "hash").agg(*(F.sum(c).alias(c) for c in ("alone", "before", "value")))
+def histories(sums: DataFrame, unseen: float) -> DataFrame:
+    """What each word (``hash``) that was seen before another is worth there, as logarithms.
+
+    ``weight`` is what the counts of its pairs are divided by, and ``rest`` the
+    factor for words that were never seen after it. ``unseen`` is the chance of
+    all words that were never seen.
+    """
+    sums = sums.groupBy("hash").agg(*(F.sum(c).alias(c) for c in ("total", "kept", "covered")))
+    # A history whose counts were not discounted gives up the weight of one more count.
+    left = F.when(F.col("total") - F.col("kept") > 1e-6, F.col("total") - F.col("kept")).otherwise(1.0)
+    weight = F.col("kept") + left
+    return sums.select("hash", F.log10(weight).alias("weight"), F.log10(
+        left / weight / F.greatest(1 - F.col("covered"), F.lit(unseen))).alias("rest"))
 
 
 def stored(path: str, *parts: DataFrame) -> DataFrame:
     """``parts`` written one after another to a new folder, and read back as one table.
 
     Nothing reads a shuffle again once its part is written, so Spark removes it then.
+    Python gets a few slices at a time, since each is a row of some megabytes.
     """
-    spark, brief = parts[0].sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(brief)
-    spark.conf.set(brief, "true")
+    spark = parts[0].sparkSession
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+                "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         for part in parts:
             part.write.mode("append").parquet(path)
     finally:
-        spark.conf.set(brief, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(parts[0].schema).parquet(path)
 
 
@@ -329,40 +395,49 @@ def score_texts(docs: DataFrame, key: str, learn: Column, text_col: str = "text"
     rows = docs.select(F.col(key).alias("key"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     spark = docs.sparkSession
     # Each table is removed when nothing reads it any more.
-    spelt_at, words_at, pairs_at, before_at, all_at, found_at = (fresh_location(spark, "words") for _ in range(6))
+    spelt_at, words_at, slices_at, pairs_at, sums_at, all_at, scores_at = (fresh_location(spark, "words") for _ in range(7))
     words = stored(spelt_at, word_counts(rows))
     words = stored(words_at, spelled(words, *letter_model(words)))
     remove_folder(spark, spelt_at)
-    known = words.where("count > 0")
-    total, types, mass = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)),
-                                   F.coalesce(F.sum(F.pow(F.lit(10.0), "spelling")), F.lit(0.0))).first()
-    kept, left = discounted(known)
+    total, types, mass = words.where("count > 0").agg(
+        F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.pow(F.lit(10.0), "spelling")), F.lit(0.0))).first()
+    sizes = {r["count"]: r["n"] for r in words.where(F.col("count").between(1, RARE + 1)).groupBy("count").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    factors = discounts(sizes)
+    left = sum((1 - factors[r]) * r * sizes.get(r, 0) for r in range(1, RARE + 1))
     # Without discounts, unseen words get the weight of one more count.
     weight = total + (left == 0)
     unseen = (left or 1) / weight
-    n, count, seen = F.col("n"), F.col("count"), F.col("count") > 0
-    alone = F.when(seen, F.log10(kept(count) / weight)).otherwise(math.log10(unseen))
-    letters = F.when(seen, 0.0).otherwise(F.col("spelling") - math.log10(max(1e-12, 1 - mass)))
-    pairs = stored(pairs_at, *(pair_counts(rows, k) for k in range(PARTS)))
-    kept_pair = discounted(pairs)[0](count)
-    before = stored(before_at, *(histories(words, pairs.where(in_part(F.col("before"), k)), kept_pair, F.pow(F.lit(10.0), alone), unseen)
-                                 for k in range(PARTS)))
-    words = stored(all_at, words.join(before, "hash", "left").fillna(0.0, ["weight", "rest"]))
+
+    def chance(count: np.ndarray) -> np.ndarray:
+        return np.where(count > 0, kept(count, factors) / weight, unseen)
+
+    slices = stored(slices_at, text_slices(rows))
+    groups = 1 + slices.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] // GROUP_PAIRS
+    pairs = stored(pairs_at, pair_counts(slices, groups))
+    pair_factors = discounts({r["count"]: r["n"] for r in rare_pairs(pairs).collect()})
+    sums = stored(sums_at, *history_sums(slices, pairs, words, groups, chance, pair_factors))
+    spelling = F.when(F.col("count") > 0, 0.0).otherwise(F.col("spelling") - math.log10(max(1e-12, 1 - mass)))
+    words = stored(all_at, words.withColumn("spelling", spelling).join(histories(sums, unseen), "hash", "left")
+                   .fillna(0.0, ["weight", "rest"]))
     remove_folder(spark, words_at)
-    remove_folder(spark, before_at)
-    zero = F.lit(0).cast("long")
-    found = stored(found_at, *(pair_parts(document_pairs(rows, k), pairs.where(in_part(F.col("pair"), k)), kept_pair)
-                               for k in range(PARTS)))
-    remove_folder(spark, pairs_at)
-    tokens = document_tokens(rows).select("key", "hash", n.cast("long").alias("n"), zero.alias("alone"), zero.alias("before"),
-                                          F.lit(0.0).alias("value"))
-    asked = tokens.unionByName(found.withColumn("n", zero))
-    # Each token of a text is also the word before another, the end being that of the first.
-    value = F.col("value") + F.col("alone") * alone + F.col("before") * (F.col("rest") + F.col("weight")) - n * F.col("weight")
-    found = asked.join(words.hint("shuffle_hash"), "hash").select(
-        "key", "n", seen.alias("known"), F.log10((count + 0.5) / (total + 0.5 * (types + 1))).alias("base"),
-        value.alias("value"), letters.alias("letters"))
-    return found.groupBy("key").agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), F.sum(F.col("n") * F.col("base")).alias("base_score"),
-        F.sum("value").alias("score"), F.sum(F.col("value") + F.col("n") * F.col("letters")).alias("spelled_score"))
+    remove_folder(spark, sums_at)
+
+    def score(own: dict[str, np.ndarray]) -> pa.Table:
+        tokens, count, pairs = own["tokens"], own["count"], own["pairs"] >> 1
+        weight, rest, letters = (own[c].view(float) for c in ("weight", "rest", "spelling"))
+        before, at = np.roll(tokens, 1), slice_pairs(own["words"], tokens)[1]
+        together = np.log10(np.where(pairs > 0, kept(pairs, pair_factors), 1.0))
+        value = np.where((pairs > 0)[at], together[at] - weight[before], np.log10(chance(count))[tokens] + rest[before])
+        base = np.log10((count + 0.5) / (total + 0.5 * (types + 1)))
+        n, known, base, value, letters = (np.add.reduceat(x, own["starts"]) for x in (
+            np.ones(len(tokens), np.int64), (count > 0).astype(np.int64)[tokens], base[tokens], value, letters[tokens]))
+        return pa.table({"key": own["keys"], "n_tokens": n, "n_known": known, "train_tokens": np.full(len(n), total),
+                         "base_score": base, "score": value, "spelled_score": value + letters})
+
+    scores = stored(scores_at, *in_slices(
+        slices.select("slice", "keys", "starts", "words", "tokens"), pairs, words, groups, score,
+        "key long, n_tokens long, n_known long, train_tokens long, base_score double, score double, spelled_score double"))
+    for path in (slices_at, pairs_at, all_at):
+        remove_folder(spark, path)
+    return scores

@@ -286,6 +286,19 @@ def test_word_pairs_leave_the_disks(spark):
     assert spark.conf.get(setting) == was and scored.count() == 60
 
 
+def test_texts_are_read_twice_to_score_them(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(k, text_of(k, 80)) for k in range(60)])
+    assert score_texts(docs.mapInArrow(counted, docs.schema), "doc_id", quality.F.col("doc_id") < 50).count() == 60
+    assert read.value == 120
+
+
 @pytest.mark.parametrize("rare", [0, 3000])
 def test_word_pairs_back_off_to_words(spark, rare):
     """With ``rare``, every second word is one of so many, and nearly all of them come before another."""
